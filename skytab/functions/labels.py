@@ -15,8 +15,18 @@ def display_name(label: str) -> str:
 
 
 def three_decimals(value: str) -> str:
-    """A double to three decimals, rounding the stored binary value, exact halves to even."""
-    return f"format_number({value}, '0.000')"
+    """A double to three decimals, rounding the stored binary value, exact halves to even.
+
+    Spark's formatters start from the shortest decimal spelling, which can round the other way.
+    """
+    size, fraction = f"abs({value})", f"(abs({value}) % 1)"
+    scaled = f"({fraction} * 1000)"
+    # 1000 is 1024 - 16 - 8 and each of these steps is exact, so this is what `scaled` lost to rounding.
+    lost = f"{fraction} * 1024 - {scaled} - {fraction} * 16 - {fraction} * 8"
+    thousandths = f"int(rint({scaled} + IF({scaled} % 1 = 0.5D, sign({lost}) / 4, 0D)))"
+    whole = f"IF({size} < 9e18D, string(bigint({size}) + {thousandths} DIV 1000), format_number({size}, '0'))"
+    minus = f"IF({value} <= 0 AND startswith(string({value}), '-'), '-', '')"
+    return f"concat({minus}, {whole}, '.', lpad(string({thousandths} % 1000), 3, '0'))"
 
 
 def hover_text(shown_class: str, axes: Sequence[str]) -> str:

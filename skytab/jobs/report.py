@@ -73,7 +73,9 @@ def evaluate_and_report(
 
     Writes `report.txt`, the `comparison` as CSV, and `predictions` and `confusion` counts per model.
     """
-    stored = run.write_table("predictions", predictions.distinct(), partition_by=["model"])
+    # Not every name survives as a folder name, so the exact one stays in the files.
+    filed = predictions.distinct().selectExpr("*", "left(regexp_replace(model, '[^A-Za-z0-9]', '_'), 80) AS folder")
+    stored = run.write_table("predictions", filed, partition_by=["folder"])
     matrices, thresholds = _confusions_and_thresholds(stored, classes, key)
     scored = metrics.compare_models(matrices, curves.curve_areas(thresholds))
     if failed:

@@ -8,9 +8,11 @@ and the tests hold the query to it.
 
 from __future__ import annotations
 
+import inspect
+import pkgutil
 from collections.abc import Callable
 from contextlib import AbstractContextManager
-from importlib import resources
+from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,17 @@ from skytab.sources.results import Run, publish
 Query = Callable[[SparkSession, str], DataFrame]
 
 
+def all_queries() -> dict[str, Query]:
+    """Every query of every area, by name."""
+    areas = (import_module(f"{__name__}.{area.name}") for area in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for area in areas
+        for name, function in inspect.getmembers(area, inspect.isfunction)
+        if function.__module__ == area.__name__ and not name.startswith("_")
+    }
+
+
 def sql_of(query: Query) -> str | None:
     """The SQL statement of a query's result, if it has one."""
     statement = resources.files(query.__module__) / f"{query.__name__}.sql"

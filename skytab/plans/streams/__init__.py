@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytab.learning.experiments import fit_classifiers
+from skytab.learning.model import CannotFit
 from skytab.learning.store import ModelStore
 from skytab.operators.splitting import training_objects
-from skytab.runtime import scratch_path
+from skytab.runtime import scratch_path, small_table
 from skytab.sources.tables import read_catalog, read_table
 from skytab.streaming.arrivals import Arrivals
 from skytab.streaming.jobs import ClassificationStream, FeatureStream, MetricsStream, QualityStream
@@ -35,5 +36,9 @@ def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_classify_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each object's class according to a saved naive Bayes model and its latest complete detection."""
     name, store = "naive_bayes", ModelStore(spark, scratch_path(spark, "models"))
-    store.save(name, fit_classifiers(training_objects(read_catalog(spark, data_dir)), [name])[name])
+    try:
+        store.save(name, fit_classifiers(training_objects(read_catalog(spark, data_dir)), [name])[name])
+    except CannotFit:
+        columns = "objid bigint, detection_id bigint, observed_at timestamp, predicted string, confidence double"
+        return small_table(spark, [], columns)
     return ClassificationStream(*_backfill(spark, data_dir, "new_detections"), store, name).run()

@@ -37,7 +37,7 @@ class Run:
 
     def write_table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored, so that later steps don't recompute it."""
-        df.write.partitionBy(*partition_by).parquet(self.path(name))
+        (df.coalesce(1) if df.isLocal() else df).write.partitionBy(*partition_by).parquet(self.path(name))
         stored = self.spark.read.schema(df.schema).parquet(self.path(name))
         return stored.select(df.columns) if partition_by else stored
 

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skytab.functions.columns import string_columns
+from skytab.functions.expressions import quoted
 from skytab.sources import files
 
 _PHOTOMETRY = "u double, g double, r double, i double, z double, redshift double, ra double, `dec` double"
@@ -38,7 +41,8 @@ SCHEMAS = {
     ),
 }
 
-# Quotes are doubled, spaces and line breaks are kept, and null stays apart from the empty string.
+# Quotes are doubled, and spaces and line breaks are kept. Null is written \N, and a text that
+# looks like that gets one more backslash.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -59,9 +63,13 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sky_objects")
 
 
+def _rewritten(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    return df.withColumns({name: F.regexp_replace(quoted(name), pattern, replacement) for name in string_columns(df)})
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a table to a new folder as header CSV files that `import_csv` reads back unchanged."""
-    df.write.options(**_CSV_DIALECT).csv(path)
+    _rewritten(df, r"\A(\\+N)\z", r"\\$1").write.options(**_CSV_DIALECT).csv(path)
 
 
 def import_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -70,4 +78,5 @@ def import_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     For catalog exports of uneven quality, use `skytab.sources.exports`.
     """
     files.require(spark, path, "CSV input")
-    return spark.read.options(**_CSV_DIALECT).csv(path, schema=schema, inferSchema=schema is None)
+    table = spark.read.options(**_CSV_DIALECT).csv(path, schema=schema, inferSchema=schema is None)
+    return _rewritten(table, r"\A\\(\\+N)\z", "$1")
