@@ -30,7 +30,7 @@ BINS = 128
 _EDGE_SAMPLE_ROWS = 4096
 _LEAST_CURVATURE = 1e-3
 _PASSES_PER_REFRESH = 12
-_MOST_SUMS_PER_PASS = 8_000_000
+_MOST_SUMS_PER_PASS = 4_000_000
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,7 @@ from skytab.learning.trees import Tree, best_within_budget, gain_shares, summed_
 
 _QUANTILE_SAMPLE_ROWS = 4096
 _THRESHOLDS_PER_FEATURE = 2
-_MOST_COUNTS_PER_PASS = 8_000_000
+_MOST_COUNTS_PER_PASS = 4_000_000
 
 
 @dataclass(frozen=True)

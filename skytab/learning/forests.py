@@ -80,7 +80,10 @@ def fit_decision_tree(data: TrainingData, fits: Sequence[Fit]) -> list[SingleTre
 def fit_random_forest(data: TrainingData, fits: Sequence[Fit]) -> list[ForestModel]:
     def forest(setting: Setting) -> RandomForestClassifier:
         return RandomForestClassifier(
-            numTrees=setting["trees"], featureSubsetStrategy=setting["split_features"], **_tree_parameters(setting)
+            numTrees=setting["trees"],
+            featureSubsetStrategy=setting["split_features"],
+            cacheNodeIds=True,
+            **_tree_parameters(setting),
         )
 
     return [ForestModel(pipeline) for pipeline in _fit_each(data, fits, forest)]

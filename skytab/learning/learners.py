@@ -120,7 +120,7 @@ LEARNERS = {
     ),
     "random_forest": Learner(
         fit_random_forest,
-        {"trees": 100, "max_depth": 10, "min_leaf_rows": 1, "split_features": "sqrt", "impurity": "gini", "bins": 64},
+        {"trees": 100, "max_depth": 10, "min_leaf_rows": 1, "split_features": "sqrt", "impurity": "gini", "bins": 32},
         short_grid={"trees": [30], "max_depth": [5, 8]},
         full_grid={
             "trees": _ENSEMBLE_SIZES,

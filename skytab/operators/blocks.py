@@ -9,19 +9,21 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytab.functions.expressions import quoted
 from skytab.runtime import checkpointed, ship_library, task_count
 
 Value = TypeVar("Value")
 
-_MERGE_FAN_IN = 64
+_MERGE_FAN_IN = 8
 _LEAST_ROWS_PER_TASK = 4_000
 _MOST_VALUES_PER_TASK = 16_000_000
 
@@ -37,6 +39,12 @@ def map_batches(df: DataFrame, convert: Callable[[pa.RecordBatch], Value]) -> RD
     return df.mapInArrow(pack, "packed binary").rdd.map(lambda row: pickle.loads(row.packed))
 
 
+def column_blocks(df: DataFrame, columns: Sequence[str], convert: Callable = np.asarray) -> RDD:
+    """Matrices with one row per named column, nulls being NaN, or what `convert` makes of them."""
+    values = df.selectExpr(*(f"double({quoted(name)}) AS _{place}" for place, name in enumerate(columns)))
+    return map_batches(values, lambda batch: convert(np.array([c.to_numpy(zero_copy_only=False) for c in batch])))
+
+
 def deal_rows(df: DataFrame, rows: int, width: int) -> DataFrame:
     """Deal rows out evenly by their unique `id`, in a repeatable random order, and checkpoint them.
 
@@ -58,7 +66,7 @@ def add(left, right):
 
 
 def merge_all(summaries: RDD[Value], merge: Callable[[Value, Value], Value] = add) -> Value | None:
-    """Merge summaries level by level, so that no process receives more than a few dozen."""
+    """Merge summaries level by level, so that no process receives more than about eight."""
 
     def merge_present(left, right):
         if left is None or right is None:

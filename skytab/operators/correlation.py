@@ -12,11 +12,9 @@ from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from skytab.functions.expressions import quoted
-from skytab.operators.blocks import map_batches, merge_all
+from skytab.operators.blocks import column_blocks, merge_all
 from skytab.operators.distributions import histogram
 from skytab.runtime import small_table
 
@@ -32,8 +30,7 @@ class CoMoments(NamedTuple):
     products: np.ndarray
 
     @classmethod
-    def of_batch(cls, batch: pa.RecordBatch) -> CoMoments:
-        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+    def of_block(cls, values: np.ndarray) -> CoMoments:
         present = np.isfinite(values)
         weights = present.astype(float)
         shift = np.where(present, values, 0).sum(1, keepdims=True) / np.maximum(weights.sum(1, keepdims=True), 1)
@@ -70,8 +67,7 @@ class CoMoments(NamedTuple):
 
 
 def co_moments(df: DataFrame, columns: Sequence[str]) -> CoMoments:
-    values = df.selectExpr(*(f"double({quoted(name)}) AS _{place}" for place, name in enumerate(columns)))
-    found = merge_all(map_batches(values, CoMoments.of_batch), CoMoments.merged)
+    found = merge_all(column_blocks(df, columns, CoMoments.of_block), CoMoments.merged)
     return found or CoMoments(*np.zeros((4, len(columns), len(columns))))
 
 

@@ -12,7 +12,7 @@ from skytab.catalog import TARGET
 from skytab.functions.expressions import all_finite, is_finite, number, quoted, ratio_or_zero, text
 from skytab.functions.photometry import REDSHIFT_CATEGORIES, redshift_category
 from skytab.operators.moments import SAMPLE_STD, feature_name, grouped_moments, labelled, long_values
-from skytab.operators.quantiles import FENCE_REACH, grouped_quantiles
+from skytab.operators.quantiles import FENCE_REACH, QUARTILES, grouped_quantiles
 from skytab.operators.scaling import Scaler
 from skytab.runtime import lookup
 
@@ -82,14 +82,16 @@ def _class_values(df: DataFrame, columns: Sequence[str], target: str) -> DataFra
 def box_statistics(df: DataFrame, columns: Sequence[str], target: str = TARGET) -> DataFrame:
     """Exact quartiles, whiskers and outlier count for each feature and class."""
     groups = ["feature_no", target]
-    values = _class_values(df, columns, target)
-    value_counts = values.groupBy(*groups, "value").agg(F.expr("count(*) AS n"))
-    boxes = grouped_quantiles(value_counts, groups, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    quartiles = grouped_quantiles(labelled(df, target), columns, QUARTILES, [target])
+    boxes = quartiles.selectExpr(
+        *map(quoted, groups), "n", "quantiles[0] AS q1", "quantiles[1] AS median", "quantiles[2] AS q3"
+    )
 
     above_lower = f"value >= q1 - {number(FENCE_REACH)} * (q3 - q1)"
     below_upper = f"value <= q3 + {number(FENCE_REACH)} * (q3 - q1)"
     return (
-        values.join(lookup(boxes), groups)
+        _class_values(df, columns, target)
+        .join(lookup(boxes), groups)
         .groupBy(boxes.columns)
         .agg(
             F.expr(f"least(min(IF({above_lower}, value, NULL)), q1) AS whisker_low"),

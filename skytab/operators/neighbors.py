@@ -9,17 +9,17 @@ too many points or too many visitors is cut into tiles, so every task has a boun
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from skytab.functions.arrays import to_lists, to_matrix
-from skytab.functions.expressions import array_of, number
+from skytab.functions.expressions import array_of, quoted
 from skytab.functions.kdtree import METRIC_POWERS, ROUNDING_MARGIN, KdTree, PointIndex
 from skytab.operators.sampling import sample_vectors
 from skytab.runtime import checkpointed, ship_library, small_table, spread, task_count
@@ -35,6 +35,8 @@ _QUERIES_AT_ONCE = 10_000
 # Beyond this, squared distances would overflow.
 _LARGEST_COORDINATE = 1e150
 
+_Answer = Callable[[PointIndex, pa.RecordBatch], pa.RecordBatch]
+
 
 class _Search(NamedTuple):
     """What a task needs to know to search its share of the points."""
@@ -55,14 +57,25 @@ class _Search(NamedTuple):
         details = (points[name].to_numpy() for name in ("id", "label", "fold"))
         return PointIndex(self.coordinates(points["features"]), *details)
 
-    def neighbors(self, index: PointIndex, queries: pa.RecordBatch, radius: np.ndarray) -> pa.ListArray:
+    def neighbors(self, index: PointIndex, queries: pa.RecordBatch, radius: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """Each query's neighbors within its radius, and the radius that is left for better ones."""
         folds = queries["fold"].to_numpy() if self.across_folds else None
         query, point, distance = index.nearest(
             self.coordinates(queries["features"]), folds, self.reach(radius), self.k, self.power, self.slack
         )
         fields = {"distance": distance, "id": index.ids[point], "label": index.labels[point]}
-        found = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-        return to_lists(found, np.bincount(query, minlength=len(queries)))
+        counts = np.bincount(query, minlength=len(queries))
+        farthest = np.append(np.inf, distance)[counts.cumsum()]
+        found = to_lists(pa.StructArray.from_arrays(list(fields.values()), list(fields)), counts)
+        return found, np.where(counts == self.k, farthest, radius)
+
+
+def _extended(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch([*batch.columns, *columns.values()], names=[*batch.schema.names, *columns])
+
+
+def _with_fields(df: DataFrame, ddl: str) -> StructType:
+    return StructType([*df.schema, *StructType.fromDDL(ddl)]).toNullable()
 
 
 class _BroadcastPoints:
@@ -74,16 +87,14 @@ class _BroadcastPoints:
 
         def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = search.neighbors(index.value, batch, np.full(len(batch), np.inf))
-                yield batch.append_column("neighbors", found)
+                yield _extended(batch, neighbors=search.neighbors(index.value, batch, np.full(len(batch), np.inf))[0])
 
-        schema = StructType([*queries.schema, StructField("neighbors", DataType.fromDDL(_NEIGHBORS_TYPE))])
-        return spread(queries).mapInArrow(attach, schema)
+        return spread(queries).mapInArrow(attach, _with_fields(queries, f"neighbors {_NEIGHBORS_TYPE}"))
 
 
 class _PartitionedPoints:
     def __init__(self, points: DataFrame, count: int, search: _Search, tile_rows: int):
-        self._spark, self._tile_rows = points.sparkSession, tile_rows
+        self._spark, self._search, self._tile_rows = points.sparkSession, search, tile_rows
         most_cells = _MOST_SAMPLED_VALUES // (_SAMPLED_PER_CELL * search.width)
         wanted_cells = task_count(self._spark, count, max(1, tile_rows // 64), max(1, tile_rows // 2))
         depth = math.ceil(math.log2(min(wanted_cells, most_cells)))
@@ -94,81 +105,73 @@ class _PartitionedPoints:
             return pa.array(tree.leaf_of(search.coordinates(features)))
 
         self._cell_of = F.arrow_udf(cell_of, "bigint")
-        self._points = checkpointed(points.withColumn("cell", self._cell_of("features")))
+        self._points = checkpointed(points.withColumn("_cell", self._cell_of("features")))
         extents = (
             F.expr(f"{array_of(f'{extreme}(features[{axis}])' for axis in range(search.width))} AS {extreme}")
             for extreme in ("min", "max")
         )
-        cells = self._points.groupBy("cell").agg(F.expr("count(*) AS n"), *extents).toArrow()
-        self._sizes = dict(zip(cells["cell"].to_pylist(), cells["n"].to_pylist()))
-        tree.set_boxes(cells["cell"].to_numpy(), search.coordinates(cells["min"]), search.coordinates(cells["max"]))
+        cells = self._points.groupBy("_cell").agg(F.expr("count(*) AS n"), *extents).toArrow()
+        self._sizes = dict(zip(cells["_cell"].to_pylist(), cells["n"].to_pylist()))
+        tree.set_boxes(cells["_cell"].to_numpy(), search.coordinates(cells["min"]), search.coordinates(cells["max"]))
 
     def join(self, queries: DataFrame, search: _Search) -> DataFrame:
-        asked = checkpointed(
-            queries.withColumns({"_query": F.monotonically_increasing_id(), "_home": self._cell_of("features")})
-        )
-        at_home = asked.selectExpr(
-            "_query",
-            f"int({'fold' if search.across_folds else 0}) AS fold",
-            "features",
-            f"{number(math.inf)} AS radius",
-            "_home AS cell",
-        )
-        nearby = checkpointed(self._closest(self._visit(at_home, search), search.k))
-        radius = F.expr(f"coalesce(get(neighbors, {search.k - 1}).distance, radius)")
-        bounded = at_home.join(nearby, "_query", "left").withColumn("radius", radius).drop("neighbors")
-        farther = self._visit(checkpointed(self._other_cells(bounded, search)), search)
-
-        found = asked.join(self._closest(nearby.union(farther), search.k), "_query", "left")
-        return found.withColumn("neighbors", F.expr("coalesce(neighbors, array())")).drop("_query", "_home")
+        tree, sharded = self._tree, {cell for cell, size in self._sizes.items() if size > self._tile_rows}
+
+        def search_home(index: PointIndex, batch: pa.RecordBatch) -> pa.RecordBatch:
+            """Also list the `_cells` that can still hold nearer points; other shards of the home cell can."""
+            found, radius = search.neighbors(index, batch, np.full(len(batch), np.inf))
+            home, places = batch["_cell"][0].as_py(), search.coordinates(batch["features"])
+            visits = [np.empty((0, 2), int)] + [
+                np.column_stack([rows, np.full(len(rows), cell)])
+                for cell, rows in tree.leaves_in_reach(places, search.reach(radius), search.power, search.slack)
+                if cell != home or cell in sharded
+            ]
+            rows, cells = np.concatenate(visits).T
+            open_cells = to_lists(cells[np.argsort(rows)], np.bincount(rows, minlength=len(batch)))
+            return _extended(batch, neighbors=found, _radius=pa.array(radius), _cells=open_cells)
+
+        def search_abroad(index: PointIndex, batch: pa.RecordBatch) -> pa.RecordBatch:
+            found, _ = search.neighbors(index, batch, batch["_radius"].to_numpy())
+            return _extended(batch, nearer=found).filter(found.value_lengths().to_numpy() > 0)
+
+        placed = queries.withColumns({"_query": F.monotonically_increasing_id(), "_cell": self._cell_of("features")})
+        added = f"neighbors {_NEIGHBORS_TYPE}, _radius double, _cells array<bigint>"
+        at_home = checkpointed(self._visit(checkpointed(placed), "array(0)", search_home, added))
+
+        fold = ["fold"] if search.across_folds else []
+        visits = at_home.selectExpr("_query", "features", *fold, "_radius", "_cell AS _home", "explode(_cells) AS _cell")
+        abroad = self._visit(visits, "sequence(int(_cell = _home), _shards - 1)", search_abroad, f"nearer {_NEIGHBORS_TYPE}")
+        nearer = abroad.groupBy("_query").agg(F.expr("flatten(collect_list(nearer)) AS _nearer"))
+
+        merged = f"IF(_nearer IS NULL, neighbors, slice(sort_array(concat(neighbors, _nearer)), 1, {search.k}))"
+        return at_home.join(nearer, "_query", "left").selectExpr(*map(quoted, queries.columns), f"{merged} AS neighbors")
+
+    def _visit(self, visits: DataFrame, shards: str, answer: _Answer, added: str) -> DataFrame:
+        """Let `answer` add columns to each visit, once for each of the given shards of its `_cell`.
 
-    @staticmethod
-    def _closest(answers: DataFrame, k: int) -> DataFrame:
-        merged = f"slice(sort_array(flatten(collect_list(neighbors))), 1, {k}) AS neighbors"
-        return answers.where("size(neighbors) > 0").groupBy("_query").agg(F.expr(merged))
-
-    def _other_cells(self, visits: DataFrame, search: _Search) -> DataFrame:
-        """A copy of each visit for every other cell that is within its radius."""
-        tree = self._tree
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                places, home = search.coordinates(batch["features"]), batch["cell"].to_numpy()
-                reach = search.reach(batch["radius"].to_numpy())
-                for cell, rows in tree.leaves_in_reach(places, reach, search.power, search.slack):
-                    guests = batch.take(rows[home[rows] != cell]).drop_columns("cell")
-                    yield guests.append_column("cell", pa.array(np.full(len(guests), cell)))
+        A cell's points are hashed into shards and its visitors into lanes; a tile is one of each.
+        """
+        layout, tiles, search = [], 0, self._search
+        for cell, visitors in visits.groupBy("_cell").count().collect():
+            counts = [math.ceil(rows / self._tile_rows) for rows in (self._sizes.get(cell, 1), visitors)]
+            layout.append((cell, tiles, *counts))
+            tiles += math.prod(counts)
+        layout = F.broadcast(small_table(self._spark, layout, "_cell bigint, _first int, _shards int, _lanes int"))
 
-        return visits.mapInArrow(route, visits.schema)
+        def tiled(rows: DataFrame, shard: str, lane: str) -> GroupedData:
+            placed = rows.join(layout, "_cell").selectExpr("*", f"{shard} AS _shard", f"{lane} AS _lane")
+            numbered = placed.selectExpr(*map(quoted, rows.columns), "_first + _shard * _lanes + _lane AS _tile")
+            return numbered.repartitionById(task_count(self._spark, tiles, 1, 4), "_tile").groupBy("_tile")
 
-    def _visit(self, visits: DataFrame, search: _Search) -> DataFrame:
-        """Rows `(_query, neighbors)`, one for each visit and shard of the visited cell.
+        def answer_tile(points: pa.Table, visitors: pa.Table) -> pa.Table:
+            if not len(visitors):
+                return pa.table({})
+            index, batches = search.index(points), visitors.drop_columns("_tile").to_batches(_QUERIES_AT_ONCE)
+            return pa.Table.from_batches([answer(index, batch) for batch in batches])
 
-        A cell's points are hashed into shards and its visitors into lanes; a tile is one of each.
-        """
-        layout, tiles = [], 0
-        for cell, visitors in visits.groupBy("cell").count().collect():
-            shards, lanes = (math.ceil(rows / self._tile_rows) for rows in (self._sizes.get(cell, 0), visitors))
-            if shards:
-                layout.append((cell, tiles, shards, lanes))
-                tiles += shards * lanes
-        layout = F.broadcast(small_table(self._spark, layout, "cell bigint, first_tile int, shards int, lanes int"))
-
-        def tiled(rows: DataFrame, shard: str, lane: str):
-            placed = rows.join(layout, "cell").selectExpr("*", f"{shard} AS shard", f"{lane} AS lane")
-            numbered = placed.selectExpr(*rows.columns, "first_tile + shard * lanes + lane AS tile")
-            return numbered.repartitionById(task_count(self._spark, tiles, 1, 16), "tile").groupBy("tile")
-
-        def answer(points: pa.Table, visitors: pa.Table) -> pa.Table:
-            index = search.index(points)
-            batches = visitors.combine_chunks().to_batches(_QUERIES_AT_ONCE)
-            batches = batches or [pa.RecordBatch.from_pylist([], visitors.schema)]
-            found = [search.neighbors(index, batch, batch["radius"].to_numpy()) for batch in batches]
-            return pa.table({"_query": visitors["_query"], "neighbors": pa.chunked_array(found)})
-
-        points = tiled(self._points, "pmod(hash(id), shards)", "explode(sequence(0, lanes - 1))")
-        visitors = tiled(visits, "explode(sequence(0, shards - 1))", "pmod(hash(_query), lanes)")
-        return points.cogroup(visitors).applyInArrow(answer, f"_query bigint, neighbors {_NEIGHBORS_TYPE}")
+        points = tiled(self._points, "pmod(hash(id), _shards)", "explode(sequence(0, _lanes - 1))")
+        visitors = tiled(visits, f"explode({shards})", "pmod(hash(_query), _lanes)")
+        return points.cogroup(visitors).applyInArrow(answer_tile, _with_fields(visits, added))
 
 
 class NeighborIndex:
@@ -190,11 +193,11 @@ class NeighborIndex:
         ship_library(points.sparkSession)
         self._search = _Search(width, k, across_folds)
         # Ties go to the smaller id, so of points in the very same place only the first k can be chosen.
+        place = ", ".join(["xxhash64(features)", *(f"features[{axis}]" for axis in range(width))])
         choosable = checkpointed(
-            points.selectExpr(
-                "bigint(id) AS id", "int(label) AS label", f"int({'fold' if across_folds else 0}) AS fold", "features"
-            )
-            .selectExpr("*", "row_number() OVER (PARTITION BY features, fold ORDER BY id) AS copy")
+            points.selectExpr("bigint(id)", "int(label)", f"int({'fold' if across_folds else 0})", "features")
+            .toDF("id", "label", "fold", "features")
+            .selectExpr("*", f"row_number() OVER (PARTITION BY {place}, fold ORDER BY id) AS copy")
             .where(f"copy <= {k}")
             .drop("copy")
         )

@@ -19,6 +19,8 @@ from skytab.runtime import checkpointed, if_small
 
 Order = Sequence[Column | str]
 
+UNSLICED_GROUP_ROWS = 500_000
+
 _SLICE = "_slice"
 _RANDOM_SLICES_PER_PARTITION = 8
 
@@ -56,9 +58,24 @@ def _accumulate(
     )
 
 
-def running_totals(df: DataFrame, groups: Sequence[str], order: Order, weights: Sequence[str]) -> DataFrame:
-    """Add `running_<weight>`, summed up to and with each row, and the group's `total_<weight>`."""
-    return _accumulate(_range_sliced(df, groups, order), groups, _SLICE, order, weights).drop(_SLICE)
+def running_totals(
+    df: DataFrame, groups: Sequence[str], order: Order, weights: Sequence[str], group_rows: int | None = None
+) -> DataFrame:
+    """Add `running_<weight>`, summed up to and with each row, and the group's `total_<weight>`.
+
+    Groups that are known to have only some `group_rows` need not be sliced.
+    """
+    if group_rows is None or group_rows > UNSLICED_GROUP_ROWS:
+        return _accumulate(_range_sliced(df, groups, order), groups, _SLICE, order, weights).drop(_SLICE)
+    in_order = Window.partitionBy(*groups).orderBy(*order)
+    frames = {"running": Window.currentRow, "total": Window.unboundedFollowing}
+    return df.withColumns(
+        {
+            f"{kind}_{weight}": F.sum(weight).over(in_order.rowsBetween(Window.unboundedPreceding, end))
+            for kind, end in frames.items()
+            for weight in weights
+        }
+    )
 
 
 def numbered_by_slice(df: DataFrame, groups: Sequence[str], slice_column: str, order: Order) -> DataFrame:

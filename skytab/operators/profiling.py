@@ -18,7 +18,7 @@ from skytab.functions.expressions import array_of, finite, quoted
 from skytab.functions.labels import display_name
 from skytab.operators.moments import column_moments, labelled, long_values
 from skytab.operators.ordering import ranked
-from skytab.operators.quantiles import QUARTILES, Fences, approximate_quantiles, exact_quantiles
+from skytab.operators.quantiles import FENCE_SHARES, QUARTILES, Fences, approximate_quantiles, exact_quantiles
 from skytab.runtime import small_table, together
 
 HIGH_SEVERITY_PERCENT = 5
@@ -129,7 +129,7 @@ def sketch_features(df: DataFrame, columns: Sequence[str], rank_error: float = 5
 
 def count_outliers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's exact quartiles and fences, and the number of values outside them."""
-    quartiles = exact_quantiles(df, columns, (0.25, 0.75))
+    quartiles = exact_quantiles(df, columns, FENCE_SHARES)
     fences = {name: Fences.around(*found.values) for name, found in quartiles.items()}
     outside = (f"count_if(NOT {fences[name].contain(finite(quoted(name)))})" for name in columns)
     counts = df.selectExpr(f"{array_of(outside)} AS counts").first().counts

@@ -1,9 +1,9 @@
 """Exact quantiles of columns too large for one task, and the outlier fences built on them.
 
-Spark's exact `percentile` gathers every distinct value of a column in one task. Here a quantile
-is found by selection, without shuffling the table: sketches with a guaranteed rank error narrow
-a bracket around it, a hundredfold per pass, until the values strictly inside are few enough to
-sort. A value that fills a third of the column becomes an end of the bracket and is only counted.
+Spark's exact `percentile` gathers every distinct value of a column in one task. Here a sample first
+suggests a narrow window around each quantile (Floyd and Rivest, 1975). One scan then merely counts
+the values outside the windows, and only the few inside are shuffled and ranked. The counts also
+prove that a window held its quantile; should one not, all values are ranked instead.
 """
 
 from __future__ import annotations
@@ -12,25 +12,30 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytab.functions.expressions import finite_columns, number, number_array, quoted
+from skytab.catalog import SEED
+from skytab.functions.expressions import array_of, finite_columns, number, number_array, quoted
+from skytab.operators.moments import long_values
 from skytab.operators.ordering import running_totals
+from skytab.runtime import checkpointed, if_small, small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
+FENCE_SHARES = (0.25, 0.75)
 FENCE_REACH = 1.5
-SORTABLE_VALUES = 1 << 17
 
-_GRID_STEPS = 1000
-_GRID = [step / _GRID_STEPS for step in range(_GRID_STEPS + 1)]
+_SAMPLE_ROWS = (2_000, 100_000)
+_WINDOW_DEVIATIONS = 5
 
 
 class Quantiles(NamedTuple):
     """The number of finite values of a column and its quantiles, which are None without values."""
 
     n: int
-    values: tuple[float | None, ...]
+    values: Sequence[float | None]
 
 
 class Fences(NamedTuple):
@@ -49,119 +54,83 @@ class Fences(NamedTuple):
         return f"({value} >= {number(self.lower)} AND {value} <= {number(self.upper)})"
 
 
-class _Bracket(NamedTuple):
-    """Bounds on both order statistics around a quantile, with at most `size` values between them."""
-
-    column: str
-    size: int
-    low: float = -math.inf
-    high: float = math.inf
-
-    @property
-    def inside(self) -> str:
-        between = f"{self.column} > {number(self.low)} AND {self.column} < {number(self.high)}"
-        return f"IF({between}, {self.column}, NULL)"
-
-    @property
-    def _counts(self) -> str:
-        return f"count({self.column}) AS n, count_if({self.column} <= {number(self.low)}) AS below"
-
-    def sketch(self) -> str:
-        grid = approximate_quantiles(self.inside, _GRID, 0.5 / _GRID_STEPS)
-        return f"struct({self._counts}, count({self.inside}) AS inside, {grid} AS grid)"
-
-    def narrowed(self, share: float, sketch: Row) -> _Bracket:
-        """The bracket between the grid points two steps, four times the sketch's error, to either side."""
-        if not sketch.inside:
-            return self._replace(size=0)
-        rank = math.floor(share * (sketch.n - 1)) - sketch.below
-        first = rank * _GRID_STEPS // sketch.inside - 2
-        last = (rank + 2) * _GRID_STEPS // sketch.inside + 3
-        return self._replace(
-            size=10 * sketch.inside // _GRID_STEPS + 4,
-            low=self.low if first < 0 else sketch.grid[min(first, _GRID_STEPS)],
-            high=self.high if last > _GRID_STEPS else sketch.grid[max(last, 0)],
-        )
+def _window_edges(sampled: pd.Series, shares: Sequence[float]) -> list[float]:
+    """A low and a high edge for each share, between which the true quantile almost surely lies."""
+    ends = np.concatenate([[-np.inf], np.sort(sampled), [np.inf]])
+    edges = []
+    for share in shares:
+        margin = _WINDOW_DEVIATIONS * (1 + math.sqrt(len(sampled) * share * (1 - share)))
+        places = (math.floor(share * len(sampled) - margin), math.ceil(share * len(sampled) + margin) + 1)
+        edges += ends.take(places, mode="clip").tolist()
+    return edges
+
 
-    def gather(self) -> str:
-        return f"struct({self._counts}, sort_array(collect_list({self.inside})) AS sorted)"
-
-    def pick(self, gathered: str, share: float) -> str:
-        """The count and the two order statistics; a rank outside the sorted values lies on an end."""
-        rank = f"floor({number(share)} * ({gathered}.n - 1)) - {gathered}.below"
-        sides = (
-            f"""CASE WHEN {place} < 0 THEN {number(self.low)}
-                     WHEN {place} >= size({gathered}.sorted) THEN {number(self.high)}
-                     ELSE {gathered}.sorted[int({place})] END"""
-            for place in (rank, f"{rank} + 1")
+def _ranked_quantiles(zoned: DataFrame, groups: Sequence[str], shares: Sequence[float], group_rows: int) -> DataFrame:
+    """Quantiles of rows `(groups..., zone, value)`; one that falls on a withheld, null value is null."""
+    counts = zoned.groupBy(*groups, "zone", "value").agg(F.expr("count(*) AS n"))
+    cumulative = running_totals(counts, groups, ["zone", "value"], ["n"], group_rows)
+    quantiles = []
+    for share in shares:
+        rank = f"({number(share)} * (total_n - 1))"
+        lower, upper = (
+            f"max(IF(running_n - n <= {side}({rank}) AND {side}({rank}) < running_n, value, NULL))"
+            for side in ("floor", "ceil")
         )
-        return f"struct({gathered}.n, {', '.join(sides)})"
+        quantiles.append(f"{lower} + ({upper} - {lower}) * max({rank} % 1)")
+    return cumulative.groupBy(*groups).agg(F.expr("max(total_n) AS n"), F.expr(f"{array_of(quantiles)} AS quantiles"))
 
 
-def _interpolate(share: float, n: int, lower: float, upper: float) -> float | None:
-    if not n:
-        return None
-    fraction = share * (n - 1) % 1
-    return lower + (upper - lower) * fraction if fraction else lower
+def _windows(df: DataFrame, columns: Sequence[str], shares: Sequence[float], groups: Sequence[str], share: float) -> DataFrame:
+    """Rows `(groups..., feature_no, edges)` from a sample; its bounded size also bounds their number."""
+    drawn = df.selectExpr(*map(quoted, groups), *finite_columns(columns)).sample(share, SEED)
+    sample = drawn.limit(2 * max(_SAMPLE_ROWS)).toArrow().to_pandas().set_axis([*groups, *range(len(columns))], axis=1)
+    sampled = sample.melt(groups, var_name="feature_no").dropna().groupby([*groups, "feature_no"])["value"]
+    ddl = ", ".join([*(f"{quoted(name)} {dict(df.dtypes)[name]}" for name in groups), "feature_no int"])
+    rows = [(*key, _window_edges(own, shares)) for key, own in sampled]
+    return F.broadcast(small_table(df.sparkSession, rows, f"{ddl}, edges array<double>"))
 
 
-def _numbered_aliases(expressions) -> list[str]:
-    return [f"{expression} AS _{place}" for place, expression in enumerate(expressions)]
+def grouped_quantiles(
+    df: DataFrame, columns: Sequence[str], shares: Sequence[float], groups: Sequence[str] = (), rows: int | None = None
+) -> DataFrame:
+    """Rows `(groups..., feature_no, n, quantiles)` over the finite values, linearly interpolated.
+
+    There may be any number of groups. Giving the number of `rows` saves counting them.
+    """
+    rows = max(1, df.count() if rows is None else rows)
+    sample_rows = min(rows, np.clip(2 * rows ** (2 / 3), *_SAMPLE_ROWS))
+    keys = [*groups, "feature_no"]
+    values = long_values(df, columns, groups).where("value IS NOT NULL")
+
+    entered = " + ".join(f"int(value >= edges[{2 * place}])" for place in range(len(shares)))
+    left = " + ".join(f"int(value > edges[{2 * place + 1}])" for place in range(len(shares)))
+    zoned = values.join(_windows(df, columns, shares, groups, float(sample_rows / rows)), keys, "left").selectExpr(
+        *map(quoted, keys), f"{entered} + {left} AS zone", f"IF({entered} = {left}, NULL, value) AS value"
+    )
+    inside = rows * min(1.0, len(shares) * _WINDOW_DEVIATIONS / math.sqrt(sample_rows))
+    found = _ranked_quantiles(zoned, keys, shares, math.ceil(inside))
+    found = if_small(found) or checkpointed(found)
+    if not found.where("exists(quantiles, quantile -> quantile IS NULL)").take(1):
+        return found
+    return _ranked_quantiles(values.selectExpr("*", "0 AS zone"), keys, shares, rows)
 
 
 def exact_quantiles(
     df: DataFrame, columns: Sequence[str], shares: Sequence[float], rows: int | None = None
 ) -> dict[str, Quantiles]:
-    """Linearly interpolated quantiles of each column's finite values; all columns share each pass.
-
-    `rows` is an upper bound on the number of rows, if one is known; it saves counting them.
-    """
-    if not columns:
-        return {}
-    values = df.selectExpr(*finite_columns(columns))
-    rows = df.count() if rows is None else rows
-    brackets = {(name, share): _Bracket(quoted(name), rows) for name in columns for share in shares}
-
-    while wide := sorted({bracket for bracket in brackets.values() if bracket.size > SORTABLE_VALUES}):
-        row = values.selectExpr(*_numbered_aliases(bracket.sketch() for bracket in wide)).first()
-        sketches = dict(zip(wide, row))
-        for (name, share), bracket in brackets.items():
-            if bracket in sketches:
-                brackets[name, share] = bracket.narrowed(share, sketches[bracket])
-
-    narrow = sorted(set(brackets.values()))
-    gathered = values.selectExpr(*_numbered_aliases(bracket.gather() for bracket in narrow))
-    picks = (bracket.pick(f"_{narrow.index(bracket)}", share) for (_, share), bracket in brackets.items())
-    found = dict(zip(brackets, gathered.selectExpr(*_numbered_aliases(picks)).first()))
-    return {
-        name: Quantiles(
-            found[name, shares[0]].n, tuple(_interpolate(share, *found[name, share]) for share in shares)
-        )
-        for name in columns
-    }
+    """The quantiles of each column's finite values; all columns share the scan."""
+    found = grouped_quantiles(df, columns, shares, rows=rows).collect() if columns else []
+    known = {feature_no: Quantiles(n, values) for feature_no, n, values in found}
+    return {name: known.get(place, Quantiles(0, [None] * len(shares))) for place, name in enumerate(columns)}
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str], rows: int | None = None) -> dict[str, float | None]:
     return {name: found.values[0] for name, found in exact_quantiles(df, columns, [0.5], rows).items()}
 
 
-def grouped_quantiles(value_counts: DataFrame, groups: Sequence[str], shares: dict[str, float]) -> DataFrame:
-    """Exact quantiles for any number of groups, from rows `(groups..., value, n)` with distinct values.
-
-    Returns the groups, their `n` and one column for each named share.
-    """
-    cumulative = running_totals(value_counts, groups, ["value"], ["n"])
-    quantiles = []
-    for name, share in shares.items():
-        rank = f"({number(share)} * (total_n - 1))"
-        lower, upper = (f"min(IF(running_n > {side}({rank}), value, NULL))" for side in ("floor", "ceil"))
-        quantiles.append(F.expr(f"{lower} + ({upper} - {lower}) * max({rank} % 1) AS {quoted(name)}"))
-    return cumulative.groupBy(*groups).agg(F.max("total_n").alias("n"), *quantiles)
-
-
-def exact_fences(df: DataFrame, columns: Sequence[str], rows: int | None = None) -> dict[str, Fences]:
-    quartiles = exact_quantiles(df, columns, (0.25, 0.75), rows)
-    return {name: Fences.around(*found.values) for name, found in quartiles.items()}
+def exact_fences(df: DataFrame, columns: Sequence[str]) -> dict[str, Fences]:
+    """The fences of all columns, each judged on the whole table."""
+    return {name: Fences.around(*found.values) for name, found in exact_quantiles(df, columns, FENCE_SHARES).items()}
 
 
 def approximate_quantiles(value: str, shares: Sequence[float], rank_error: float) -> str:
@@ -169,8 +138,8 @@ def approximate_quantiles(value: str, shares: Sequence[float], rank_error: float
     return f"percentile_approx({value}, {number_array(shares)}, {math.ceil(1 / rank_error)})"
 
 
-def approximate_fences(df: DataFrame, columns: Sequence[str], rank_error: float = 2e-4) -> dict[str, Fences]:
-    """Fences of all columns from a single pass."""
-    sketches = (approximate_quantiles(quoted(name), (0.25, 0.75), rank_error) for name in columns)
-    row = df.selectExpr(*finite_columns(columns)).selectExpr(*_numbered_aliases(sketches)).first()
-    return {name: Fences.around(*(quartiles or (None, None))) for name, quartiles in zip(columns, row)}
+def approximate_fences(df: DataFrame, columns: Sequence[str], rank_error: float = 5e-4) -> dict[str, Fences]:
+    """Like `exact_fences`, from a single pass."""
+    sketches = array_of(approximate_quantiles(quoted(name), FENCE_SHARES, rank_error) for name in columns)
+    (found,) = df.selectExpr(*finite_columns(columns)).selectExpr(f"{sketches} AS quartiles").first()
+    return {name: Fences.around(*(quartiles or (None, None))) for name, quartiles in zip(columns, found)}

@@ -23,7 +23,7 @@ from skytab.functions.concordance import concordance
 from skytab.functions.expressions import array_of, finite, quoted
 from skytab.operators.correlation import Correlations
 from skytab.operators.quantiles import approximate_quantiles
-from skytab.runtime import checkpointed, ship_library, spread, task_count
+from skytab.runtime import checkpointed, lookup, ship_library, spread, task_count
 
 STRIPE_ROWS = 500_000
 
@@ -66,80 +66,77 @@ def _matrices(pairs: DataFrame, size: int) -> np.ndarray:
 
 
 def _centered_ranks(rows: DataFrame, size: int, ranges: int) -> DataFrame:
-    """Rows `(row_id, a, rank<b>...)`: the mid-rank, less its mean, of value `a` among rows that also have `b`."""
+    """Rows `(row_id, a, ranks)`: the mid-rank, less its mean, of value `a` among the rows that also have `b`."""
     places = range(size)
     cells = array_of(f"struct({a} AS a, stripe{a} AS stripe, value{a} AS value)" for a in places)
-    values = rows.selectExpr(
-        "row_id", *(f"tinyint(value{b} IS NOT NULL) AS has{b}" for b in places), f"inline({cells})"
-    ).where("value IS NOT NULL")
+    presence = " + ".join(f"IF(value{b} IS NULL, 0L, {1 << b}L)" for b in places)
+    has = [f"getbit(presence, {b})" for b in places]
+    values = rows.selectExpr("*", f"{presence} AS presence").selectExpr("row_id", "presence", f"inline({cells})").dropna()
 
-    up_to_stripe = "OVER (PARTITION BY a ORDER BY stripe)"
-    middles = (
+    column = "PARTITION BY a"
+    stripes = (
         values.groupBy("a", "stripe")
-        .agg(*(F.expr(f"sum(has{b}) AS n{b}") for b in places))
+        .agg(*(F.expr(f"sum({has[b]}) AS n{b}") for b in places))
         .selectExpr(
-            "a",
-            "stripe",
-            *(f"sum(n{b}) {up_to_stripe} - (n{b} + sum(n{b}) OVER (PARTITION BY a)) / 2 AS middle{b}" for b in places),
+            "*",
+            *(f"sum(n{b}) OVER ({column} ORDER BY stripe) - n{b} - sum(n{b}) OVER ({column}) / 2 AS base{b}" for b in places),
         )
     )
 
-    # A rank lies above its stripe's middle by half the surplus of smaller over larger values there.
-    # That surplus is 0 in a stripe of equal values, whose rows can therefore be spread over tasks.
-    stripe = "PARTITION BY a, stripe, salt ORDER BY value RANGE BETWEEN"
-    surpluses = (
-        f"""2 * sum(has{b}) OVER ({stripe} UNBOUNDED PRECEDING AND CURRENT ROW)
-            - sum(has{b}) OVER ({stripe} CURRENT ROW AND CURRENT ROW)
-            - sum(has{b}) OVER ({stripe} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS surplus{b}"""
+    # All rows of a stripe of equal values rank in its middle, so they can be spread over tasks.
+    frame = "PARTITION BY a, stripe, salt ORDER BY value RANGE"
+    within = (
+        f"sum({has[b]}) OVER ({frame} UNBOUNDED PRECEDING) - sum({has[b]}) OVER ({frame} CURRENT ROW) / 2 AS within{b}"
         for b in places
     )
+    ranks = array_of(f"base{b} + IF(stripe % 2 = 1, n{b} / 2, within{b})" for b in places)
     return (
         values.selectExpr("*", f"IF(stripe % 2 = 1, pmod(hash(row_id), {ranges}), 0) AS salt")
-        .selectExpr("*", *surpluses)
-        .join(middles, ["a", "stripe"])
-        .selectExpr("row_id", "a", *(f"IF(has{b} = 1, middle{b} + surplus{b} / 2, NULL) AS rank{b}" for b in places))
+        .selectExpr("*", *within)
+        .join(lookup(stripes), ["a", "stripe"])
+        .selectExpr("row_id", "a", f"{ranks} AS ranks")
     )
 
 
 def spearman(df: DataFrame, columns: Sequence[str], stripe_rows: int = STRIPE_ROWS) -> Correlations:
-    """Pearson's coefficient of the ranks, equal values sharing their mean rank."""
-    places = range(len(columns))
+    """Pearson's coefficient of the ranks of up to 63 columns, equal values sharing their mean rank."""
     striped, ranges = _striped(df, columns, stripe_rows)
     rows = checkpointed(striped.withColumn("row_id", F.monotonically_increasing_id()))
-    pairs = array_of(
-        f"struct({a} AS a, {b} AS b, rank{a}_{b} AS x, rank{b}_{a} AS y)" for a in places for b in places
-    )
+    ranks = checkpointed(_centered_ranks(rows, len(columns), ranges))
     sums = (
-        _centered_ranks(rows, len(columns), ranges)
-        .groupBy("row_id")
-        .agg(*(F.expr(f"sum(IF(a = {a}, rank{b}, NULL)) AS rank{a}_{b}") for a in places for b in places))
-        .selectExpr(f"inline({pairs})")
+        ranks.join(ranks.toDF("row_id", "b", "other_ranks"), "row_id")
+        .where("a <= b")
+        .selectExpr("a", "b", "ranks[b] AS x", "other_ranks[a] AS y")
         .groupBy("a", "b")
-        .agg(F.expr("count(x)"), F.expr("sum(x * x)"), F.expr("sum(x * y)"))
+        .agg(*map(F.expr, ["count(*)", "sum(x * x)", "sum(y * y)", "sum(x * y)"]))
     )
-    return Correlations.from_sums(df.sparkSession, columns, *_matrices(sums, len(columns)))
+    n, x_squares, y_squares, products = _matrices(sums, len(columns))
+    squares = np.maximum(x_squares, y_squares.T)
+    return Correlations.from_sums(df.sparkSession, columns, np.maximum(n, n.T), squares, products)
 
 
 def _count_within_stripes(rows: DataFrame, size: int, ranges: int) -> DataFrame:
     """For each `(a, b)`, count the pairs of rows that share a stripe of column `a`."""
+    places = range(size)
 
-    def count(stripe: pa.Table) -> pa.Table:
-        a = stripe["a"][0].as_py()
-        own = stripe[f"value{a}"].to_numpy()
-        counts = []
-        for b in range(size):
-            # Pairs that share a stripe of both columns are left to the earlier column.
-            other = stripe[f"value{b}" if a <= b else f"stripe{b}"].to_numpy()
+    def count(key: tuple, stripe: pa.Table) -> pa.Table:
+        a = key[0].as_py()
+        own, counts = stripe[f"axis{a}"].to_numpy(), []
+        for b in places:
+            other = stripe[f"axis{b}"].to_numpy()
             both = ~np.isnan(other)
             counts.append(concordance(own[both], other[both], np.ones(both.sum())))
         balance, untied = zip(*counts)
         partners = np.arange(size, dtype=np.int32)
         return pa.table({"a": np.full_like(partners, a), "b": partners, "balance": balance, "untied": untied})
 
+    # Pairs that share a stripe of both columns are left to the earlier column; the later sees them as tied.
+    axes = (f"IF(a <= {b}, value{b}, stripe{b}) AS axis{b}" for b in places)
     return (
-        rows.selectExpr("*", f"posexplode({array_of(f'stripe{a}' for a in range(size))}) AS (a, stripe)")
+        rows.selectExpr("*", f"posexplode({array_of(f'stripe{a}' for a in places)}) AS (a, stripe)")
         .where("stripe % 2 = 0")
-        .repartition(ranges, "a", "stripe")
+        .selectExpr("a", "stripe", *axes)
+        .repartition(2 * ranges, "a", "stripe")
         .groupBy("a", "stripe")
         .applyInArrow(count, _PAIR_COUNTS)
     )

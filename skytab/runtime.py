@@ -62,7 +62,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def staged(df: DataFrame) -> DataFrame:
     """Like `checkpointed`, but as Parquet: for wide tables that are re-read a few columns at a time."""
     path = scratch_path(df.sparkSession, "stage")
-    df.write.parquet(path)
+    # Measurements hardly ever repeat, so building dictionaries for them is wasted work.
+    df.write.option("parquet.enable.dictionary", False).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -18,8 +18,6 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # The JVM never compiles a longer method, so very wide projections are better off split.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column operation dominates planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -48,6 +48,12 @@ def test_with_few_points_all_eligible_ones_are_neighbors(spark, layout):
     assert found.collect() == [([],), ([0, 1],)]
 
 
+def test_a_partitioned_table_can_be_searched_for_its_own_rows(spark):
+    table = vectors(spark, np.eye(3), [0, 0, 0]).checkpoint()
+    found = NeighborIndex(table, 3, k=1, **LAYOUTS["partitioned"]).join(table)
+    assert sorted(found.select("id", "neighbors.id").collect()) == [(0, [0]), (1, [1]), (2, [2])]
+
+
 @pytest.fixture(scope="module", params=["awkward", "medium"])
 def detections_apart(request):
     folder = request.getfixturevalue(request.param)

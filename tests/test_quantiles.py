@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from skytab.operators import quantiles
+from skytab.operators import ordering, quantiles
 
 SHARES = (0.0, 0.25, 0.5, 0.75, 0.999, 1.0)
 
@@ -24,9 +24,12 @@ def columns():
     )
 
 
-@pytest.mark.parametrize("sortable", [20, 2_000, 1 << 17], ids=["two sketches", "one sketch", "no sketch"])
-def test_exact_quantiles_equal_those_of_a_full_sort(spark, monkeypatch, columns, sortable):
-    monkeypatch.setattr(quantiles, "SORTABLE_VALUES", sortable)
+@pytest.mark.parametrize(
+    ("deviations", "unsliced_rows"), [(5, 10**6), (5, 10), (0, 10)], ids=["usual", "sliced", "windows miss"]
+)
+def test_exact_quantiles_equal_those_of_a_full_sort(spark, monkeypatch, columns, deviations, unsliced_rows):
+    monkeypatch.setattr(quantiles, "_WINDOW_DEVIATIONS", deviations)
+    monkeypatch.setattr(ordering, "UNSLICED_GROUP_ROWS", unsliced_rows)
     found = quantiles.exact_quantiles(spark.createDataFrame(columns).repartition(5), list(columns), SHARES)
     for name, values in columns.items():
         present = values[np.isfinite(values)]
