@@ -81,7 +81,7 @@ class _Request(NamedTuple):
             leaves = tree.leaves
             cells = tree.slot_of(x, leaves) * BINS + bins
             sums = [[np.bincount(cell, values, len(leaves) * BINS) for values in statistics] for cell in cells]
-            histograms.append(np.reshape(sums, (len(bins), len(statistics), len(leaves), BINS)))
+            histograms.append(np.array(sums, np.float32).reshape(len(bins), len(statistics), len(leaves), BINS))
         return [log_loss(probabilities, labels), histograms]
 
 
@@ -126,7 +126,7 @@ class _Booster:
     def _deepened(self, tree: Tree, histogram: np.ndarray, number: int) -> Tree:
         """Split each leaf where that lowers the loss most, and give all leaves their Newton step."""
         setting, classes = self.fit.setting, len(self.base_scores)
-        running = histogram.transpose(1, 2, 0, 3).cumsum(axis=3)
+        running = histogram.transpose(1, 2, 0, 3).cumsum(axis=3, dtype=float)
         left, whole = running[..., :-1], running[..., -1:]
         right = whole - left
 

@@ -58,7 +58,9 @@ def attempt_each(
     return dict(zip(names, concurrently(spark, attempt, names)))
 
 
-def held_out_data(objects: DataFrame, features: Sequence[str] = MAIN_FEATURES) -> tuple[DataFrame, Scaler, TrainingData]:
+def held_out_data(
+    objects: DataFrame, features: Sequence[str] = MAIN_FEATURES
+) -> tuple[DataFrame, Scaler, TrainingData]:
     """Hold out a fifth of each class and standardise by the rest; the parts are `TRAIN` and `HELD_OUT`."""
     split = checkpointed(with_split(objects))
     scaler = Scaler.standard(split.where("split = 'train'"), features)

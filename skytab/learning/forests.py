@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -44,9 +45,11 @@ class SingleTreeModel(ForestModel):
         scored = self._score(df, self.pipeline.stages[0].copy().setLeafCol("leaf"))
         return scored.withColumn("leaf", F.expr("bigint(leaf)"))
 
-    def rules(self) -> str:
-        """The tree as nested conditions on numbered features."""
-        return self.pipeline.stages[0].toDebugString
+    def rules(self, features: Sequence[str], classes: Sequence[str]) -> str:
+        """The tree as nested conditions that a person can read."""
+        _, conditions = self.pipeline.stages[0].toDebugString.split("\n", 1)
+        named = re.sub(r"feature (\d+)", lambda match: features[int(match[1])], conditions)
+        return re.sub(r"Predict: (\d+)\.0", lambda match: classes[int(match[1])], named)
 
 
 def _tree_parameters(setting: Setting) -> dict:

@@ -18,26 +18,20 @@ from skytab.runtime import concurrently
 _IS_WEIGHTED = {"uniform": "false", "distance": "true"}
 
 
-def _with_votes(df: DataFrame, k: str, weighted: str, most: int, classes: int) -> DataFrame:
-    """Add `votes` per class from the first `k` of up to `most` neighbors.
+def _votes(k: str, weighted: str, classes: int) -> str:
+    """The column `votes`: the weight of each class among the first `k` neighbors.
 
     Weighted votes count as one over the distance, unless some neighbors are at distance 0:
     then these vote alone and equally.
     """
-    weights = (
-        f"""CASE WHEN {place} >= least({k}, size(neighbors)) THEN 0D
-                 WHEN NOT {weighted} THEN 1D
-                 WHEN neighbors[0].distance = 0 THEN double(neighbors[{place}].distance = 0)
-                 ELSE 1 / neighbors[{place}].distance END AS _weight{place}"""
-        for place in range(most)
-    )
-    labels = (f"get(neighbors, {place}).label AS _label{place}" for place in range(most))
-    votes = array_of(
-        " + ".join(f"IF(_label{place} = {code}, _weight{place}, 0D)" for place in range(most))
+    weight = f"""CASE WHEN NOT {weighted} THEN 1D
+                      WHEN neighbors[0].distance = 0 THEN double(voter.distance = 0)
+                      ELSE 1 / voter.distance END"""
+    per_class = (
+        f"aggregate(slice(neighbors, 1, {k}), 0D, (total, voter) -> IF(voter.label = {code}, total + {weight}, total))"
         for code in range(classes)
     )
-    voted = df.selectExpr("*", *weights, *labels).selectExpr("*", f"{votes} AS votes")
-    return voted.drop(*(f"_{kind}{place}" for kind in ("weight", "label") for place in range(most)))
+    return f"{array_of(per_class)} AS votes"
 
 
 @dataclass(frozen=True)
@@ -53,7 +47,7 @@ class NeighborsModel(Model):
         """Also add the `neighbors` that voted."""
         k = self.setting["k"]
         found = NeighborIndex(self.points, self.width, k).join(df, self.setting["metric"])
-        voted = _with_votes(found, str(k), _IS_WEIGHTED[self.setting["weights"]], k, self.classes)
+        voted = found.selectExpr("*", _votes(str(k), _IS_WEIGHTED[self.setting["weights"]], self.classes))
         total = " + ".join(f"votes[{code}]" for code in range(self.classes))
         shares = array_of(f"votes[{code}] / ({total})" for code in range(self.classes))
         return voted.selectExpr("* EXCEPT (votes)", f"{shares} AS probability")
@@ -71,9 +65,8 @@ def fit_neighbors(data: TrainingData, fits: Sequence[Fit]) -> list[NeighborsMode
 
 def validate_neighbors(data: TrainingData, settings: Sequence[Setting]) -> np.ndarray:
     """The accuracy `[setting, fold]`, from one search per metric for all folds, counts and weightings."""
-    most = max(setting["k"] for setting in settings)
     rows = data.rows.withColumnRenamed("part", "fold")
-    index = NeighborIndex(rows, data.width, most, across_folds=True)
+    index = NeighborIndex(rows, data.width, max(setting["k"] for setting in settings), across_folds=True)
 
     def accuracies(metric: str) -> list:
         variants = array_of(
@@ -82,7 +75,7 @@ def validate_neighbors(data: TrainingData, settings: Sequence[Setting]) -> np.nd
             if setting["metric"] == metric
         )
         asked = index.join(rows, metric).selectExpr("fold", "label", "neighbors", f"inline({variants})")
-        voted = _with_votes(asked, "k", "weighted", most, len(data.classes))
+        voted = asked.selectExpr("place", "fold", "label", _votes("k", "weighted", len(data.classes)))
         accuracy = f"count_if({place_of_largest('votes')} = label) / count(*)"
         return voted.groupBy("place", "fold").agg(F.expr(accuracy)).collect()
 

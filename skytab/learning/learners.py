@@ -59,6 +59,7 @@ def settings_of(grid: Grid) -> list[Setting]:
 
 _ENSEMBLE_SIZES = [100, 200, 300]
 _SHARES = [0.8, 0.9, 1.0]
+_DEEPER = {"iterations": 30, "rate": 0.3, "max_depth": 6}
 
 
 def _booster(full_grid: Grid, **defaults) -> Learner:
@@ -144,14 +145,12 @@ LEARNERS = {
     ),
     "gradient_boosting": _booster({"max_depth": [3, 5, 7], "row_share": _SHARES}),
     "column_sampled_boosting": _booster(
-        {"max_depth": [3, 5, 7], "row_share": _SHARES, "feature_share": _SHARES}, max_depth=5, feature_share=0.8
+        {"max_depth": [3, 5, 7], "row_share": _SHARES, "feature_share": _SHARES}, **_DEEPER, feature_share=0.8
     ),
     "leaf_limited_boosting": _booster(
-        {"max_depth": [5, 10, 15], "max_leaves": [31, 50, 100], "row_share": _SHARES}, max_depth=7, max_leaves=31
-    ),
-    "penalized_boosting": _booster(
-        {"max_depth": [4, 6, 8], "leaf_penalty": [1.0, 3.0, 5.0]}, max_depth=6, leaf_penalty=3.0
+        {"max_depth": [5, 10, 15], "max_leaves": [31, 50, 100], "row_share": _SHARES}, **_DEEPER, max_leaves=31
     ),
+    "penalized_boosting": _booster({"max_depth": [4, 6, 8], "leaf_penalty": [1, 3, 5]}, **_DEEPER, leaf_penalty=3),
 }
 
 BOOSTING_VARIANTS = ("column_sampled_boosting", "leaf_limited_boosting", "penalized_boosting")

@@ -75,7 +75,7 @@ def _extended(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
 
 
 def _with_fields(df: DataFrame, ddl: str) -> StructType:
-    return StructType([*df.schema, *StructType.fromDDL(ddl)]).toNullable()
+    return StructType([*df.schema, *StructType.fromDDL(ddl)])
 
 
 class _BroadcastPoints:
@@ -89,7 +89,7 @@ class _BroadcastPoints:
             for batch in batches:
                 yield _extended(batch, neighbors=search.neighbors(index.value, batch, np.full(len(batch), np.inf))[0])
 
-        return spread(queries).mapInArrow(attach, _with_fields(queries, f"neighbors {_NEIGHBORS_TYPE}"))
+        return spread(checkpointed(queries)).mapInArrow(attach, _with_fields(queries, f"neighbors {_NEIGHBORS_TYPE}"))
 
 
 class _PartitionedPoints:
@@ -138,13 +138,16 @@ class _PartitionedPoints:
         added = f"neighbors {_NEIGHBORS_TYPE}, _radius double, _cells array<bigint>"
         at_home = checkpointed(self._visit(checkpointed(placed), "array(0)", search_home, added))
 
-        fold = ["fold"] if search.across_folds else []
-        visits = at_home.selectExpr("_query", "features", *fold, "_radius", "_cell AS _home", "explode(_cells) AS _cell")
-        abroad = self._visit(visits, "sequence(int(_cell = _home), _shards - 1)", search_abroad, f"nearer {_NEIGHBORS_TYPE}")
+        carried = ["_query", "features", "_radius", *(["fold"] if search.across_folds else [])]
+        visits = at_home.selectExpr(*carried, "_cell AS _home", "explode(_cells) AS _cell")
+        unseen_shards = "sequence(int(_cell = _home), _shards - 1)"
+        abroad = self._visit(visits, unseen_shards, search_abroad, f"nearer {_NEIGHBORS_TYPE}")
         nearer = abroad.groupBy("_query").agg(F.expr("flatten(collect_list(nearer)) AS _nearer"))
 
-        merged = f"IF(_nearer IS NULL, neighbors, slice(sort_array(concat(neighbors, _nearer)), 1, {search.k}))"
-        return at_home.join(nearer, "_query", "left").selectExpr(*map(quoted, queries.columns), f"{merged} AS neighbors")
+        merged = f"slice(sort_array(concat(neighbors, _nearer)), 1, {search.k})"
+        return at_home.join(nearer, "_query", "left").selectExpr(
+            *map(quoted, queries.columns), f"IF(_nearer IS NULL, neighbors, {merged}) AS neighbors"
+        )
 
     def _visit(self, visits: DataFrame, shards: str, answer: _Answer, added: str) -> DataFrame:
         """Let `answer` add columns to each visit, once for each of the given shards of its `_cell`.
@@ -181,15 +184,7 @@ class NeighborIndex:
     its own: one search then serves all folds of a cross-validation.
     """
 
-    def __init__(
-        self,
-        points: DataFrame,
-        width: int,
-        k: int = NEIGHBORS,
-        across_folds: bool = False,
-        broadcast_values: int = BROADCAST_VALUES,
-        tile_values: int = TILE_VALUES,
-    ):
+    def __init__(self, points: DataFrame, width: int, k: int = NEIGHBORS, across_folds: bool = False):
         ship_library(points.sparkSession)
         self._search = _Search(width, k, across_folds)
         # Ties go to the smaller id, so of points in the very same place only the first k can be chosen.
@@ -202,10 +197,10 @@ class NeighborIndex:
             .drop("copy")
         )
         count = choosable.count()
-        if count * width <= broadcast_values:
+        if count * width <= BROADCAST_VALUES:
             self._points = _BroadcastPoints(choosable, self._search)
         else:
-            self._points = _PartitionedPoints(choosable, count, self._search, tile_values // width)
+            self._points = _PartitionedPoints(choosable, count, self._search, TILE_VALUES // width)
 
     def join(self, queries: DataFrame, metric: str = "euclidean", slack: float = 0.0) -> DataFrame:
         """Add to rows with `features` their `neighbors`: `(distance, id, label)`, nearest first, ties by id.

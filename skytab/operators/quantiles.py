@@ -80,9 +80,11 @@ def _ranked_quantiles(zoned: DataFrame, groups: Sequence[str], shares: Sequence[
     return cumulative.groupBy(*groups).agg(F.expr("max(total_n) AS n"), F.expr(f"{array_of(quantiles)} AS quantiles"))
 
 
-def _windows(df: DataFrame, columns: Sequence[str], shares: Sequence[float], groups: Sequence[str], share: float) -> DataFrame:
+def _windows(
+    df: DataFrame, columns: Sequence[str], shares: Sequence[float], groups: Sequence[str], fraction: float
+) -> DataFrame:
     """Rows `(groups..., feature_no, edges)` from a sample; its bounded size also bounds their number."""
-    drawn = df.selectExpr(*map(quoted, groups), *finite_columns(columns)).sample(share, SEED)
+    drawn = df.selectExpr(*map(quoted, groups), *finite_columns(columns)).sample(fraction, SEED)
     sample = drawn.limit(2 * max(_SAMPLE_ROWS)).toArrow().to_pandas().set_axis([*groups, *range(len(columns))], axis=1)
     sampled = sample.melt(groups, var_name="feature_no").dropna().groupby([*groups, "feature_no"])["value"]
     ddl = ", ".join([*(f"{quoted(name)} {dict(df.dtypes)[name]}" for name in groups), "feature_no int"])

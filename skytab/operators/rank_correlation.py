@@ -71,17 +71,15 @@ def _centered_ranks(rows: DataFrame, size: int, ranges: int) -> DataFrame:
     cells = array_of(f"struct({a} AS a, stripe{a} AS stripe, value{a} AS value)" for a in places)
     presence = " + ".join(f"IF(value{b} IS NULL, 0L, {1 << b}L)" for b in places)
     has = [f"getbit(presence, {b})" for b in places]
-    values = rows.selectExpr("*", f"{presence} AS presence").selectExpr("row_id", "presence", f"inline({cells})").dropna()
-
-    column = "PARTITION BY a"
-    stripes = (
-        values.groupBy("a", "stripe")
-        .agg(*(F.expr(f"sum({has[b]}) AS n{b}") for b in places))
-        .selectExpr(
-            "*",
-            *(f"sum(n{b}) OVER ({column} ORDER BY stripe) - n{b} - sum(n{b}) OVER ({column}) / 2 AS base{b}" for b in places),
-        )
+    marked = rows.selectExpr("*", f"{presence} AS presence")
+    values = marked.selectExpr("row_id", "presence", f"inline({cells})").dropna()
+
+    bases = (
+        f"sum(n{b}) OVER (PARTITION BY a ORDER BY stripe) - n{b} - sum(n{b}) OVER (PARTITION BY a) / 2 AS base{b}"
+        for b in places
     )
+    sizes = values.groupBy("a", "stripe").agg(*(F.expr(f"sum({has[b]}) AS n{b}") for b in places))
+    stripes = sizes.selectExpr("*", *bases)
 
     # All rows of a stripe of equal values rank in its middle, so they can be spread over tasks.
     frame = "PARTITION BY a, stripe, salt ORDER BY value RANGE"
@@ -103,6 +101,7 @@ def spearman(df: DataFrame, columns: Sequence[str], stripe_rows: int = STRIPE_RO
     striped, ranges = _striped(df, columns, stripe_rows)
     rows = checkpointed(striped.withColumn("row_id", F.monotonically_increasing_id()))
     ranks = checkpointed(_centered_ranks(rows, len(columns), ranges))
+    # A row has one entry per column, so this join yields a fixed number of column pairs per row.
     sums = (
         ranks.join(ranks.toDF("row_id", "b", "other_ranks"), "row_id")
         .where("a <= b")

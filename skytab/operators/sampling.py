@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from skytab.catalog import SEED
 from skytab.functions.arrays import to_matrix
-from skytab.functions.expressions import number, uniform
+from skytab.functions.expressions import number, text, uniform
 
 
 def sample_vectors(df: DataFrame, width: int, rows: int, size: int, seed: int = SEED) -> np.ndarray:
@@ -19,7 +19,7 @@ def sample_vectors(df: DataFrame, width: int, rows: int, size: int, seed: int =
     The choice depends only on the seed and the `id` column. Null elements become NaN.
     """
     share = (1.25 * size + 50) / max(rows, 1)
-    drawn = df.selectExpr("features", f"{uniform(seed, repr('sample'), 'id')} AS draw")
+    drawn = df.selectExpr("features", f"{uniform(seed, text('sample'), 'id')} AS draw")
     chosen = drawn.where(f"draw < {number(share)}").orderBy("draw").limit(size)
     return to_matrix(chosen.toArrow()["features"], width)
 

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytab.catalog import CLASSES, KEY, MAIN_FEATURES
 from skytab.functions.expressions import all_finite, name_at
-from skytab.jobs.scoring import score_with_store
+from skytab.jobs.scoring import combine_scores, score_with_store
+from skytab.jobs.training import tune_and_save
 from skytab.learning.data import TrainingData
-from skytab.learning.experiments import TRAIN, classify_held_out, fit_classifiers
+from skytab.learning.experiments import TRAIN, classify_held_out, fit_classifiers, folded_data
 from skytab.learning.learners import LEARNERS
 from skytab.learning.model import CannotFit, Model, NoTrainingRows
 from skytab.learning.network_training import Schedule, fit_networks, fit_stack
@@ -118,7 +119,8 @@ def knn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         (classifier,) = fit_classifiers(training_objects(read_catalog(spark, data_dir)), ["knn"]).values()
     except NoTrainingRows:
-        return small_table(spark, [], f"detection_id bigint, neighbor_ids array<bigint>, max_distance double, {_VERDICT}")
+        columns = f"detection_id bigint, neighbor_ids array<bigint>, max_distance double, {_VERDICT}"
+        return small_table(spark, [], columns)
     classified = classifier.classify(_complete_detections(spark, data_dir), explain=True).drop(*MAIN_FEATURES)
     return classified.selectExpr(
         "detection_id",
@@ -147,14 +149,26 @@ def approx_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _scored_detections(spark: SparkSession, data_dir: str, store: ModelStore) -> DataFrame:
+    detections = read_table(spark, data_dir, "new_detections").select("detection_id", KEY, *MAIN_FEATURES)
+    with scratch_run(spark, "scoring") as run:
+        return score_with_store(checkpointed(detections.distinct()), ["detection_id", KEY], store, run)
+
+
 def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All detections classified by three models after saving and reloading; gaps take training medians."""
     names = ["logistic_regression", "random_forest", "naive_bayes"]
     classifiers = fit_classifiers(training_objects(read_catalog(spark, data_dir)), names, fill_gaps=True)
     store = ModelStore(spark, scratch_path(spark, "models"))
     concurrently(spark, lambda name: store.save(name, classifiers[name]), names)
-
-    detections = read_table(spark, data_dir, "new_detections").select("detection_id", KEY, *MAIN_FEATURES)
-    with scratch_run(spark, "scoring") as run:
-        scored = score_with_store(checkpointed(detections.distinct()), ["detection_id", KEY], store, run)
+    scored = _scored_detections(spark, data_dir, store)
     return scored.selectExpr("detection_id", "model", "* EXCEPT (detection_id, model)")
+
+
+def ensemble_new_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All detections classified by three tuned and saved models together, weighted by their fold scores."""
+    store = ModelStore(spark, scratch_path(spark, "models"))
+    scaler, data = folded_data(training_objects(read_catalog(spark, data_dir)))
+    with data:
+        tune_and_save(data, scaler, store, ["logistic_regression", "naive_bayes", "gradient_boosting"])
+    return combine_scores(_scored_detections(spark, data_dir, store), "detection_id", store)

@@ -20,6 +20,11 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return evaluate_and_report(_predictions(spark, data_dir), run)
 
 
+def best_model_by_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores of the model with the best plain mean of F1 over the classes, in which rare classes count fully."""
+    return metrics.best_model(metrics.model_scores(metrics.confusion(_predictions(spark, data_dir))), "f1_macro")
+
+
 def model_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores, confusion counts, curve areas, leading features and training times of all models."""
     logs = (read_table(spark, data_dir, name) for name in ("importance_log", "search_trials"))

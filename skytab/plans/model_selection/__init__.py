@@ -8,7 +8,7 @@ from skytab.catalog import MAIN_FEATURES, POSITION
 from skytab.jobs.training import record_histories, record_tuning, train_and_save_networks, tune_and_save
 from skytab.learning import experiments
 from skytab.learning.data import TrainingData
-from skytab.learning.learners import LEARNERS
+from skytab.learning.learners import BOOSTING_VARIANTS, LEARNERS
 from skytab.learning.model import Classifier
 from skytab.learning.store import ModelStore
 from skytab.learning.validation import Search, grid_search
@@ -48,6 +48,13 @@ def quick_train_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
         return experiments.compare_defaults(data)
 
 
+def compare_boosting_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out quality of boosting with sampled features, with a leaf budget, and with a stronger penalty."""
+    _, _, data = experiments.held_out_data(_objects(spark, data_dir))
+    with data:
+        return experiments.compare_defaults(data, BOOSTING_VARIANTS)
+
+
 def train_all_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight classical learners tuned by five-fold grid search, refitted and saved."""
     scaler, data = experiments.folded_data(_objects(spark, data_dir))

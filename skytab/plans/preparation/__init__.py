@@ -10,10 +10,18 @@ from skytab.catalog import ID_COLUMNS, KEY, MAIN_FEATURES, MEASURES, POSITION, T
 from skytab.functions.columns import numeric_columns
 from skytab.functions.expressions import quoted, text_list
 from skytab.jobs.prepare import clean_and_record, prepare
-from skytab.operators.cleaning import clean, flag_outliers
+from skytab.operators.cleaning import (
+    clean,
+    fill_texts,
+    fill_with_means,
+    fill_with_medians,
+    flag_outliers,
+    most_frequent,
+)
+from skytab.operators.encoding import code_table
 from skytab.operators.engineering import engineer
 from skytab.operators.moments import labelled
-from skytab.operators.quantiles import approximate_fences
+from skytab.operators.quantiles import approximate_fences, exact_fences
 from skytab.operators.relevance import choose_best, score_features
 from skytab.operators.resampling import Resampler, class_balance
 from skytab.operators.scaling import Scaler
@@ -45,6 +53,23 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(read_catalog(spark, data_dir)).audit()
 
 
+def impute_median_and_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row, with gaps in measures filled by the exact median and in texts by the commonest value."""
+    catalog = read_catalog(spark, data_dir)
+    return fill_texts(fill_with_medians(catalog, MEASURES), most_frequent(catalog, ["field", "campaign", TARGET]))
+
+
+def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bands and redshift of every row, with gaps filled by the mean."""
+    return fill_with_means(read_catalog(spark, data_dir).select(KEY, *MAIN_FEATURES), MAIN_FEATURES)
+
+
+def joint_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows with no band or redshift outside its exact fences, each found on the whole table."""
+    catalog = read_catalog(spark, data_dir)
+    return flag_outliers(catalog, exact_fences(catalog, MAIN_FEATURES)).where("kept").select(catalog.columns)
+
+
 def approx_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each object's outlying main features, by approximate fences that are found in a single pass."""
     with scratch_run(spark, "trimming") as run:
@@ -64,6 +89,11 @@ def catalog_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return import_csv(spark, run.path("catalog"), catalog.schema)
 
 
+def field_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The integer code of every sky patch, in alphabetical order."""
+    return code_table(read_catalog(spark, data_dir), "field").toDF("field", "code")
+
+
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw catalog with all photometric features and text codes, gaps filled by medians."""
     return engineer(read_catalog(spark, data_dir)).table

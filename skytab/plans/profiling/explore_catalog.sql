@@ -3,7 +3,8 @@ WITH gaps AS (
            COLUMNS(['field', 'campaign', 'remarks', 'class']) IS NULL
     FROM sky_objects
 ), missing AS (
-    UNPIVOT (SELECT coalesce(sum(COLUMNS(*)::INT), 0)::BIGINT FROM gaps) ON COLUMNS(*) INTO NAME column_name VALUE missing_count
+    UNPIVOT (SELECT coalesce(sum(COLUMNS(*)::INT), 0)::BIGINT FROM gaps)
+    ON COLUMNS(*) INTO NAME column_name VALUE missing_count
 ), features AS (
     SELECT unnest(names) AS feature, generate_subscripts(names, 1) AS place
     FROM (SELECT ['u', 'g', 'r', 'i', 'z', 'redshift', 'ra', 'dec', 'u_err', 'g_err', 'r_err', 'i_err', 'z_err',

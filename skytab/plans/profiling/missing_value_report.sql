@@ -3,7 +3,8 @@ WITH gaps AS (
            COLUMNS(['field', 'campaign', 'remarks', 'class']) IS NULL
     FROM sky_objects
 ), missing AS (
-    UNPIVOT (SELECT coalesce(sum(COLUMNS(*)::INT), 0)::BIGINT FROM gaps) ON COLUMNS(*) INTO NAME column_name VALUE missing_count
+    UNPIVOT (SELECT coalesce(sum(COLUMNS(*)::INT), 0)::BIGINT FROM gaps)
+    ON COLUMNS(*) INTO NAME column_name VALUE missing_count
 ), shares AS (
     SELECT *, 100 * missing_count / nullif((SELECT count(*) FROM sky_objects), 0) AS missing_pct
     FROM missing

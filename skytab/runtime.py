@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import os
 import tempfile
 import threading
 import uuid
@@ -24,13 +25,18 @@ from skytab.sources import files
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SMALL_TABLE_ROWS = 20_000
+SMALL_TABLE_ROWS = 50_000
+SMALL_TABLE_BYTES = 32 << 20
 CONCURRENT_JOBS = 8
 
 _setup_lock = threading.RLock()
 _shipped_to: set[str] = set()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in `spark.checkpoint.dir`.
 
@@ -40,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if not _is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="skytab-")
         if context.getCheckpointDir() is None:
@@ -75,22 +81,24 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.table(columns), schema)
 
 
-def _fetch_if_small(df: DataFrame) -> pa.Table | None:
-    head = df.limit(SMALL_TABLE_ROWS + 1).toArrow()
-    return head if head.num_rows <= SMALL_TABLE_ROWS else None
+def _fetch_up_to(df: DataFrame, rows: int) -> pa.Table | None:
+    head = df.limit(rows + 1).toArrow()
+    return head if head.num_rows <= rows else None
 
 
 def if_small(df: DataFrame) -> DataFrame | None:
-    """An in-memory copy of `df`, or None if it has more than `SMALL_TABLE_ROWS` rows."""
-    table = _fetch_if_small(df)
-    return None if table is None else df.sparkSession.createDataFrame(table, df.schema)
+    """An in-memory copy of `df`, or None if it exceeds `SMALL_TABLE_ROWS` or `SMALL_TABLE_BYTES`."""
+    table = _fetch_up_to(df, SMALL_TABLE_ROWS)
+    if table is None or table.nbytes > SMALL_TABLE_BYTES:
+        return None
+    return df.sparkSession.createDataFrame(table, df.schema)
 
 
-def collect_small(df: DataFrame, what: str) -> list[dict]:
+def collect_small(df: DataFrame, what: str, most: int = SMALL_TABLE_ROWS) -> list[dict]:
     """The rows of a table that only makes sense when small, such as the classes of a model."""
-    table = _fetch_if_small(df)
+    table = _fetch_up_to(df, most)
     if table is None:
-        raise ValueError(f"Expected at most {SMALL_TABLE_ROWS} {what}, but there are more.")
+        raise ValueError(f"Expected at most {most} {what}, but there are more.")
     return table.to_pylist()
 
 
@@ -111,7 +119,7 @@ def task_count(spark: SparkSession, rows: int, least_rows: int, most_rows: int)
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a part of `df`; a table that has enough partitions is left as it is."""
+    """Give every core a part of a scanned or checkpointed table, unless it has enough partitions already."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
@@ -128,19 +136,26 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     return concurrently(spark, lambda step: step(), steps)
 
 
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    return content.getvalue()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, once per application."""
-    package = Path(__file__).parent
-    context = spark.sparkContext
+    package, context = Path(__file__).resolve().parent, spark.sparkContext
     with _setup_lock:
         # A package that is not a folder was imported from an archive given to --py-files.
         if context.applicationId in _shipped_to or not package.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in sorted(package.rglob("*.py")):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = f"{scratch_path(spark, package.name)}.zip"
-        files.write_bytes(spark, path, content.getvalue())
-        context.addPyFile(files.qualified(spark, path))
+        if _is_local(spark):
+            paths = [str(package.parent), context.environment.get("PYTHONPATH")]
+            context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
+        else:
+            archive = f"{scratch_path(spark, package.name)}.zip"
+            files.write_bytes(spark, archive, _zipped(package))
+            context.addPyFile(files.qualified(spark, archive))
         _shipped_to.add(context.applicationId)

@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         # Small shuffles would otherwise end up in one partition and hide mistakes at partition borders.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    session = build_session("local[8, 3]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

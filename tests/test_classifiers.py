@@ -107,6 +107,13 @@ def test_saved_models_score_every_detection(result, small):
             assert (complete.predicted == knn.predicted).mean() >= 0.8
 
 
+def test_saved_models_can_decide_together(result, small):
+    found, knn = result("ensemble_new_detections").set_index("detection_id"), result("knn_classifier")
+    assert set(found.index) == set(load(small, "new_detections").detection_id)
+    assert set(zip(found.method, found.n_models)) == {("weighted", 3)}
+    assert (found.predicted[knn.detection_id].to_numpy() == knn.predicted).mean() >= 0.8
+
+
 @pytest.mark.parametrize("name", ["wide_deep_classifier", "decision_tree_classifier", "knn_classifier"])
 def test_an_empty_catalog_gives_an_empty_result_with_the_usual_columns(spark, empty, result, name):
     found = getattr(classifiers, name)(spark, empty)

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from skytab.learning import boosting
 from skytab.learning.data import Fit, TrainingData
 from skytab.learning.learners import LEARNERS, learners_named
 from skytab.learning.model import Classifier, NoTrainingRows, log_loss
@@ -109,6 +110,17 @@ def test_boosting_reports_the_true_loss_after_each_tree(data, rows):
     assert (np.diff(model.losses) < 0).all() and max(tree.depth for tree in model.trees) == 3
 
 
+def test_boosting_gives_the_same_trees_when_cached_scores_are_lost(data, monkeypatch):
+    with_cache = LEARNERS["gradient_boosting"].fit(data, TRAIN, iterations=15)
+    monkeypatch.setattr(boosting, "cached", lambda scores: scores)
+    assert LEARNERS["gradient_boosting"].fit(data, TRAIN, iterations=15).losses == with_cache.losses
+
+
+def test_a_tree_can_be_read_by_name(data):
+    rules = LEARNERS["decision_tree"].fit(data, TRAIN, max_depth=2).rules(NAMES, KINDS)
+    assert "If (a <= " in rules and "K2" in rules and "noise" not in rules
+
+
 def test_tree_size_limits_hold(data):
     forest = LEARNERS["extra_trees"].fit(data, TRAIN, trees=3, max_leaves=5)
     boosted = LEARNERS["leaf_limited_boosting"].fit(data, TRAIN, iterations=2, max_leaves=5)
@@ -147,8 +159,8 @@ def test_lost_blocks_are_rebuilt_exactly(data):
 
 
 def test_mistakes_are_named(data):
-    with pytest.raises(ValueError, match="oracle"):
-        learners_named(["knn", "oracle"])
+    with pytest.raises(ValueError, match="horoscope"):
+        learners_named(["knn", "horoscope"])
     with pytest.raises(ValueError, match="depth"):
         LEARNERS["knn"].fit(data, depth=3)
     with pytest.raises(NoTrainingRows):

@@ -3,12 +3,20 @@ import pandas as pd
 import pytest
 
 from skytab.catalog import CLASSES
+from skytab.operators import neighbors
 from skytab.operators.neighbors import NeighborIndex
 from skytab.plans import classifiers, model_selection
 from tests import brute_force
 from tests.brute_force import FEATURES
 
-LAYOUTS = {"broadcast": {}, "partitioned": {"broadcast_values": 0, "tile_values": 450}}
+
+@pytest.fixture(params=["broadcast", "partitioned"])
+def layout(request, monkeypatch):
+    if request.param == "partitioned":
+        monkeypatch.setattr(neighbors, "BROADCAST_VALUES", 0)
+        monkeypatch.setattr(neighbors, "TILE_VALUES", 450)
+        # Too few cells for the points, so that cells have to be sharded.
+        monkeypatch.setattr(neighbors, "_MOST_SAMPLED_VALUES", 768)
 
 
 def vectors(spark, x, folds):
@@ -24,12 +32,11 @@ def cloud():
     return random.permutation(np.vstack(parts))
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
 @pytest.mark.parametrize(("metric", "power", "across_folds"), [("euclidean", 2, False), ("manhattan", 1, True)])
 def test_the_search_finds_what_comparing_all_pairs_finds(spark, cloud, layout, metric, power, across_folds):
     queries = np.vstack([cloud, cloud[:200] + 0.5, [[1e12, 0, 0]]])
     folds = np.arange(len(queries)) % 5
-    index = NeighborIndex(vectors(spark, cloud, folds[: len(cloud)]), 3, 7, across_folds, **LAYOUTS[layout])
+    index = NeighborIndex(vectors(spark, cloud, folds[: len(cloud)]), 3, 7, across_folds)
     found = index.join(vectors(spark, queries, folds), metric).orderBy("id").collect()
 
     apart = brute_force.distances(queries, cloud, power)
@@ -41,16 +48,15 @@ def test_the_search_finds_what_comparing_all_pairs_finds(spark, cloud, layout, m
     np.testing.assert_allclose(reported, np.take_along_axis(apart, expected, axis=1), rtol=1e-12)
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
 def test_with_few_points_all_eligible_ones_are_neighbors(spark, layout):
-    index = NeighborIndex(vectors(spark, np.eye(3)[:2], [0, 0]), 3, across_folds=True, **LAYOUTS[layout])
+    index = NeighborIndex(vectors(spark, np.eye(3)[:2], [0, 0]), 3, across_folds=True)
     found = index.join(vectors(spark, np.zeros((2, 3)), [0, 1])).orderBy("id").select("neighbors.id")
     assert found.collect() == [([],), ([0, 1],)]
 
 
-def test_a_partitioned_table_can_be_searched_for_its_own_rows(spark):
+def test_a_table_can_be_searched_for_its_own_rows(spark, layout):
     table = vectors(spark, np.eye(3), [0, 0, 0]).checkpoint()
-    found = NeighborIndex(table, 3, k=1, **LAYOUTS["partitioned"]).join(table)
+    found = NeighborIndex(table, 3, k=1).join(table)
     assert sorted(found.select("id", "neighbors.id").collect()) == [(0, [0]), (1, [1]), (2, [2])]
 
 
@@ -62,7 +68,7 @@ def detections_apart(request):
     return folder, objects, brute_force.distances(*scaled)
 
 
-def test_detections_take_the_class_of_their_five_nearest_objects(spark, detections_apart):
+def test_detections_take_the_class_of_their_five_nearest_objects(spark, detections_apart, layout):
     folder, objects, apart = detections_apart
     nearest = brute_force.nearest(apart, 5)
     shares = np.stack([(objects["class"].to_numpy()[nearest] == name).mean(axis=1) for name in CLASSES], axis=1)
@@ -73,7 +79,7 @@ def test_detections_take_the_class_of_their_five_nearest_objects(spark, detectio
     assert found.predicted.tolist() == [CLASSES[code] for code in shares.argmax(axis=1)]
 
 
-def test_the_approximate_search_finds_nearly_all_true_neighbors(spark, detections_apart):
+def test_the_approximate_search_finds_nearly_all_true_neighbors(spark, detections_apart, layout):
     folder, objects, apart = detections_apart
     found = classifiers.approx_nearest_neighbors(spark, folder).toPandas().sort_values(["detection_id", "position"])
     columns = np.searchsorted(objects.objid, found.neighbor_id).reshape(-1, 5)
@@ -82,7 +88,7 @@ def test_the_approximate_search_finds_nearly_all_true_neighbors(spark, detection
     assert (reported <= np.sort(apart)[:, 4:5] * (1 + 1e-9)).mean() >= 0.95
 
 
-def test_the_grid_search_scores_each_fold_by_the_other_folds(spark, awkward):
+def test_the_grid_search_scores_each_fold_by_the_other_folds(spark, awkward, layout):
     objects = brute_force.training_objects(awkward)
     x, folds = brute_force.standardised(objects[FEATURES]).to_numpy(), brute_force.folds(objects)
     labels = objects["class"].map(CLASSES.index).to_numpy()

@@ -27,7 +27,7 @@ def test_the_dashboard_summarises_the_engineered_exports(spark, medium, cleaned,
     assert set(found.index) == set(expected.index) and set(found.n) == {len(cleaned)}
     np.testing.assert_allclose(found.loc[expected.index, ["mean", "std", "min_value", "max_value"]], expected, 1e-9)
 
-    sizes = {"raw_preview": 50, "color_points": len(cleaned), "points_3d": len(cleaned), "correlations": len(found) ** 2}
+    sizes = {"raw_preview": 50, "points_3d": len(cleaned), "redshift_categories": 4, "correlations": len(found) ** 2}
     assert {view: run.read_table(f"views/{view}").count() for view in sizes} == sizes
 
 
