@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ from skytab.learning.data import Fit, Setting, TrainingData
 from skytab.learning.model import Model
 from skytab.runtime import concurrently
 
+_ROWS_WORTH_A_TASK = 100_000
 _COLUMNS = {"featuresCol": "_vector", "probabilityCol": "_shares", "rawPredictionCol": "", "predictionCol": ""}
 
 
@@ -67,9 +69,12 @@ def _fit_each(data: TrainingData, fits: Sequence[Fit], estimator_for) -> list[Pi
     # Declaring the classes gives every model all probabilities, even if its rows lack a class.
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(data.classes)}}
     label = F.col("label").cast("double").alias("label", metadata=classes)
+    cores = data.spark.sparkContext.defaultParallelism
 
     def fit_one(fit: Fit) -> PipelineModel:
-        rows = data.rows_in(fit.parts).select(label, array_to_vector("features").alias("_vector"))
+        # Each partition ships statistics for every node, so fits that share the cores get fewer of them.
+        tasks = max(2, math.ceil(cores / len(fits)), data.size(fit.parts) // _ROWS_WORTH_A_TASK)
+        rows = data.rows_in(fit.parts).coalesce(tasks).select(label, array_to_vector("features").alias("_vector"))
         return PipelineModel([estimator_for(fit.setting).fit(rows)])
 
     return concurrently(data.spark, fit_one, fits)

@@ -30,7 +30,7 @@ from skytab.sources.tables import read_catalog, read_table
 
 _VERDICT = "p_galaxy double, p_qso double, p_star double, predicted string"
 _SHORT_SCHEDULE = Schedule(epochs=15, rate_patience=2)
-_NEIGHBOR_SLACK = 1.0
+_NEIGHBOR_SLACK = 0.5
 
 
 def _held_out(spark: SparkSession, data_dir: str, fit: Callable[[TrainingData], Model], *extra: str) -> DataFrame:
