@@ -58,7 +58,7 @@ def format_report(ranking: Sequence[dict], details: Sequence[dict], classes: Seq
     return "\n".join(lines)
 
 
-def _confusions_and_thresholds(predictions: DataFrame, classes: Sequence[str], key: str) -> list[DataFrame]:
+def _confusions_and_thresholds(predictions: DataFrame, classes: Sequence[str], key: str | None) -> list[DataFrame]:
     steps = (
         lambda: checkpointed(metrics.confusion(predictions, classes, key)),
         lambda: curves.threshold_counts(predictions, classes, key),
@@ -67,7 +67,7 @@ def _confusions_and_thresholds(predictions: DataFrame, classes: Sequence[str], k
 
 
 def evaluate_and_report(
-    predictions: DataFrame, run: Run, classes: Sequence[str] = CLASSES, key: str = KEY, failed: Sequence[str] = ()
+    predictions: DataFrame, run: Run, classes: Sequence[str] = CLASSES, failed: Sequence[str] = ()
 ) -> DataFrame:
     """Rank the models and return the comparison; those named in `failed` get zero scores.
 
@@ -76,7 +76,7 @@ def evaluate_and_report(
     # Not every name survives as a folder name, so the exact one stays in the files.
     filed = predictions.distinct().selectExpr("*", "left(regexp_replace(model, '[^A-Za-z0-9]', '_'), 80) AS folder")
     stored = run.write_table("predictions", filed, partition_by=["folder"])
-    matrices, thresholds = _confusions_and_thresholds(stored, classes, key)
+    matrices, thresholds = _confusions_and_thresholds(stored, classes, key=None)
     scored = metrics.compare_models(matrices, curves.curve_areas(thresholds))
     if failed:
         zeros = [(name, 0, *(0.0 for _ in _HEADINGS)) for name in failed]

@@ -13,13 +13,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import RDD
 
 from skytab.catalog import SEED
-from skytab.learning.data import Block, Fit, TrainingData, parts_of
+from skytab.learning.data import Block, Fit, Setting, TrainingData, parts_of
 from skytab.learning.model import ArrayModel, log_loss, softmax
 from skytab.learning.trees import Tree, best_within_budget, gain_shares, summed_values
 from skytab.operators.blocks import cached, merge_all
@@ -57,11 +59,41 @@ class _ScoredBlock(NamedTuple):
     scores: list[np.ndarray]
 
 
+def _deepened(tree: Tree, histogram: np.ndarray, number: int, setting: Setting, edges: np.ndarray) -> Tree:
+    """Split each leaf of the numbered tree where that lowers the loss most, and give all their Newton step."""
+    width, classes = len(edges), tree.value.shape[1]
+    running = histogram.transpose(1, 2, 0, 3).cumsum(axis=3, dtype=float)
+    left, whole = running[..., :-1], running[..., -1:]
+    right = whole - left
+
+    def step_for(sums: np.ndarray) -> np.ndarray:
+        return -sums[:classes] / (sums[classes:] + max(setting["leaf_penalty"], _LEAST_CURVATURE))
+
+    def benefit(sums: np.ndarray) -> np.ndarray:
+        return -(sums[:classes] * step_for(sums)).sum(axis=0)
+
+    def values(sums: np.ndarray) -> np.ndarray:
+        return setting["rate"] * (classes - 1) / classes * step_for(sums).T
+
+    usable = np.random.default_rng([SEED, number]).permutation(width) < max(1, setting["feature_share"] * width)
+    filled = np.minimum(left[classes:].sum(axis=0), right[classes:].sum(axis=0)) > _LEAST_CURVATURE
+    gains = np.where(filled & usable[:, None], benefit(left) + benefit(right) - benefit(whole), 0)
+
+    leaves = tree.leaves
+    slots = best_within_budget(gains.max(axis=(1, 2)), setting["max_leaves"] - len(leaves))
+    feature, cut = np.divmod(gains.reshape(len(leaves), -1).argmax(axis=1)[slots], BINS - 1)
+    children = np.stack([values(side[:, slots, feature, cut]) for side in (left, right)], axis=1)
+    grown = tree.split(leaves[slots], feature, edges[feature, cut], gains[slots, feature, cut], children)
+    grown.value[leaves] = values(whole[:, :, 0, 0])
+    return grown
+
+
 class _Request(NamedTuple):
-    """What one booster needs from a pass, given the `recent` trees finished since the last refresh."""
+    """What one booster needs from a pass, given the `recent` of its `finished` trees that no cache has yet."""
 
     booster: int
     fit: Fit
+    finished: int
     recent: Sequence[Tree]
     growing: Sequence[Tree]
 
@@ -84,17 +116,21 @@ class _Request(NamedTuple):
             histograms.append(np.array(sums, np.float32).reshape(len(bins), len(statistics), len(leaves), BINS))
         return [log_loss(probabilities, labels), histograms]
 
+    def conclude(self, loss: float, histograms: Sequence[np.ndarray], edges: np.ndarray) -> tuple[float, list[Tree]]:
+        stages = zip(self.growing, histograms, count(self.finished))
+        return loss, [_deepened(*stage, self.fit.setting, edges) for stage in stages]
+
 
 class _Booster:
     """The finished and the still growing trees of one fit."""
 
-    def __init__(self, fit: Fit, class_sizes: np.ndarray, edges: np.ndarray):
-        self.fit, self.edges, self.rows = fit, edges, int(class_sizes.sum())
+    def __init__(self, fit: Fit, class_sizes: np.ndarray):
+        self.fit, self.rows = fit, int(class_sizes.sum())
         self.base_scores = np.log(np.maximum(class_sizes / self.rows, 1e-12))
         self.finished: list[Tree] = []
         self.growing = [self._seedling()]
         self.losses: list[float] = []
-        self.refreshed = 0
+        self._cached_trees = 0
 
     def _seedling(self) -> Tree:
         return Tree.single_leaf(np.zeros_like(self.base_scores))
@@ -104,53 +140,37 @@ class _Booster:
         return len(self.losses) == self.fit.setting["iterations"]
 
     @property
-    def most_sums(self) -> int:
+    def most_sums_per_feature(self) -> int:
         setting = self.fit.setting
         leaves = sum(min(2**level, setting["max_leaves"]) for level in range(setting["max_depth"]))
-        return leaves * len(self.edges) * BINS * 2 * len(self.base_scores)
+        return leaves * BINS * 2 * len(self.base_scores)
+
+    def request(self, number: int) -> _Request:
+        return _Request(number, self.fit, len(self.finished), self.finished[self._cached_trees :], self.growing)
 
     def take_recent(self) -> list[Tree]:
-        recent, self.refreshed = self.finished[self.refreshed :], len(self.finished)
+        recent, self._cached_trees = self.finished[self._cached_trees :], len(self.finished)
         return recent
 
-    def advance(self, step: int, loss: float, histograms: Sequence[np.ndarray]) -> None:
+    def advance(self, step: int, loss: float, deepened: list[Tree]) -> None:
         if self.finished:
             self.losses.append(loss / self.rows)
-        numbers = count(len(self.finished))
-        self.growing = [self._deepened(*stage) for stage in zip(self.growing, histograms, numbers)]
+        self.growing = deepened
         if self.growing and step + 1 >= self.fit.setting["max_depth"]:
             self.finished.append(self.growing.pop(0))
         if len(self.finished) + len(self.growing) < self.fit.setting["iterations"]:
             self.growing.append(self._seedling())
 
-    def _deepened(self, tree: Tree, histogram: np.ndarray, number: int) -> Tree:
-        """Split each leaf where that lowers the loss most, and give all leaves their Newton step."""
-        setting, classes = self.fit.setting, len(self.base_scores)
-        running = histogram.transpose(1, 2, 0, 3).cumsum(axis=3, dtype=float)
-        left, whole = running[..., :-1], running[..., -1:]
-        right = whole - left
-
-        def step_for(sums: np.ndarray) -> np.ndarray:
-            return -sums[:classes] / (sums[classes:] + max(setting["leaf_penalty"], _LEAST_CURVATURE))
-
-        def benefit(sums: np.ndarray) -> np.ndarray:
-            return -(sums[:classes] * step_for(sums)).sum(axis=0)
-
-        def values(sums: np.ndarray) -> np.ndarray:
-            return setting["rate"] * (classes - 1) / classes * step_for(sums).T
-
-        width = len(self.edges)
-        usable = np.random.default_rng([SEED, number]).permutation(width) < max(1, setting["feature_share"] * width)
-        filled = np.minimum(left[classes:].sum(axis=0), right[classes:].sum(axis=0)) > _LEAST_CURVATURE
-        gains = np.where(filled & usable[:, None], benefit(left) + benefit(right) - benefit(whole), 0)
 
-        leaves = tree.leaves
-        slots = best_within_budget(gains.max(axis=(1, 2)), setting["max_leaves"] - len(leaves))
-        feature, cut = np.divmod(gains.reshape(len(leaves), -1).argmax(axis=1)[slots], BINS - 1)
-        children = np.stack([values(side[:, slots, feature, cut]) for side in (left, right)], axis=1)
-        grown = tree.split(leaves[slots], feature, self.edges[feature, cut], gains[slots, feature, cut], children)
-        grown.value[leaves] = values(whole[:, :, 0, 0])
-        return grown
+def _take_step(blocks: RDD[_ScoredBlock], boosters: Sequence[_Booster], edges: np.ndarray, step: int) -> None:
+    requests = [booster.request(number) for number, booster in enumerate(boosters) if not booster.done]
+    conclusions = merge_all(
+        blocks.map(lambda scored: [request.answer(scored, step) for request in requests]),
+        conclude=lambda answers: [request.conclude(*answer, edges) for request, answer in zip(requests, answers)],
+        numbers=len(edges) * sum(booster.most_sums_per_feature for booster in boosters),
+    )
+    for request, conclusion in zip(requests, conclusions):
+        boosters[request.booster].advance(step, *conclusion)
 
 
 def _boost_together(data: TrainingData, boosters: Sequence[_Booster], edges: np.ndarray) -> None:
@@ -165,27 +185,19 @@ def _boost_together(data: TrainingData, boosters: Sequence[_Booster], edges: np.
         bins = np.array([np.searchsorted(cuts, values) for cuts, values in zip(edges, block.x.T)], np.uint8)
         return _ScoredBlock(block, bins, [np.tile(base, (len(block.x), 1)) for base in bases])
 
-    def refresh(scored: _ScoredBlock, recent: Sequence[Sequence[Tree]]) -> _ScoredBlock:
+    def refresh(recent: Sequence[Sequence[Tree]], scored: _ScoredBlock) -> _ScoredBlock:
         scores = [summed_values(trees, scored.block.x, so_far) for trees, so_far in zip(recent, scored.scores)]
         return scored._replace(scores=scores)
 
-    caches = [cached(data.blocks.map(start))]
+    caches, step = [cached(data.blocks.map(start))], 0
     try:
-        for step in count():
-            if all(booster.done for booster in boosters):
-                return
+        while not all(booster.done for booster in boosters):
             if step and step % _PASSES_PER_REFRESH == 0:
                 recent = [booster.take_recent() for booster in boosters]
-                caches.append(cached(caches[-1].map(lambda scored, trees=recent: refresh(scored, trees))))
-            requests = [
-                _Request(number, booster.fit, booster.finished[booster.refreshed :], booster.growing)
-                for number, booster in enumerate(boosters)
-                if not booster.done
-            ]
-            answers = merge_all(caches[-1].map(lambda scored: [ask.answer(scored, step) for ask in requests]))
-            for request, answer in zip(requests, answers):
-                boosters[request.booster].advance(step, *answer)
-            while len(caches) > 1:
+                caches.append(cached(caches[-1].map(partial(refresh, recent))))
+            _take_step(caches[-1], boosters, edges, step)
+            step += 1
+            if len(caches) > 1:
                 caches.pop(0).unpersist()
     finally:
         for blocks in caches:
@@ -201,9 +213,9 @@ def fit_boosting(data: TrainingData, fits: Sequence[Fit]) -> list[BoostedModel]:
         return fit.parts, tuple(sorted({**fit.setting, "iterations": 0}.items()))
 
     longest = {identity(fit): fit for fit in sorted(fits, key=lambda fit: fit.setting["iterations"])}
-    boosters = {key: _Booster(fit, data.class_sizes(fit.parts), edges) for key, fit in longest.items()}
+    boosters = {key: _Booster(fit, data.class_sizes(fit.parts)) for key, fit in longest.items()}
     waiting = list(boosters.values())
-    at_once = max(1, _MOST_SUMS_PER_PASS // max(booster.most_sums for booster in waiting))
+    at_once = max(1, _MOST_SUMS_PER_PASS // data.width // max(booster.most_sums_per_feature for booster in waiting))
     for first in range(0, len(waiting), at_once):
         _boost_together(data, waiting[first : first + at_once], edges)
 

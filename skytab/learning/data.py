@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from skytab.catalog import CLASSES, KEY, SEED, TARGET
 from skytab.functions.arrays import to_matrix
 from skytab.functions.expressions import place_of, quoted, uniform
-from skytab.operators.blocks import cached, deal_rows, map_batches, merge_all
+from skytab.operators.blocks import cached, deal_rows, map_batches
 from skytab.operators.sampling import sample_vectors
 from skytab.operators.scaling import Scaler
 
@@ -130,10 +130,6 @@ class TrainingData:
 
         return self._once("blocks", lambda: cached(map_batches(self.rows, to_block)))
 
-    def total(self, summarize: Callable[[Block], Any]):
-        """One pass over the rows, giving the sum of all blocks' summaries."""
-        return merge_all(self.blocks.map(summarize))
-
     def sample(self, parts: Parts, size: int) -> np.ndarray:
         """The features of at most `size` random rows of the given parts."""
         return self._once(

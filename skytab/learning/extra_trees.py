@@ -18,6 +18,7 @@ from skytab.catalog import SEED
 from skytab.learning.data import Block, Fit, TrainingData, parts_of
 from skytab.learning.model import ArrayModel
 from skytab.learning.trees import Tree, best_within_budget, gain_shares, summed_values
+from skytab.operators.blocks import merge_all
 
 _QUANTILE_SAMPLE_ROWS = 4096
 _THRESHOLDS_PER_FEATURE = 2
@@ -38,33 +39,51 @@ class ExtraTreesModel(ArrayModel):
         return gain_shares(self.trees, self.width)
 
 
+class _Splits(NamedTuple):
+    """The open nodes to split, each with its best candidate, the gain and `counts[side, class]`."""
+
+    slot: np.ndarray
+    candidate: np.ndarray
+    gain: np.ndarray
+    counts: np.ndarray
+
+
+def _purity(counts: np.ndarray) -> np.ndarray:
+    """The number of rows less their summed Gini impurity."""
+    ones = np.ones(counts.shape[-1])
+    return counts**2 @ ones / np.maximum(counts @ ones, 1)
+
+
 class _Candidates(NamedTuple):
-    """For each of a tree's open `nodes`, a row of candidate features and one of their thresholds."""
+    """For each of a tree's open `nodes`: its class counts, candidate features and their thresholds."""
 
-    parts: tuple[int, ...]
+    fit: Fit
     tree: Tree
     nodes: np.ndarray
+    counts: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
 
     def count_right(self, block: Block) -> np.ndarray:
         """`[node, candidate, class]`: the rows above the threshold."""
-        classes = self.tree.value.shape[1]
         slot = self.tree.slot_of(block.x, self.nodes)
         rows = np.flatnonzero(slot < len(self.nodes))
         slot, row_starts = slot.take(rows), rows * block.x.shape[1]
-        cell = slot * classes + block.label.take(rows)
+        cell = slot * self.counts.shape[1] + block.label.take(rows)
         counts = []
         for feature, threshold in zip(self.feature.T, self.threshold.T):
             goes_right = block.x.ravel().take(row_starts + feature.take(slot)) > threshold.take(slot)
-            counts.append(np.bincount(cell, goes_right, len(self.nodes) * classes).reshape(-1, classes))
+            counts.append(np.bincount(cell, goes_right, self.counts.size).reshape(self.counts.shape))
         return np.stack(counts, axis=1)
 
-
-def _purity(counts: np.ndarray) -> np.ndarray:
-    """The number of rows less their summed Gini impurity."""
-    ones = np.ones(counts.shape[-1])
-    return counts**2 @ ones / np.maximum(counts @ ones, 1)
+    def best(self, right: np.ndarray) -> _Splits:
+        setting = self.fit.setting
+        sides = np.stack([self.counts[:, None] - right, right], axis=2)
+        large_enough = (sides @ np.ones(sides.shape[-1]) >= setting["min_leaf_rows"]).all(axis=2)
+        gains = np.where(large_enough, _purity(sides) @ np.ones(2) - _purity(self.counts)[:, None], 0)
+        slots = best_within_budget(gains.max(axis=1), setting["max_leaves"] - len(self.tree.leaves))
+        chosen = slots, gains[slots].argmax(axis=1)
+        return _Splits(*chosen, gains[chosen], sides[chosen])
 
 
 class _Sapling:
@@ -76,44 +95,43 @@ class _Sapling:
         self.nodes, self.counts = np.zeros(1, np.intp), class_sizes[None].astype(float)
         self.ranges = np.tile([0.0, 1.0], (1, quantiles.shape[1], 1))
 
-    def propose(self) -> _Candidates:
+    def propose(self) -> tuple[_Candidates, np.ndarray]:
+        """Random candidates, and the quantile that each one's threshold stands for."""
         width = self.quantiles.shape[1]
         subsets = self.random.random((len(self.nodes), width)).argsort()[:, : math.ceil(math.sqrt(width))]
         feature = subsets.repeat(_THRESHOLDS_PER_FEATURE, axis=1)
         bounds = np.take_along_axis(self.ranges, feature[..., None], axis=1)
-        self._shares = self.random.uniform(bounds[..., 0], bounds[..., 1])
-        threshold = self.quantiles[(self._shares * (len(self.quantiles) - 1)).astype(int), feature]
-        return _Candidates(self.fit.parts, self.tree, self.nodes, feature, threshold)
-
-    def grow(self, candidates: _Candidates, right: np.ndarray) -> None:
-        setting = self.fit.setting
-        sides = np.stack([self.counts[:, None] - right, right], axis=2)
-        large_enough = (sides @ np.ones(sides.shape[-1]) >= setting["min_leaf_rows"]).all(axis=2)
-        gains = np.where(large_enough, _purity(sides) @ np.ones(2) - _purity(self.counts)[:, None], 0)
-        slots = best_within_budget(gains.max(axis=1), setting["max_leaves"] - len(self.tree.leaves))
-        best = slots, gains[slots].argmax(axis=1)
-
-        feature, counts, first_child = candidates.feature[best], sides[best], self.tree.size
-        shares = counts / counts.sum(axis=2, keepdims=True)
-        self.tree = self.tree.split(self.nodes[slots], feature, candidates.threshold[best], gains[best], shares)
-
-        ranges, left = self.ranges[slots].repeat(2, axis=0), 2 * np.arange(len(slots))
-        ranges[left, feature, 1] = ranges[left + 1, feature, 0] = self._shares[best]
-        counts = counts.reshape(-1, counts.shape[-1])
+        cuts = self.random.uniform(bounds[..., 0], bounds[..., 1])
+        threshold = self.quantiles[(cuts * (len(self.quantiles) - 1)).astype(int), feature]
+        return _Candidates(self.fit, self.tree, self.nodes, self.counts, feature, threshold), cuts
+
+    def grow(self, candidates: _Candidates, cuts: np.ndarray, splits: _Splits) -> None:
+        chosen, first_child = (splits.slot, splits.candidate), self.tree.size
+        feature, shares = candidates.feature[chosen], splits.counts / splits.counts.sum(axis=2, keepdims=True)
+        self.tree = self.tree.split(self.nodes[splits.slot], feature, candidates.threshold[chosen], splits.gain, shares)
+
+        ranges, left = self.ranges[splits.slot].repeat(2, axis=0), 2 * np.arange(len(feature))
+        ranges[left, feature, 1] = ranges[left + 1, feature, 0] = cuts[chosen]
+        counts = splits.counts.reshape(-1, self.counts.shape[1])
         sizes = counts.sum(axis=1)
-        mixed = np.flatnonzero((counts.max(axis=1) < sizes) & (sizes >= setting["min_split_rows"]))
+        mixed = np.flatnonzero((counts.max(axis=1) < sizes) & (sizes >= self.fit.setting["min_split_rows"]))
         self.nodes, self.counts, self.ranges = first_child + mixed, counts[mixed], ranges[mixed]
 
 
 def _deepen(data: TrainingData, saplings: Sequence[_Sapling]) -> None:
-    proposals = [sapling.propose() for sapling in saplings]
+    proposals, cuts = zip(*(sapling.propose() for sapling in saplings))
 
     def count(block: Block) -> list[np.ndarray]:
-        own_rows = {parts: block.only(parts) for parts in {proposal.parts for proposal in proposals}}
-        return [proposal.count_right(own_rows[proposal.parts]) for proposal in proposals]
+        own_rows = {parts: block.only(parts) for parts in {proposal.fit.parts for proposal in proposals}}
+        return [proposal.count_right(own_rows[proposal.fit.parts]) for proposal in proposals]
+
+    def choose(counts: list[np.ndarray]) -> list[_Splits]:
+        return [proposal.best(right) for proposal, right in zip(proposals, counts)]
 
-    for sapling, proposal, right in zip(saplings, proposals, data.total(count)):
-        sapling.grow(proposal, right)
+    numbers = sum(proposal.feature.size for proposal in proposals) * len(data.classes)
+    splits = merge_all(data.blocks.map(count), conclude=choose, numbers=numbers)
+    for sapling, *level in zip(saplings, proposals, cuts, splits):
+        sapling.grow(*level)
 
 
 def fit_extra_trees(data: TrainingData, fits: Sequence[Fit]) -> list[ExtraTreesModel]:

@@ -68,7 +68,7 @@ def fit_on_inputs(
         return expansions
 
     problems = [_problem(fit.setting, width, len(data.classes)) for fit in fits]
-    solutions = minimize(problems, lambda trials: data.total(lambda block: expand_block(block, trials)), 1e-5)
+    solutions = minimize(data, problems, expand_block, tolerance=1e-5)
     return [LogisticModel(weights.reshape(len(data.classes), -1)) for weights in solutions]
 
 

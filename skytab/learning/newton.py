@@ -6,6 +6,9 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
+from skytab.learning.data import Block, TrainingData
+from skytab.operators.blocks import merge_all
+
 # The summed loss of a problem at given weights, with its gradient and its Hessian.
 Expansion = tuple[float, np.ndarray, np.ndarray]
 
@@ -19,24 +22,24 @@ class Problem:
     def __init__(self, ridge: np.ndarray, lasso: np.ndarray):
         self.ridge, self.lasso = ridge, lasso
         self.weights = self.trial = np.zeros(len(ridge))
-        self._objective = np.inf
+        self.solved, self._objective = False, np.inf
 
     def _penalty(self, weights: np.ndarray) -> float:
         return self.ridge @ weights**2 / 2 + self.lasso @ np.abs(weights)
 
-    def advance(self, expansion: Expansion, tolerance: float) -> bool:
-        """Take in the loss at `trial` and choose the next; False once too little is left to gain."""
+    def advance(self, expansion: Expansion, tolerance: float) -> None:
+        """Take in the loss at `trial` and choose the next, unless too little is left to gain."""
         loss, gradient, hessian = expansion
         objective = loss + self._penalty(self.trial)
         if not objective <= self._objective:
             self.trial = self.weights + (self.trial - self.weights) / 3
-            return True
+            return
 
         self.weights, self._objective = self.trial, objective
         self.trial = self._minimum_of_expansion(gradient, hessian)
         step = self.trial - self.weights
         expected = loss + step @ gradient + step @ hessian @ step / 2 + self._penalty(self.trial)
-        return objective - expected > tolerance * (1 + objective)
+        self.solved = objective - expected <= tolerance * (1 + objective)
 
     def _minimum_of_expansion(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         # A little damping settles directions that the loss ignores, such as a shift of all intercepts.
@@ -52,14 +55,26 @@ class Problem:
 
 
 def minimize(
-    problems: Sequence[Problem], expand: Callable[[dict[int, np.ndarray]], list[Expansion]], tolerance: float
+    data: TrainingData,
+    problems: Sequence[Problem],
+    expand: Callable[[Block, dict[int, np.ndarray]], list[Expansion]],
+    tolerance: float,
 ) -> list[np.ndarray]:
-    """The best weights of each problem; `expand` evaluates the trials of those still open, by number."""
-    open_problems = list(range(len(problems)))
+    """The best weights of each problem; `expand` evaluates the numbered trials on one block."""
+
+    def step(unsolved: dict[int, Problem]) -> dict[int, Problem]:
+        def advance_all(expansions: list[Expansion]) -> dict[int, Problem]:
+            for problem, expansion in zip(unsolved.values(), expansions):
+                problem.advance(expansion, tolerance)
+            return unsolved
+
+        trials = {number: problem.trial for number, problem in unsolved.items()}
+        expansions = data.blocks.map(lambda block: expand(block, trials))
+        return merge_all(expansions, conclude=advance_all, numbers=sum(len(trial) ** 2 for trial in trials.values()))
+
+    current = dict(enumerate(problems))
     for _ in range(_MOST_PASSES):
-        if not open_problems:
+        if all(problem.solved for problem in current.values()):
             break
-        expansions = expand({number: problems[number].trial for number in open_problems})
-        steps = zip(open_problems, expansions)
-        open_problems = [number for number, expansion in steps if problems[number].advance(expansion, tolerance)]
-    return [problem.weights for problem in problems]
+        current |= step({number: problem for number, problem in current.items() if not problem.solved})
+    return [problem.weights for problem in current.values()]

@@ -98,7 +98,7 @@ def fit_svm(data: TrainingData, fits: Sequence[Fit]) -> list[SupportVectorModel]
 
     ridges = [np.append(np.ones(m.whitening.shape[1]), 0) / fit.setting["c"] for m, fit in zip(maps, fits)]
     problems = [Problem(ridge, np.zeros_like(ridge)) for ridge in ridges for _ in range(classes)]
-    solutions = minimize(problems, lambda trials: data.total(lambda block: expand_block(block, trials)), 1e-3)
+    solutions = minimize(data, problems, expand_block, tolerance=1e-3)
     planes = [np.array(solutions[start : start + classes]) for start in range(0, len(solutions), classes)]
 
     def margins(block: Block, numbers: list[int]) -> list[np.ndarray]:

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
-from typing import TypeVar
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from operator import itemgetter
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from skytab.runtime import checkpointed, ship_library, task_count
 Value = TypeVar("Value")
 
 _MERGE_FAN_IN = 8
+_MOST_COLLECTED_NUMBERS = 50_000
 _LEAST_ROWS_PER_TASK = 4_000
 _MOST_VALUES_PER_TASK = 16_000_000
 
@@ -65,13 +68,31 @@ def add(left, right):
     return left + right
 
 
-def merge_all(summaries: RDD[Value], merge: Callable[[Value, Value], Value] = add) -> Value | None:
-    """Merge summaries level by level, so that no process receives more than about eight."""
+def merge_all(
+    summaries: RDD[Value],
+    merge: Callable[[Value, Value], Value] = add,
+    conclude: Callable[[Value], Any] = lambda total: total,
+    numbers: int = 0,
+):
+    """Merge summaries eight at a time, always in the same order, and `conclude` from their total.
 
-    def merge_present(left, right):
-        if left is None or right is None:
-            return right if left is None else left
-        return merge(left, right)
+    Summaries of many `numbers` are merged to the end, and concluded from, by executors; of small
+    ones the last few are collected, which saves a stage. Without summaries the result is None.
+    """
 
-    depth = math.ceil(math.log(max(summaries.getNumPartitions(), 2), _MERGE_FAN_IN))
-    return summaries.treeAggregate(None, merge_present, merge_present, depth)
+    def merged(values: Iterable[Value]) -> list[Value]:
+        rest = iter(values)
+        first = next(rest, None)
+        return [] if first is None else [reduce(merge, rest, first)]
+
+    def merged_in_order(numbered: Iterable[tuple[int, Value]]) -> list[Value]:
+        return merged(value for _, value in sorted(numbered, key=itemgetter(0)))
+
+    large = numbers > _MOST_COLLECTED_NUMBERS
+    partials = summaries.mapPartitions(merged)
+    while partials.getNumPartitions() > (1 if large else _MERGE_FAN_IN):
+        numbered = partials.mapPartitionsWithIndex(lambda place, own: ((place, value) for value in own))
+        groups = math.ceil(partials.getNumPartitions() / _MERGE_FAN_IN)
+        partials = numbered.partitionBy(groups, lambda place: place // _MERGE_FAN_IN).mapPartitions(merged_in_order)
+    conclusions = partials.map(conclude).collect() if large else map(conclude, merged(partials.collect()))
+    return next(iter(conclusions), None)

@@ -27,25 +27,22 @@ def is_class_code(value: str, classes: Sequence[str] = CLASSES) -> str:
     return f"({value} >= 0 AND {value} < {len(classes)})"
 
 
-def judged(predictions: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
+def with_known_classes(predictions: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """The predictions whose actual and predicted class are both known."""
     return predictions.where(f"{is_class_code('actual', classes)} AND {is_class_code('predicted', classes)}")
 
 
-def count_confusion(predictions: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
-    """One row per model with `confusion[actual][predicted]`, from judged rows without repeats.
+def once_each(predictions: DataFrame, key: str | None, *columns: str) -> DataFrame:
+    """The model and given columns, once per key and model. No key means that there are no repeats."""
+    return predictions.select(key, "model", *columns).distinct() if key else predictions.select("model", *columns)
 
-    This is a single aggregation, so it also runs on a stream.
-    """
+
+def confusion(predictions: DataFrame, classes: Sequence[str] = CLASSES, key: str | None = KEY) -> DataFrame:
+    """One row per model with its counts `confusion[actual][predicted]`; this also runs on a stream."""
     codes = range(len(classes))
     matrix = array_of(array_of(f"count_if(actual = {a} AND predicted = {p})" for p in codes) for a in codes)
-    return predictions.groupBy("model").agg(F.expr(f"{matrix} AS confusion"))
-
-
-def confusion(predictions: DataFrame, classes: Sequence[str] = CLASSES, key: str = KEY) -> DataFrame:
-    """`count_confusion` of raw predictions, in which each model counts once per object."""
-    once = judged(predictions, classes).select(key, "model", "actual", "predicted").distinct()
-    return count_confusion(once, classes)
+    counted = once_each(with_known_classes(predictions, classes), key, "actual", "predicted")
+    return counted.groupBy("model").agg(F.expr(f"{matrix} AS confusion"))
 
 
 def confusion_cells(matrices: DataFrame) -> DataFrame:

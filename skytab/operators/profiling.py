@@ -90,9 +90,10 @@ def class_table(df: DataFrame, target: str = TARGET) -> DataFrame:
 def summarize_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Gaps, mean, sample deviation, range and exact number of distinct values of each column."""
     distinct = long_values(df, columns).groupBy("feature_no").agg(F.count_distinct("value"))
-    distinct_counts = dict(distinct.collect())
+    steps = (lambda: dict(distinct.collect()), lambda: column_moments(df, columns))
+    distinct_counts, moments = together(df.sparkSession, *steps)
     rows = []
-    for place, (name, found) in enumerate(column_moments(df, columns).items()):
+    for place, (name, found) in enumerate(moments.items()):
         missing = found.rows - found.n
         missing_pct = 100 * missing / found.rows if found.rows else None
         spread = (found.mean, found.sample_std, found.low, found.high)

@@ -131,7 +131,7 @@ def exact_medians(df: DataFrame, columns: Sequence[str], rows: int | None = None
 
 
 def exact_fences(df: DataFrame, columns: Sequence[str]) -> dict[str, Fences]:
-    """The fences of all columns, each judged on the whole table."""
+    """The fences of all columns, each found on the whole table."""
     return {name: Fences.around(*found.values) for name, found in exact_quantiles(df, columns, FENCE_SHARES).items()}
 
 

@@ -74,5 +74,5 @@ def weighted_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensemble_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the majority vote beats each model and where it loses, judged by the catalog's classes."""
+    """Where the majority vote beats each model and where it loses, measured by the catalog's classes."""
     return ensembles.gain_over_models(_predictions(spark, data_dir), read_catalog(spark, data_dir))

@@ -27,7 +27,7 @@ from skytab.operators.resampling import Resampler, class_balance
 from skytab.operators.scaling import Scaler
 from skytab.operators.splitting import HELD_OUT_SHARE, training_objects, with_folds, with_split
 from skytab.plans import scratch_run
-from skytab.runtime import small_table
+from skytab.runtime import checkpointed, small_table
 from skytab.sources.tables import import_csv, read_catalog, read_table
 
 
@@ -71,13 +71,15 @@ def joint_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each object's outlying main features, by approximate fences that are found in a single pass."""
+    """Each object's outlying main features, by approximate fences that are found in a single pass.
+
+    The trimmed table is the partition `kept=true` of the written `objects`.
+    """
+    catalog = read_catalog(spark, data_dir)
+    fences = approximate_fences(catalog.select(KEY, *MAIN_FEATURES).distinct(), MAIN_FEATURES)
     with scratch_run(spark, "trimming") as run:
-        objects = run.write_table("distinct", read_catalog(spark, data_dir).distinct())
-        fences = approximate_fences(objects, MAIN_FEATURES)
-        flagged = flag_outliers(objects, fences)
         run.write_json("fences.json", {name: bounds._asdict() for name, bounds in fences.items()})
-        run.write_table("trimmed", flagged.where("kept").select(objects.columns))
+        flagged = run.write_table("objects", flag_outliers(catalog.distinct(), fences), partition_by=["kept"])
     return flagged.select(KEY, "outlier_features", "kept")
 
 
@@ -171,7 +173,7 @@ def _delivered(resampler: Resampler, balanced: DataFrame) -> DataFrame:
 def undersample_random(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training objects, with a random subset of each class as large as the smallest marked as kept."""
     resampler = _resampler(spark, data_dir)
-    marked = resampler.undersample_random()
+    marked = checkpointed(resampler.undersample_random())
     _delivered(resampler, marked.where("kept").drop("kept"))
     return marked
 

@@ -9,13 +9,13 @@ from skytab.learning.model import CannotFit
 from skytab.learning.store import ModelStore
 from skytab.operators.splitting import training_objects
 from skytab.runtime import scratch_path, small_table
-from skytab.sources.tables import read_catalog, read_table
+from skytab.sources.tables import read_catalog, table_path
 from skytab.streaming.arrivals import Arrivals
 from skytab.streaming.jobs import ClassificationStream, FeatureStream, MetricsStream, QualityStream
 
 
 def _backfill(spark: SparkSession, data_dir: str, table: str) -> tuple[Arrivals, str]:
-    return Arrivals.replaying(read_table(spark, data_dir, table)), scratch_path(spark, "stream")
+    return Arrivals.backfill(spark, table_path(data_dir, table)), scratch_path(spark, "stream")
 
 
 def stream_engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:

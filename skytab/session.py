@@ -18,6 +18,7 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation dominates planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

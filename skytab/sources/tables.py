@@ -53,9 +53,13 @@ _CSV_DIALECT = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """The file or folder in which a table is stored."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `name`, stored in `data_dir` as the file or folder `<name>.parquet`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,12 +26,14 @@ class Arrivals:
     interval: str | None = None
 
     @classmethod
-    def replaying(cls, table: DataFrame, batches: int = 3) -> Arrivals:
-        """Deliver the rows of a stored table, unchanged, in several batches: a backfill."""
-        spark, folder = table.sparkSession, scratch_path(table.sparkSession, "arrivals")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
-        delivered = spark.read.schema(table.schema).parquet(folder).inputFiles()
-        return cls(spark, folder, max(1, math.ceil(len(delivered) / batches)))
+    def backfill(cls, spark: SparkSession, table_path: str, batches: int = 3) -> Arrivals:
+        """Take in a stored table in several batches: in place or, if it has too few files, cut into more."""
+        table = spark.read.parquet(table_path)
+        if len(table.inputFiles()) < batches:
+            table_path = scratch_path(spark, "arrivals")
+            table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(table_path)
+            table = spark.read.schema(table.schema).parquet(table_path)
+        return cls(spark, table_path, min(cls.files_per_batch, math.ceil(len(table.inputFiles()) / batches)))
 
     def read(self, ddl: str) -> DataFrame:
         files.require(self.spark, self.folder, "Arrival folder")

@@ -2,16 +2,17 @@
 
 Rows and their redeliveries may be any amount late, so there is no watermark: the keys seen so far
 stay in Spark's state store, spread by key. Each job keeps its tables and its progress under one
-output folder, and `start` returns its running queries.
+output folder.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skytab.catalog import KEY, MAIN_FEATURES
 from skytab.functions.expressions import all_finite, finite, quoted, text
@@ -29,23 +30,26 @@ DETECTION_KEY = "detection_id"
 
 
 @dataclass(frozen=True)
-class StreamJob:
+class StreamJob(ABC):
     arrivals: Arrivals
     output_dir: str
 
+    @abstractmethod
     def start(self) -> list[StreamingQuery]:
-        raise NotImplementedError
+        """Start the job's queries, or resume them where they stopped."""
 
+    @abstractmethod
     def table(self) -> DataFrame:
         """The job's main table as it stands."""
-        raise NotImplementedError
 
     def run(self) -> DataFrame:
         """Run until the queries end, and return the table."""
         queries = self.start()
         try:
-            for query in queries:
-                query.awaitTermination()
+            # Waiting on each in turn, briefly, lets the failure of any one end the job.
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(5)]
         finally:
             for query in queries:
                 query.stop()
@@ -54,7 +58,7 @@ class StreamJob:
     def _keyed(self, name: str, *key: str) -> KeyedTable:
         return KeyedTable(self.arrivals.spark, f"{self.output_dir}/{name}", key)
 
-    def _start(self, name: str, writer) -> StreamingQuery:
+    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         return self.arrivals.start(writer, f"{self.output_dir}/progress/{name}")
 
     def _append(self, name: str, rows: DataFrame) -> StreamingQuery:
@@ -114,13 +118,12 @@ class MetricsStream(StreamJob):
         return self._keyed("model_metrics", "model")
 
     def start(self) -> list[StreamingQuery]:
-        judged = metrics.judged(self.arrivals.read(SCHEMAS["model_predictions"]))
-        once = judged.select(KEY, "model", "actual", "predicted").dropDuplicates([KEY, "model"])
+        counts = metrics.confusion(self.arrivals.read(SCHEMAS["model_predictions"]))
 
         def store_scores(matrices: DataFrame, batch: int) -> None:
             self._table.upsert(metrics.model_scores(matrices), batch)
 
-        writer = metrics.count_confusion(once).writeStream.outputMode("update").foreachBatch(store_scores)
+        writer = counts.writeStream.outputMode("update").foreachBatch(store_scores)
         return [self._start("model_metrics", writer)]
 
     def table(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skytab.sources.results import Run, current_run, publish
+from skytab.sources.results import current_run, publish
 
 
 @dataclass(frozen=True)
@@ -29,10 +29,6 @@ class KeyedTable:
         newest = F.max_by(F.struct(*versions.columns), "_batch").alias("newest")
         return versions.groupBy(*self.key).agg(newest).select("newest.*")
 
-    @staticmethod
-    def _versions(run: Run) -> DataFrame:
-        return run.read_table("rows")
-
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Insert rows with new keys and replace those with known ones."""
         versions = changes.withColumn("_batch", F.lit(batch).cast("bigint"))
@@ -41,7 +37,7 @@ class KeyedTable:
             versions.write.mode("append").parquet(run.path("rows"))
             return
         with publish(self.spark, self.folder) as fresh:
-            fresh.write_table("rows", self._latest(versions.unionByName(self._versions(run))) if run else versions)
+            fresh.write_table("rows", self._latest(versions.unionByName(run.read_table("rows"))) if run else versions)
 
     def sink(self, updates: DataFrame) -> DataStreamWriter:
         """A writer that keeps the table equal to a streaming aggregation by the same key."""
@@ -51,4 +47,4 @@ class KeyedTable:
         run = current_run(self.spark, self.folder)
         if run is None:
             raise FileNotFoundError(f"No batch has been written to {self.folder} yet.")
-        return self._latest(self._versions(run)).drop("_batch")
+        return self._latest(run.read_table("rows")).drop("_batch")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -13,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from skytab.plans import all_queries
 from skytab.sources.tables import SCHEMAS
 
 
@@ -24,6 +26,18 @@ def load(folder: str, table: str) -> pd.DataFrame:
     return pd.read_parquet(f"{folder}/{table}.parquet")
 
 
+def run_queries(spark, folder: str, names: Iterable[str]) -> Callable[[str], pa.Table]:
+    """Run queries side by side, since small jobs mostly wait; an error is raised when its result is asked for."""
+    queries = all_queries()
+    with ThreadPoolExecutor(6) as pool:
+        results = {name: pool.submit(lambda query: query(spark, folder).toArrow(), queries[name]) for name in names}
+    return lambda name: results[name].result()
+
+
+def queries_of(area) -> list[str]:
+    return [name for name, query in all_queries().items() if query.__module__ == area.__name__]
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:

@@ -1,6 +1,4 @@
-"""The classifier queries, judged by held-out accuracy and by what each kind of model guarantees."""
-
-from functools import cache
+"""The classifier queries, measured by held-out accuracy and by what each kind of model guarantees."""
 
 import numpy as np
 import pytest
@@ -12,7 +10,7 @@ from skytab.learning.model import softmax
 from skytab.plans import classifiers
 from tests import brute_force
 from tests.brute_force import FEATURES
-from tests.support import load
+from tests.support import load, queries_of, run_queries
 
 PROBABILITIES = ["p_galaxy", "p_qso", "p_star"]
 HELD_OUT = [
@@ -36,12 +34,8 @@ def objects(small):
 
 @pytest.fixture(scope="module")
 def result(spark, small):
-    @cache
-    def run(name):
-        rows = getattr(classifiers, name)(spark, small).toPandas()
-        return rows.sort_values(rows.columns[0]).reset_index(drop=True)
-
-    return run
+    table = run_queries(spark, small, queries_of(classifiers))
+    return lambda name: table(name).sort_by(table(name).column_names[0]).to_pandas()
 
 
 @pytest.mark.parametrize("name", HELD_OUT)

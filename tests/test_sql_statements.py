@@ -1,11 +1,9 @@
 """Every query that has an SQL statement returns what DuckDB computes from it."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from skytab.plans import all_queries, sql_of
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_queries, run_sql
 
 STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
 
@@ -17,12 +15,10 @@ def folder(request):
 
 @pytest.fixture(scope="module")
 def results(spark, folder, request):
-    """The selected queries' results; small jobs mostly wait, so they are run side by side."""
-    selected = {item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames}
-    with ThreadPoolExecutor(6) as pool:
-        yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), STATED[name]) for name in selected}
+    selected = (item.callspec.params["name"] for item in request.session.items if item.module is request.module)
+    return run_queries(spark, folder, sorted(set(selected)))
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(name, folder, results):
-    assert_same_rows(results[name].result(), run_sql(sql_of(STATED[name]), folder))
+    assert_same_rows(results(name), run_sql(sql_of(STATED[name]), folder))
