@@ -81,6 +81,7 @@ def _booster(full_grid: Grid, **defaults) -> Learner:
     )
 
 
+# Each learner's default setting, followed by the parameter values that its two grids try.
 LEARNERS = {
     "logistic_regression": Learner(
         fit_logistic,

@@ -28,6 +28,7 @@ Result = TypeVar("Result")
 SMALL_TABLE_ROWS = 50_000
 SMALL_TABLE_BYTES = 32 << 20
 CONCURRENT_JOBS = 8
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _setup_lock = threading.RLock()
 _shipped_to: set[str] = set()

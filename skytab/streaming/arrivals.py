@@ -3,37 +3,50 @@
 from __future__ import annotations
 
 import math
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skytab.runtime import scratch_path
+from skytab.runtime import SHUFFLE_PARTITIONS, scratch_path, task_count
 from skytab.sources import files
 
+_KEYS_PER_STATE_PARTITION = (2_000, 20_000_000)
+
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Arrivals:
     """A watched folder, and how to take in its files.
 
     Without an `interval` such as "1 minute", a job works through the files present and then stops;
-    started again, it carries on with those that have arrived since.
+    started again, it carries on with those that have arrived since. Spark fixes the number of
+    `state_partitions` at a job's first start; by default it is the session's number of shuffle partitions.
     """
 
     spark: SparkSession
     folder: str
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
     @classmethod
     def backfill(cls, spark: SparkSession, table_path: str, batches: int = 3) -> Arrivals:
         """Take in a stored table in several batches: in place or, if it has too few files, cut into more."""
         table = spark.read.parquet(table_path)
+        rows = table.count()
         if len(table.inputFiles()) < batches:
             table_path = scratch_path(spark, "arrivals")
-            table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(table_path)
+            table.write.option("maxRecordsPerFile", math.ceil(rows / batches)).parquet(table_path)
             table = spark.read.schema(table.schema).parquet(table_path)
-        return cls(spark, table_path, min(cls.files_per_batch, math.ceil(len(table.inputFiles()) / batches)))
+        return cls(
+            spark,
+            table_path,
+            files_per_batch=math.ceil(len(table.inputFiles()) / batches),
+            state_partitions=task_count(spark, rows, *_KEYS_PER_STATE_PARTITION),
+        )
 
     def read(self, ddl: str) -> DataFrame:
         files.require(self.spark, self.folder, "Arrival folder")
@@ -42,4 +55,11 @@ class Arrivals:
     def start(self, writer: DataStreamWriter, progress_dir: str) -> StreamingQuery:
         """Start a query that keeps its offsets and state in `progress_dir`."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
+        # A query copies the session's settings as it starts, so they can be put back right after.
+        with _starting:
+            usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
+            self.spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
+            try:
+                return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
+            finally:
+                self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
