@@ -17,10 +17,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytab.catalog import SEED
 from skytab.functions.expressions import array_of, finite_columns, number, number_array, quoted
 from skytab.operators.moments import long_values
 from skytab.operators.ordering import running_totals
+from skytab.operators.sampling import sample_rows
 from skytab.runtime import checkpointed, if_small, small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -80,16 +80,12 @@ def _ranked_quantiles(zoned: DataFrame, groups: Sequence[str], shares: Sequence[
     return cumulative.groupBy(*groups).agg(F.expr("max(total_n) AS n"), F.expr(f"{array_of(quantiles)} AS quantiles"))
 
 
-def _windows(
-    df: DataFrame, columns: Sequence[str], shares: Sequence[float], groups: Sequence[str], fraction: float
-) -> DataFrame:
-    """Rows `(groups..., feature_no, edges)` from a sample; its bounded size also bounds their number."""
-    drawn = df.selectExpr(*map(quoted, groups), *finite_columns(columns)).sample(fraction, SEED)
-    sample = drawn.limit(2 * max(_SAMPLE_ROWS)).toArrow().to_pandas().set_axis([*groups, *range(len(columns))], axis=1)
-    sampled = sample.melt(groups, var_name="feature_no").dropna().groupby([*groups, "feature_no"])["value"]
-    ddl = ", ".join([*(f"{quoted(name)} {dict(df.dtypes)[name]}" for name in groups), "feature_no int"])
+def _windows(values: DataFrame, keys: Sequence[str], sample: pd.DataFrame, shares: Sequence[float]) -> DataFrame:
+    """Rows `(keys..., edges)`; the bounded size of the sample also bounds their number."""
+    sampled = sample.melt(keys[:-1], var_name="feature_no").dropna().groupby(keys)["value"]
     rows = [(*key, _window_edges(own, shares)) for key, own in sampled]
-    return F.broadcast(small_table(df.sparkSession, rows, f"{ddl}, edges array<double>"))
+    ddl = f"{values.drop('value').schema.toDDL()}, edges array<double>"
+    return F.broadcast(small_table(values.sparkSession, rows, ddl))
 
 
 def grouped_quantiles(
@@ -99,17 +95,20 @@ def grouped_quantiles(
 
     There may be any number of groups. Giving the number of `rows` saves counting them.
     """
-    rows = max(1, df.count() if rows is None else rows)
-    sample_rows = min(rows, np.clip(2 * rows ** (2 / 3), *_SAMPLE_ROWS))
-    keys = [*groups, "feature_no"]
-    values = long_values(df, columns, groups).where("value IS NOT NULL")
-
+    rows = df.count() if rows is None else rows
+    sample_size = int(np.clip(2 * rows ** (2 / 3), *_SAMPLE_ROWS))
+    sample = sample_rows(df.selectExpr(*map(quoted, groups), *finite_columns(columns)), rows, sample_size)
+    sample.columns = [*groups, *range(len(columns))]
+    keys, values = [*groups, "feature_no"], long_values(df, columns, groups).where("value IS NOT NULL")
+
+    # Zones number the stretches between window edges. A value that has left as many windows as it
+    # has entered is in none, and is withheld. A group that the sample missed keeps all its values.
     entered = " + ".join(f"int(value >= edges[{2 * place}])" for place in range(len(shares)))
     left = " + ".join(f"int(value > edges[{2 * place + 1}])" for place in range(len(shares)))
-    zoned = values.join(_windows(df, columns, shares, groups, float(sample_rows / rows)), keys, "left").selectExpr(
+    zoned = values.join(_windows(values, keys, sample, shares), keys, "left").selectExpr(
         *map(quoted, keys), f"{entered} + {left} AS zone", f"IF({entered} = {left}, NULL, value) AS value"
     )
-    inside = rows * min(1.0, len(shares) * _WINDOW_DEVIATIONS / math.sqrt(sample_rows))
+    inside = rows * min(1.0, len(shares) * _WINDOW_DEVIATIONS / math.sqrt(sample_size))
     found = _ranked_quantiles(zoned, keys, shares, math.ceil(inside))
     found = if_small(found) or checkpointed(found)
     if not found.where("exists(quantiles, quantile -> quantile IS NULL)").take(1):

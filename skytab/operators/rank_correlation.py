@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 from skytab.functions.concordance import concordance
 from skytab.functions.expressions import array_of, finite, quoted
 from skytab.operators.correlation import Correlations
-from skytab.operators.quantiles import approximate_quantiles
+from skytab.operators.sampling import equal_frequency_edges, sample_rows
 from skytab.runtime import checkpointed, lookup, ship_library, spread, task_count
 
 STRIPE_ROWS = 500_000
 
+_LEAST_STRIPE_ROWS = 5_000
+_MOST_RANGES = 100_000
+_SAMPLED_PER_RANGE = 20
 _PAIR_COUNTS = "a int, b int, balance double, untied double"
 
 
@@ -35,21 +38,19 @@ def _striped(df: DataFrame, columns: Sequence[str], stripe_rows: int) -> tuple[D
     places = range(len(columns))
     # Adding zero turns -0.0 into 0.0.
     values = df.selectExpr(*(f"{finite(quoted(columns[a]))} + 0D AS value{a}" for a in places))
-    ranges = max(2, task_count(df.sparkSession, df.count(), 5_000, stripe_rows))
-    shares = [cut / ranges for cut in range(1, ranges)]
-    cuts = values.selectExpr(
-        *(f"{approximate_quantiles(f'value{a}', shares, 0.25 / ranges)} AS cuts{a}" for a in places)
-    ).first()
+    rows = df.count()
+    ranges = min(_MOST_RANGES, max(2, task_count(df.sparkSession, rows, _LEAST_STRIPE_ROWS, stripe_rows)))
+    sample = sample_rows(values, rows, max(1_000, _SAMPLED_PER_RANGE * ranges))
 
-    def splits(points: Sequence[float] | None) -> list[float]:
+    def splits(column: str) -> list[float]:
         edges = [-math.inf]
-        for point in sorted(set(points or [0.0])):
+        for point in equal_frequency_edges(sample[column].to_numpy(), ranges).tolist():
             if point > edges[-1] and math.nextafter(point, math.inf) < math.inf:
                 edges += [point, math.nextafter(point, math.inf)]
         return [*edges, math.inf]
 
     striper = Bucketizer(
-        splitsArray=[splits(points) for points in cuts],
+        splitsArray=[splits(column) for column in values.columns],
         inputCols=values.columns,
         outputCols=[f"stripe{a}" for a in places],
     )

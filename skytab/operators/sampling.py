@@ -1,4 +1,4 @@
-"""Bounded, repeatable samples from which bin edges and partition bounds are chosen.
+"""Bounded samples from which bin edges and partition bounds are chosen.
 
 A sample only ever steers how the work is cut; the work itself covers all rows.
 """
@@ -6,6 +6,7 @@ A sample only ever steers how the work is cut; the work itself covers all rows.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from skytab.catalog import SEED
@@ -13,10 +14,15 @@ from skytab.functions.arrays import to_matrix
 from skytab.functions.expressions import number, text, uniform
 
 
+def sample_rows(df: DataFrame, rows: int, size: int, seed: int = SEED) -> pd.DataFrame:
+    """About `size`, and never more than twice as many, of a table's `rows` rows."""
+    return df.sample(size / max(rows, size), seed).limit(2 * size).toArrow().to_pandas()
+
+
 def sample_vectors(df: DataFrame, width: int, rows: int, size: int, seed: int = SEED) -> np.ndarray:
     """At most `size` of the `features` arrays of a table of about `rows` rows, in random order.
 
-    The choice depends only on the seed and the `id` column. Null elements become NaN.
+    The choice depends on the seed and the `id` column, not on the layout. Null elements become NaN.
     """
     share = (1.25 * size + 50) / max(rows, 1)
     drawn = df.selectExpr("features", f"{uniform(seed, text('sample'), 'id')} AS draw")
