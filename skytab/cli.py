@@ -129,7 +129,11 @@ def build_parser() -> argparse.ArgumentParser:
     job(_sample, "output").add_argument("--rows", type=int, default=1000)
     for command in (_ingest, _dashboard, _evaluate):
         job(command, "input", "output")
-    job(_query, "input", "output").add_argument("--name", required=True, choices=all_queries(), metavar="QUERY")
+
+    queries, query = all_queries(), job(_query, "input", "output")
+    query.add_argument("--name", required=True, choices=queries, metavar="QUERY")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}: {function.__doc__.splitlines()[0]}" for name, function in queries.items())
 
     usual = ClassificationSettings()
     classify = job(_classify, "input", "output")

@@ -79,7 +79,8 @@ def _hinge_expansion(mapped: np.ndarray, sides: np.ndarray, plane: np.ndarray) -
 def fit_svm(data: TrainingData, fits: Sequence[Fit]) -> list[SupportVectorModel]:
     """Fit with cost `c` and the given `kernel`; a `gamma` of None means one over the number of features."""
     classes = len(data.classes)
-    landmarks = data.sample(parts_of(fits), LANDMARKS)
+    drawn = data.sample(parts_of(fits), 2 * LANDMARKS)
+    landmarks = drawn[np.sort(np.unique(drawn, axis=0, return_index=True)[1])[:LANDMARKS]]
     kernels = [(fit.setting["kernel"], fit.setting["gamma"] or 1 / data.width) for fit in fits]
     distinct_maps = {kernel: KernelMap.through(landmarks, *kernel) for kernel in set(kernels)}
     maps = [distinct_maps[kernel] for kernel in kernels]
