@@ -74,7 +74,7 @@ def _classify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         folds=options.folds,
         full_grid=options.full_grid,
         networks=options.networks,
-        schedule=Schedule(epochs=options.epochs),
+        schedule=Schedule(epochs=options.epochs, dropout=options.dropout),
     )
     return classify_exports(spark, options.input, options.output, settings).orderBy("position")
 
@@ -142,6 +142,7 @@ def build_parser() -> argparse.ArgumentParser:
     classify.add_argument("--full-grid", action="store_true", help="search every setting, not just a few")
     classify.add_argument("--folds", type=int, default=usual.folds)
     classify.add_argument("--epochs", type=int, default=usual.schedule.epochs)
+    classify.add_argument("--dropout", type=float, default=usual.schedule.dropout)
     classify.add_argument("--scaling", choices=["standard", "minmax"], default=usual.preparation.scaling)
     classify.add_argument("--selection", choices=["mutual_info", "f_test"], default=usual.preparation.selection)
     classify.add_argument("--features", type=int, default=usual.preparation.feature_count)

@@ -9,7 +9,7 @@ from skytab.learning.data import Fit, TrainingData
 from skytab.learning.learners import LEARNERS, learners_named
 from skytab.learning.model import Classifier, NoTrainingRows, log_loss
 from skytab.learning.network_training import Schedule, fit_networks, fit_stack
-from skytab.learning.networks import Architecture, Network
+from skytab.learning.networks import Architecture, Dropout, Network
 from skytab.learning.store import ModelStore
 from skytab.learning.validation import accuracy, confusions
 from skytab.operators import blocks
@@ -127,17 +127,19 @@ def test_tree_size_limits_hold(data):
     assert {len(tree.leaves) for tree in [*forest.trees, *boosted.trees]} == {5}
 
 
-def test_network_gradients_match_finite_differences():
+@pytest.mark.parametrize("dropout", [0, 0.3])
+def test_network_gradients_match_finite_differences(dropout):
     random = np.random.default_rng(4)
     shape = Architecture((5, 4), head=(3,), decoder=(4,), wide=True)
     start = Network.untrained(shape, inputs=3, classes=3, seed=0)
-    network = replace(start, weights=random.normal(0, 0.7, len(start.weights)))
-    x, labels, gradient = random.normal(size=(9, 3)), random.integers(0, 3, 9), np.zeros(len(start.weights))
-    network.assess(x, labels, gradient)
+    weights, gradient = random.normal(0, 0.7, len(start.weights)), np.zeros(len(start.weights))
+    x, labels = random.normal(size=(9, 3)), random.integers(0, 3, 9)
 
-    def mean_loss(shift):
-        return replace(network, weights=network.weights + shift).assess(x, labels)[1] / len(x)
+    def mean_loss(shift, fill=None):
+        same_masks = Dropout(dropout, np.random.default_rng(5))
+        return replace(start, weights=weights + shift).assess(x, labels, fill, same_masks)[1] / len(x)
 
+    mean_loss(0, gradient)
     differences = [(mean_loss(shift) - mean_loss(-shift)) / 2e-6 for shift in 1e-6 * np.eye(len(gradient))]
     np.testing.assert_allclose(gradient, differences, atol=1e-6)
 
