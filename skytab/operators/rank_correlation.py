@@ -25,7 +25,9 @@ from skytab.operators.correlation import Correlations
 from skytab.operators.sampling import equal_frequency_edges, sample_rows
 from skytab.runtime import checkpointed, lookup, ship_library, spread, task_count
 
-STRIPE_ROWS = 500_000
+# Narrow stripes balance tasks better, but Kendall's table of stripe against stripe grows with their square.
+SPEARMAN_STRIPE_ROWS = 100_000
+KENDALL_STRIPE_ROWS = 500_000
 
 _LEAST_STRIPE_ROWS = 5_000
 _MOST_RANGES = 100_000
@@ -97,7 +99,7 @@ def _centered_ranks(rows: DataFrame, size: int, ranges: int) -> DataFrame:
     )
 
 
-def spearman(df: DataFrame, columns: Sequence[str], stripe_rows: int = STRIPE_ROWS) -> Correlations:
+def spearman(df: DataFrame, columns: Sequence[str], stripe_rows: int = SPEARMAN_STRIPE_ROWS) -> Correlations:
     """Pearson's coefficient of the ranks of up to 63 columns, equal values sharing their mean rank."""
     striped, ranges = _striped(df, columns, stripe_rows)
     rows = checkpointed(striped.withColumn("row_id", F.monotonically_increasing_id()))
@@ -166,7 +168,7 @@ def _count_between_stripes(cells: DataFrame, side: int, stripe_rows: int) -> lis
     return levels
 
 
-def kendall(df: DataFrame, columns: Sequence[str], stripe_rows: int = STRIPE_ROWS) -> Correlations:
+def kendall(df: DataFrame, columns: Sequence[str], stripe_rows: int = KENDALL_STRIPE_ROWS) -> Correlations:
     """Kendall's tau-b, in time proportional to n log n."""
     ship_library(df.sparkSession)
     size = len(columns)
