@@ -170,5 +170,7 @@ def ensemble_new_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ModelStore(spark, scratch_path(spark, "models"))
     scaler, data = folded_data(training_objects(read_catalog(spark, data_dir)))
     with data:
-        tune_and_save(data, scaler, store, ["logistic_regression", "naive_bayes", "gradient_boosting"])
+        outcomes = tune_and_save(data, scaler, store, ["logistic_regression", "naive_bayes", "gradient_boosting"])
+    if all(outcome.error for outcome in outcomes.values()):
+        raise CannotFit(f"None of the models {list(outcomes)} could be fitted.")
     return combine_scores(_scored_detections(spark, data_dir, store), "detection_id", store)
