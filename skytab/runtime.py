@@ -113,6 +113,10 @@ def lookup(df: DataFrame) -> DataFrame:
     return checkpointed(df) if copy is None else F.broadcast(copy)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def task_count(spark: SparkSession, rows: int, least_rows: int, most_rows: int) -> int:
     """Tasks for compute-bound work: one per core, within the given range of rows per task."""
     cores = spark.sparkContext.defaultParallelism
