@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from skytab.catalog import TARGET
 from skytab.functions.expressions import all_finite, is_finite, number, quoted, ratio_or_zero, text
 from skytab.functions.photometry import REDSHIFT_CATEGORIES, redshift_category
+from skytab.operators.joins import join_lookup
 from skytab.operators.moments import SAMPLE_STD, feature_name, grouped_moments, labelled, long_values
 from skytab.operators.quantiles import FENCE_REACH, QUARTILES, grouped_quantiles
 from skytab.operators.scaling import Scaler
-from skytab.runtime import lookup
+from skytab.runtime import checkpointed
 
 # A density is summed over cells 1/64 of a bandwidth wide, out to ten bandwidths: an error below 0.3%.
 _CELLS_PER_BANDWIDTH = 64
@@ -32,7 +33,7 @@ def histogram(df: DataFrame, value: str, bins: int, by: str | None = None, own_r
     margin = "IF(min(x) = max(x), 0.5D, 0D)"
     extremes = [F.expr(f"min(x) - {margin} AS lo"), F.expr(f"max(x) + {margin} AS hi")]
     if by and own_range:
-        ranged = values.join(lookup(values.groupBy(groups).agg(*extremes)), by)
+        ranged = join_lookup(values, values.groupBy(groups).agg(*extremes), [by], spread_by=["x"])
     else:
         lo, hi = values.agg(*extremes).first()
         ranged = values.selectExpr("*", f"{number(lo)} AS lo", f"{number(hi)} AS hi")
@@ -90,8 +91,7 @@ def box_statistics(df: DataFrame, columns: Sequence[str], target: str = TARGET)
     above_lower = f"value >= q1 - {number(FENCE_REACH)} * (q3 - q1)"
     below_upper = f"value <= q3 + {number(FENCE_REACH)} * (q3 - q1)"
     return (
-        _class_values(df, columns, target)
-        .join(lookup(boxes), groups)
+        join_lookup(_class_values(df, columns, target), boxes, groups, spread_by=["value"])
         .groupBy(boxes.columns)
         .agg(
             F.expr(f"least(min(IF({above_lower}, value, NULL)), q1) AS whisker_low"),
@@ -108,7 +108,7 @@ def kernel_densities(df: DataFrame, columns: Sequence[str], target: str = TARGET
     Values are first merged into narrow cells, so the kernel is evaluated per cell, not per row.
     """
     groups = ["feature_no", target]
-    curves = lookup(
+    curves = checkpointed(
         grouped_moments(labelled(df, target), columns, [target])
         .where("low < high AND squares > 0")
         .selectExpr("*", f"{SAMPLE_STD} * pow(n, -0.2D) AS bandwidth")
@@ -123,8 +123,7 @@ def kernel_densities(df: DataFrame, columns: Sequence[str], target: str = TARGET
     nearest, reach = "(center - origin) / step", f"{_KERNEL_REACH} * bandwidth / step"
     first, last = f"greatest(0, floor({nearest} - {reach}))", f"least({points - 1}, ceil({nearest} + {reach}))"
     sums = (
-        _class_values(df, columns, target)
-        .join(curves, groups)
+        join_lookup(_class_values(df, columns, target), curves, groups, spread_by=["value"])
         .groupBy(*curves.columns, F.expr(f"floor({_CELLS_PER_BANDWIDTH} * (value - origin) / bandwidth)"))
         .agg(F.expr("count(*) AS weight"), F.expr("avg(value) AS center"))
         .selectExpr("*", f"explode(sequence(int({first}), int({last}))) AS point")

@@ -1,4 +1,4 @@
-"""A shuffle join whose tasks stay even when a few keys hold most of the rows."""
+"""Joins whose tasks stay even when a few keys hold most of the rows."""
 
 from __future__ import annotations
 
@@ -9,23 +9,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytab.functions.expressions import quoted
-from skytab.runtime import shuffle_partitions
+from skytab.runtime import checkpointed, if_small, shuffle_partitions
 
-_PARTS_PER_PARTITION = 8
-_LEAST_PART_ROWS = 50
+# A key is hot if it has over an eighth of a mean partition's rows. Its parts are four times smaller still,
+# so that those which meet in one partition by chance don't matter.
+_HOT_SHARES_PER_PARTITION = 8
+_PARTS_PER_HOT_SHARE = 4
+_LEAST_HOT_ROWS = 50
 _MARK, _PARTS, _PART = "_key_mark", "_key_parts", "_key_part"
 
 
 def _hot_keys(marks: DataFrame) -> dict[int, int]:
-    """Into how many parts each frequent key must be cut, by the key's hash.
-
-    A part is at least 1 / `parts` of all rows, so fewer than `parts` keys can exceed it.
-    """
-    parts = _PARTS_PER_PARTITION * shuffle_partitions(marks.sparkSession)
-    leading = marks.rollup(_MARK).count().orderBy(F.desc("count")).limit(parts + 1).collect()
-    counts = dict(map(tuple, leading))
-    part_rows = max(_LEAST_PART_ROWS, counts.pop(None, 0) / parts)
-    return {mark: math.ceil(count / part_rows) for mark, count in counts.items() if count > part_rows}
+    """Into how many parts each hot key is cut, by its hash. Fewer than `shares` keys can exceed one share."""
+    shares = _HOT_SHARES_PER_PARTITION * shuffle_partitions(marks.sparkSession)
+    frequent = marks.rollup(_MARK).count().where(F.col("count") > _LEAST_HOT_ROWS)
+    counts = dict(map(tuple, frequent.orderBy(F.desc("count")).limit(shares + 1).collect()))
+    hot_rows = max(_LEAST_HOT_ROWS, counts.pop(None, 0) / shares)
+    return {mark: math.ceil(_PARTS_PER_HOT_SHARE * rows / hot_rows) for mark, rows in counts.items() if rows > hot_rows}
 
 
 def balanced_join(
@@ -53,3 +53,13 @@ def balanced_join(
     dealt = with_part(rows, F.pmod(F.hash(F.spark_partition_id(), *spread_by), parts))
     repeated = with_part(table, F.explode(F.sequence(F.lit(0), parts - 1)))
     return dealt.join(repeated, [*keys, _PART], how).drop(_PART)
+
+
+def join_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[Column | str] = ()
+) -> DataFrame:
+    """A `balanced_join`, unless the table proves small: then it is broadcast and the rows stay where they are."""
+    copy = if_small(table)
+    if copy is None:
+        return balanced_join(rows, checkpointed(table), keys, how, spread_by)
+    return rows.join(F.broadcast(copy), list(keys), how)

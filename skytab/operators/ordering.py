@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytab.functions.expressions import quoted, seeded_hash
-from skytab.runtime import SHUFFLE_PARTITIONS, checkpointed, if_small
+from skytab.runtime import checkpointed, if_small, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -94,7 +94,7 @@ def numbered_at_random(df: DataFrame, groups: Sequence[str], key: Sequence[str],
 
     Hashes fill slices evenly by themselves, so this needs neither range bounds nor a checkpoint.
     """
-    slices = _RANDOM_SLICES_PER_PARTITION * int(df.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    slices = _RANDOM_SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession)
     draw = seeded_hash(seed, *map(quoted, key))
     leading_bits = f"shiftright({draw}, {64 - slices.bit_length()})"
     sliced = df.selectExpr("*", f"{draw} AS _draw", f"{leading_bits} AS {_SLICE}")

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from skytab.functions.concordance import concordance
 from skytab.functions.expressions import array_of, finite, quoted
 from skytab.operators.correlation import Correlations
+from skytab.operators.joins import join_lookup
 from skytab.operators.sampling import equal_frequency_edges, sample_rows
-from skytab.runtime import checkpointed, lookup, ship_library, spread, task_count
+from skytab.runtime import checkpointed, ship_library, spread, task_count
 
 # Narrow stripes balance tasks better, but Kendall's table of stripe against stripe grows with their square.
 SPEARMAN_STRIPE_ROWS = 100_000
@@ -69,7 +70,7 @@ def _matrices(pairs: DataFrame, size: int) -> np.ndarray:
 
 
 def _centered_ranks(rows: DataFrame, size: int, ranges: int) -> DataFrame:
-    """Rows `(row_id, a, ranks)`: the mid-rank, less its mean, of value `a` among the rows that also have `b`."""
+    """Rows `(row_id, a, rank<b>...)`: the mid-rank, less its mean, of value `a` among the rows that also have `b`."""
     places = range(size)
     cells = array_of(f"struct({a} AS a, stripe{a} AS stripe, value{a} AS value)" for a in places)
     presence = " + ".join(f"IF(value{b} IS NULL, 0L, {1 << b}L)" for b in places)
@@ -90,25 +91,27 @@ def _centered_ranks(rows: DataFrame, size: int, ranges: int) -> DataFrame:
         f"sum({has[b]}) OVER ({frame} UNBOUNDED PRECEDING) - sum({has[b]}) OVER ({frame} CURRENT ROW) / 2 AS within{b}"
         for b in places
     )
-    ranks = array_of(f"base{b} + IF(stripe % 2 = 1, n{b} / 2, within{b})" for b in places)
-    return (
-        values.selectExpr("*", f"IF(stripe % 2 = 1, pmod(hash(row_id), {ranges}), 0) AS salt")
-        .selectExpr("*", *within)
-        .join(lookup(stripes), ["a", "stripe"])
-        .selectExpr("row_id", "a", f"{ranks} AS ranks")
-    )
+    ranks = (f"base{b} + IF(stripe % 2 = 1, n{b} / 2, within{b}) AS rank{b}" for b in places)
+    salted = values.selectExpr("*", f"IF(stripe % 2 = 1, pmod(hash(row_id), {ranges}), 0) AS salt")
+    placed = join_lookup(salted.selectExpr("*", *within), stripes, ["a", "stripe"], spread_by=["row_id"])
+    return placed.selectExpr("row_id", "a", *ranks)
 
 
 def spearman(df: DataFrame, columns: Sequence[str], stripe_rows: int = SPEARMAN_STRIPE_ROWS) -> Correlations:
     """Pearson's coefficient of the ranks of up to 63 columns, equal values sharing their mean rank."""
     striped, ranges = _striped(df, columns, stripe_rows)
     rows = checkpointed(striped.withColumn("row_id", F.monotonically_increasing_id()))
-    ranks = checkpointed(_centered_ranks(rows, len(columns), ranges))
-    # A row has one entry per column, so this join yields a fixed number of column pairs per row.
+    pairs = (
+        f"struct({a} AS a, {b} AS b, max(IF(a = {a}, rank{b}, NULL)) AS x, max(IF(a = {b}, rank{a}, NULL)) AS y)"
+        for a, b in combinations_with_replacement(range(len(columns)), 2)
+    )
     sums = (
-        ranks.join(ranks.toDF("row_id", "b", "other_ranks"), "row_id")
-        .where("a <= b")
-        .selectExpr("a", "b", "ranks[b] AS x", "other_ranks[a] AS y")
+        _centered_ranks(rows, len(columns), ranges)
+        .repartition("row_id")
+        .groupBy("row_id")
+        .agg(F.expr(f"{array_of(pairs)} AS pairs"))
+        .selectExpr("inline(pairs)")
+        .dropna()
         .groupBy("a", "b")
         .agg(*map(F.expr, ["count(*)", "sum(x * x)", "sum(y * y)", "sum(x * y)"]))
     )

@@ -17,9 +17,9 @@ from typing import Any, TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from skytab.functions.expressions import quoted
 from skytab.sources import files
 
 Item = TypeVar("Item")
@@ -30,6 +30,8 @@ SMALL_TABLE_BYTES = 32 << 20
 CONCURRENT_JOBS = 8
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_TYPES_OF_ANY_SIZE = (StringType, BinaryType, ArrayType, MapType, StructType)
+
 _setup_lock = threading.RLock()
 _shipped_to: set[str] = set()
 
@@ -88,11 +90,18 @@ def _fetch_up_to(df: DataFrame, rows: int) -> pa.Table | None:
 
 
 def if_small(df: DataFrame) -> DataFrame | None:
-    """An in-memory copy of `df`, or None if it exceeds `SMALL_TABLE_ROWS` or `SMALL_TABLE_BYTES`."""
-    table = _fetch_up_to(df, SMALL_TABLE_ROWS)
-    if table is None or table.nbytes > SMALL_TABLE_BYTES:
+    """An in-memory copy of `df`, or None if it exceeds `SMALL_TABLE_ROWS` or its texts `SMALL_TABLE_BYTES`.
+
+    Of a row that exceeds its even share of those bytes, only the size is fetched until the total is known.
+    """
+    unbounded = (quoted(field.name) for field in df.schema if isinstance(field.dataType, _TYPES_OF_ANY_SIZE))
+    size = " + ".join(["0L", *(f"coalesce(octet_length(string({name})), 0)" for name in unbounded)])
+    share = SMALL_TABLE_BYTES // SMALL_TABLE_ROWS
+    short_rows = (f"IF({size} <= {share}, {name}, NULL) AS {name}" for name in map(quoted, df.columns))
+    table = _fetch_up_to(df.selectExpr(f"{size} AS _bytes", *short_rows), SMALL_TABLE_ROWS)
+    if table is None or (sizes := table.column(0).to_numpy()).sum() > SMALL_TABLE_BYTES:
         return None
-    return df.sparkSession.createDataFrame(table, df.schema)
+    return df.sparkSession.createDataFrame(df.toArrow() if (sizes > share).any() else table.remove_column(0), df.schema)
 
 
 def collect_small(df: DataFrame, what: str, most: int = SMALL_TABLE_ROWS) -> list[dict]:
@@ -103,16 +112,6 @@ def collect_small(df: DataFrame, what: str, most: int = SMALL_TABLE_ROWS) -> lis
     return table.to_pylist()
 
 
-def lookup(df: DataFrame) -> DataFrame:
-    """Prepare `df` as the one-row-per-key side of a join.
-
-    It is broadcast if it proves small. Otherwise it is checkpointed, which leaves a plain
-    shuffle join whose hot keys adaptive execution can split.
-    """
-    copy = if_small(df)
-    return checkpointed(df) if copy is None else F.broadcast(copy)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 

@@ -42,3 +42,11 @@ def test_a_table_is_broadcast_only_if_it_is_small_in_rows_and_bytes(spark, monke
     assert runtime.if_small(spark.range(10)).count() == 10
     assert runtime.if_small(spark.range(11)) is None
     assert runtime.if_small(spark.range(1).selectExpr("repeat('x', 2000)")) is None
+
+
+def test_long_texts_are_not_fetched_from_a_table_that_is_refused(spark, monkeypatch):
+    remarks, fetched = spark.range(2000).selectExpr("id", "repeat(string(id % 10), 25000) AS remark"), []
+    to_arrow = type(remarks).toArrow
+    monkeypatch.setattr(type(remarks), "toArrow", lambda df: fetched.append(to_arrow(df)) or fetched[-1])
+    assert runtime.if_small(remarks) is None and sum(table.nbytes for table in fetched) < 100_000
+    assert runtime.if_small(remarks.where("id = 3")).collect() == [(3, "3" * 25000)]

@@ -7,6 +7,7 @@ from skytab.sources import exports
 from skytab.sources.results import current_run, publish
 from skytab.sources.synthetic import synthetic_catalog
 from skytab.sources.tables import export_csv, import_csv, read_table
+from tests.support import assert_same_rows
 
 
 def test_each_line_is_accepted_or_set_aside_with_its_reason(spark, awkward, tmp_path):
@@ -71,3 +72,23 @@ def test_the_synthetic_catalog_has_the_stated_distributions(spark, tmp_path):
     assert rows[["u", "z", "redshift"]].std().tolist() == pytest.approx([2, 1.5, 0.5], abs=0.05)
     shares = rows["class"].value_counts(normalize=True, dropna=False).to_dict()
     assert shares == pytest.approx({"STAR": 0.4, "GALAXY": 0.4, "QSO": 0.2}, abs=0.02)
+
+
+def test_files_give_the_same_records_and_line_numbers_as_their_lines(spark, small, tmp_path):
+    extra = [(-1, 1, "objid,remarks\r"), (-1, 2, '1,"a\rb"\r'), (-1, 3, "2,c")]
+    lines = read_table(spark, small, "catalog_lines")
+    lines = lines.union(spark.createDataFrame(extra, lines.schema))
+    for file_id, own in lines.toPandas().sort_values("line_no").groupby("file_id"):
+        (tmp_path / str(file_id)).write_bytes("\n".join(own.line_text).encode())
+    read = exports.parse_lines(exports.read_lines(spark, str(tmp_path)))
+    read = read.selectExpr("bigint(substring_index(file_id, '/', -1)) AS file_id", "* EXCEPT (file_id)").toArrow()
+    assert_same_rows(read, exports.parse_lines(lines).toArrow())
+    assert "a\rb" in read["remarks"].to_pylist()
+
+
+def test_written_exports_are_read_back_without_a_schema_or_a_key(spark, tmp_path):
+    rows = [(1, float("-inf"), ' a "b", c '), (None, 1e-9, None), (3, None, "\\")]
+    exports.write_exports(spark.createDataFrame(rows, "n bigint, x double, note string"), str(tmp_path / "csv"))
+    with publish(spark, str(tmp_path / "typed")) as run:
+        records = ingest(exports.read_lines(spark, str(tmp_path / "csv")), run, exports.Layout(None, (), None))
+    assert set(records.drop(*exports.LINE_COLUMNS).collect()) == set(rows)
