@@ -2,7 +2,7 @@
 
 All classes are boosted jointly against log loss, by trees whose leaves hold one score per class.
 Tasks sum gradients and curvatures into histograms over binned features, and splits are chosen from
-the merged histograms.
+the merged histograms. While trees grow, their thresholds are bin numbers, so tasks keep one byte per value.
 
 A tree needs a pass per level, so several trees are kept growing, each a level behind the one before.
 One pass then finishes a tree. Its upper splits rest on gradients a few iterations old, but its last
@@ -12,7 +12,7 @@ splits and all its leaf values use the exact gradients left by all earlier trees
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count
 from typing import NamedTuple
@@ -21,15 +21,11 @@ import numpy as np
 from pyspark import RDD
 
 from skytab.catalog import SEED
-from skytab.learning.data import Block, Fit, Setting, TrainingData, parts_of
+from skytab.learning.data import BINS, Block, Fit, Setting, TrainingData
 from skytab.learning.model import ArrayModel, log_loss, softmax
 from skytab.learning.trees import Tree, best_within_budget, gain_shares, summed_values
 from skytab.operators.blocks import cached, merge_all
-from skytab.operators.sampling import equal_frequency_edges
 
-BINS = 128
-
-_EDGE_SAMPLE_ROWS = 4096
 _LEAST_CURVATURE = 1e-3
 _PASSES_PER_REFRESH = 12
 _MOST_SUMS_PER_PASS = 4_000_000
@@ -51,17 +47,25 @@ class BoostedModel(ArrayModel):
         return gain_shares(self.trees, self.width)
 
 
-class _ScoredBlock(NamedTuple):
-    """A block with its `bins[feature, row]` and each booster's scores as of the last refresh."""
+class _Binned(NamedTuple):
+    """One booster's rows of a block: `bins[row, feature]`, labels, and scores as of the last refresh."""
 
-    block: Block
     bins: np.ndarray
-    scores: list[np.ndarray]
+    labels: np.ndarray
+    scores: np.ndarray
+    seed: int
+
 
+def _with_real_thresholds(tree: Tree, edges: np.ndarray) -> Tree:
+    """A tree over bin numbers as the same tree over the features themselves."""
+    splits = np.isfinite(tree.threshold)
+    cuts = np.where(splits, tree.threshold, 0).astype(int)
+    return replace(tree, threshold=np.where(splits, edges[tree.feature, cuts + 1], np.inf))
 
-def _deepened(tree: Tree, histogram: np.ndarray, number: int, setting: Setting, edges: np.ndarray) -> Tree:
+
+def _deepened(tree: Tree, histogram: np.ndarray, number: int, setting: Setting) -> Tree:
     """Split each leaf of the numbered tree where that lowers the loss most, and give all their Newton step."""
-    width, classes = len(edges), tree.value.shape[1]
+    width, classes = len(histogram), tree.value.shape[1]
     running = histogram.transpose(1, 2, 0, 3).cumsum(axis=3, dtype=float)
     left, whole = running[..., :-1], running[..., -1:]
     right = whole - left
@@ -83,7 +87,7 @@ def _deepened(tree: Tree, histogram: np.ndarray, number: int, setting: Setting,
     slots = best_within_budget(gains.max(axis=(1, 2)), setting["max_leaves"] - len(leaves))
     feature, cut = np.divmod(gains.reshape(len(leaves), -1).argmax(axis=1)[slots], BINS - 1)
     children = np.stack([values(side[:, slots, feature, cut]) for side in (left, right)], axis=1)
-    grown = tree.split(leaves[slots], feature, edges[feature, cut], gains[slots, feature, cut], children)
+    grown = tree.split(leaves[slots], feature, cut, gains[slots, feature, cut], children)
     grown.value[leaves] = values(whole[:, :, 0, 0])
     return grown
 
@@ -97,18 +101,17 @@ class _Request(NamedTuple):
     recent: Sequence[Tree]
     growing: Sequence[Tree]
 
-    def answer(self, scored: _ScoredBlock, step: int) -> list:
+    def answer(self, blocks: Sequence[_Binned], step: int) -> list:
         """The loss so far, and per growing tree its histogram `[feature, statistic, leaf, bin]`."""
-        block, rows = scored.block, scored.block.rows_in(self.fit.parts)
-        x, labels = block.x.take(rows, axis=0), block.label.take(rows)
-        probabilities = softmax(summed_values(self.recent, x, scored.scores[self.booster].take(rows, axis=0)))
+        x, labels, scores, seed = blocks[self.booster]
+        probabilities = softmax(summed_values(self.recent, x, scores))
         by_class = probabilities.T
         statistics = np.vstack([by_class - (labels == np.arange(len(by_class))[:, None]), by_class * (1 - by_class)])
         if self.fit.setting["row_share"] < 1:
-            draws = np.random.default_rng([SEED, block.seed, step]).random(len(rows))
+            draws = np.random.default_rng([SEED, seed, step]).random(len(labels))
             statistics *= draws < self.fit.setting["row_share"]
 
-        bins, histograms = scored.bins.take(rows, axis=1), []
+        bins, histograms = np.ascontiguousarray(x.T), []
         for tree in self.growing:
             leaves = tree.leaves
             cells = tree.slot_of(x, leaves) * BINS + bins
@@ -116,9 +119,9 @@ class _Request(NamedTuple):
             histograms.append(np.array(sums, np.float32).reshape(len(bins), len(statistics), len(leaves), BINS))
         return [log_loss(probabilities, labels), histograms]
 
-    def conclude(self, loss: float, histograms: Sequence[np.ndarray], edges: np.ndarray) -> tuple[float, list[Tree]]:
+    def conclude(self, loss: float, histograms: Sequence[np.ndarray]) -> tuple[float, list[Tree]]:
         stages = zip(self.growing, histograms, count(self.finished))
-        return loss, [_deepened(*stage, self.fit.setting, edges) for stage in stages]
+        return loss, [_deepened(*stage, self.fit.setting) for stage in stages]
 
 
 class _Booster:
@@ -162,32 +165,36 @@ class _Booster:
             self.growing.append(self._seedling())
 
 
-def _take_step(blocks: RDD[_ScoredBlock], boosters: Sequence[_Booster], edges: np.ndarray, step: int) -> None:
+def _take_step(blocks: RDD[list[_Binned]], boosters: Sequence[_Booster], width: int, step: int) -> None:
     requests = [booster.request(number) for number, booster in enumerate(boosters) if not booster.done]
     conclusions = merge_all(
-        blocks.map(lambda scored: [request.answer(scored, step) for request in requests]),
-        conclude=lambda answers: [request.conclude(*answer, edges) for request, answer in zip(requests, answers)],
-        numbers=len(edges) * sum(booster.most_sums_per_feature for booster in boosters),
+        blocks.map(lambda binned: [request.answer(binned, step) for request in requests]),
+        conclude=lambda answers: [request.conclude(*answer) for request, answer in zip(requests, answers)],
+        numbers=width * sum(booster.most_sums_per_feature for booster in boosters),
     )
     for request, conclusion in zip(requests, conclusions):
         boosters[request.booster].advance(step, *conclusion)
 
 
-def _boost_together(data: TrainingData, boosters: Sequence[_Booster], edges: np.ndarray) -> None:
+def _boost_together(data: TrainingData, boosters: Sequence[_Booster], edges: dict[tuple, np.ndarray]) -> None:
     """Advance the boosters in shared passes.
 
     Every few passes the trees finished meanwhile are folded into the cached scores. A lost block is
     rebuilt from the checkpointed rows by the same short chain of steps.
     """
-    bases = [booster.base_scores for booster in boosters]
+    bases = [(booster.fit.parts, booster.base_scores) for booster in boosters]
+
+    def binned(block: Block, parts: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+        own = block.only(parts)
+        bins = [np.searchsorted(cuts[1:-1], values) for cuts, values in zip(edges[parts], own.x.T)]
+        return np.column_stack(bins).astype(np.uint8), own.label.astype(np.int16)
 
-    def start(block: Block) -> _ScoredBlock:
-        bins = np.array([np.searchsorted(cuts, values) for cuts, values in zip(edges, block.x.T)], np.uint8)
-        return _ScoredBlock(block, bins, [np.tile(base, (len(block.x), 1)) for base in bases])
+    def start(block: Block) -> list[_Binned]:
+        rows = {parts: binned(block, parts) for parts in dict(bases)}
+        return [_Binned(*rows[parts], base, block.seed) for parts, base in bases]
 
-    def refresh(recent: Sequence[Sequence[Tree]], scored: _ScoredBlock) -> _ScoredBlock:
-        scores = [summed_values(trees, scored.block.x, so_far) for trees, so_far in zip(recent, scored.scores)]
-        return scored._replace(scores=scores)
+    def refresh(recent: Sequence[Sequence[Tree]], blocks: Sequence[_Binned]) -> list[_Binned]:
+        return [own._replace(scores=summed_values(trees, own.bins, own.scores)) for trees, own in zip(recent, blocks)]
 
     caches, step = [cached(data.blocks.map(start))], 0
     try:
@@ -195,7 +202,7 @@ def _boost_together(data: TrainingData, boosters: Sequence[_Booster], edges: np.
             if step and step % _PASSES_PER_REFRESH == 0:
                 recent = [booster.take_recent() for booster in boosters]
                 caches.append(cached(caches[-1].map(partial(refresh, recent))))
-            _take_step(caches[-1], boosters, edges, step)
+            _take_step(caches[-1], boosters, data.width, step)
             step += 1
             if len(caches) > 1:
                 caches.pop(0).unpersist()
@@ -206,8 +213,7 @@ def _boost_together(data: TrainingData, boosters: Sequence[_Booster], edges: np.
 
 def fit_boosting(data: TrainingData, fits: Sequence[Fit]) -> list[BoostedModel]:
     """Boost `iterations` trees per fit. Fits that differ only in that number share their trees."""
-    sample = data.sample(parts_of(fits), _EDGE_SAMPLE_ROWS)
-    edges = np.array([equal_frequency_edges(values, BINS) for values in sample.T])
+    edges = data.edges(fits)
 
     def identity(fit: Fit) -> tuple:
         return fit.parts, tuple(sorted({**fit.setting, "iterations": 0}.items()))
@@ -221,6 +227,7 @@ def fit_boosting(data: TrainingData, fits: Sequence[Fit]) -> list[BoostedModel]:
 
     def model(fit: Fit) -> BoostedModel:
         booster, length = boosters[identity(fit)], fit.setting["iterations"]
-        return BoostedModel(booster.base_scores, booster.finished[:length], booster.losses[:length], data.width)
+        trees = [_with_real_thresholds(tree, edges[fit.parts]) for tree in booster.finished[:length]]
+        return BoostedModel(booster.base_scores, trees, booster.losses[:length], data.width)
 
     return [model(fit) for fit in fits]

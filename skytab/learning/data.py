@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -14,13 +15,16 @@ from pyspark.sql import DataFrame
 from skytab.catalog import CLASSES, KEY, SEED, TARGET
 from skytab.functions.arrays import to_matrix
 from skytab.functions.expressions import place_of, quoted, uniform
-from skytab.operators.blocks import cached, deal_rows, map_batches
+from skytab.operators.binning import bin_edges
+from skytab.operators.blocks import cached, deal_rows, map_batches, map_random_groups
 from skytab.operators.sampling import sample_vectors
 from skytab.operators.scaling import Scaler
 
 Parts = Collection[int]
 Setting = Mapping[str, Any]
 
+BINS = 128
+
 
 class Fit(NamedTuple):
     """A model to be fitted: its setting, and the parts of the data it learns from."""
@@ -29,10 +33,6 @@ class Fit(NamedTuple):
     parts: tuple[int, ...]
 
 
-def parts_of(fits: Sequence[Fit]) -> tuple[int, ...]:
-    return tuple(sorted({part for fit in fits for part in fit.parts}))
-
-
 class Block(NamedTuple):
     """Some thousands of rows, and a seed of their own for random choices."""
 
@@ -41,6 +41,11 @@ class Block(NamedTuple):
     part: np.ndarray
     seed: int
 
+    @classmethod
+    def of(cls, width: int, rows: pa.RecordBatch | pa.Table) -> Block:
+        label, part = (rows[name].to_numpy().astype(np.intp) for name in ("label", "part"))
+        return cls(to_matrix(rows["features"], width), label, part, abs(rows["id"][0].as_py()))
+
     def rows_in(self, parts: Parts) -> np.ndarray:
         return np.flatnonzero(np.isin(self.part, list(parts)))
 
@@ -81,8 +86,8 @@ class TrainingData:
         return self
 
     def __exit__(self, *_) -> None:
-        if "blocks" in self._known:
-            self._known.pop("blocks").unpersist()
+        for name in [name for name, known in self._known.items() if isinstance(known, RDD)]:
+            self._known.pop(name).unpersist()
 
     def _once(self, name, compute: Callable[[], Any]):
         with self._lock:
@@ -122,13 +127,24 @@ class TrainingData:
 
     @property
     def blocks(self) -> RDD[Block]:
-        width = self.width
+        return self._once("blocks", lambda: cached(map_batches(self.rows, partial(Block.of, self.width))))
+
+    def random_blocks(self, count: int) -> RDD[Block]:
+        """All rows in `count` blocks that are the same on any cluster, for fits whose result depends on the blocks."""
+        shape = self.size(self.parts), self.width, count
+        return self._once(
+            ("blocks", count), lambda: cached(map_random_groups(self.source, *shape, partial(Block.of, self.width)))
+        )
+
+    def edges(self, fits: Sequence[Fit]) -> dict[tuple[int, ...], np.ndarray]:
+        """By a fit's parts: each feature's exact edges of `BINS` equally filled bins, from all and only their rows."""
+        choices = tuple(sorted({fit.parts for fit in fits}))
 
-        def to_block(batch: pa.RecordBatch) -> Block:
-            label, part = (batch[name].to_numpy().astype(np.intp) for name in ("label", "part"))
-            return Block(to_matrix(batch["features"], width), label, part, abs(batch["id"][0].as_py()))
+        def find() -> dict:
+            series = self.blocks.map(lambda block: [values for parts in choices for values in block.only(parts).x.T])
+            return dict(zip(choices, np.split(bin_edges(series, len(choices) * self.width, BINS), len(choices))))
 
-        return self._once("blocks", lambda: cached(map_batches(self.rows, to_block)))
+        return self._once(("edges", choices), find)
 
     def sample(self, parts: Parts, size: int) -> np.ndarray:
         """The features of at most `size` random rows of the given parts."""

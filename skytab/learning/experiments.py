@@ -17,7 +17,7 @@ from skytab.functions.expressions import quoted
 from skytab.learning.data import Fit, TrainingData
 from skytab.learning.learners import LEARNERS, learners_named
 from skytab.learning.model import Classifier, Model
-from skytab.learning.validation import accuracy, confusions, cross_validate
+from skytab.learning.validation import accuracy, confusions, cross_validate, require_scoring
 from skytab.operators.metrics import SCORES, class_scores, model_scores
 from skytab.operators.ordering import numbered_at_random
 from skytab.operators.quantiles import exact_medians
@@ -28,6 +28,7 @@ from skytab.runtime import checkpointed, concurrently, small_table
 
 log = logging.getLogger(__name__)
 
+Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 TRAIN, HELD_OUT = (0,), (1,)
@@ -43,19 +44,19 @@ class Attempt(NamedTuple, Generic[Result]):
     error: str | None = None
 
 
-def attempt_each(
-    spark: SparkSession, train: Callable[[str], Result], names: Sequence[str]
-) -> dict[str, Attempt[Result]]:
-    """Train the named models side by side; one that fails is recorded and doesn't stop the others."""
+def attempt(train: Callable[[Name], Result], name: Name) -> Attempt[Result]:
+    try:
+        return Attempt(train(name))
+    except Exception as error:
+        log.exception("The model %s failed", name)
+        return Attempt(error=f"{type(error).__name__}: {error}")
 
-    def attempt(name: str) -> Attempt[Result]:
-        try:
-            return Attempt(train(name))
-        except Exception as error:
-            log.exception("Training %s failed", name)
-            return Attempt(error=f"{type(error).__name__}: {error}")
 
-    return dict(zip(names, concurrently(spark, attempt, names)))
+def attempt_each(
+    spark: SparkSession, train: Callable[[Name], Result], names: Sequence[Name]
+) -> dict[Name, Attempt[Result]]:
+    """Train the named models side by side; one that fails is recorded and doesn't stop the others."""
+    return dict(zip(names, concurrently(spark, lambda name: attempt(train, name), names)))
 
 
 def held_out_data(
@@ -102,8 +103,12 @@ def classify_held_out(
 
 
 def compare_defaults(data: TrainingData, names: Sequence[str] | None = None) -> DataFrame:
-    """Fit each learner on `TRAIN` with its default setting, and score it on `HELD_OUT`."""
+    """Fit each learner on `TRAIN` with its default setting, and score it on `HELD_OUT`.
+
+    What learners share is prepared first and they are fitted one at a time, so `fit_seconds` holds no waiting.
+    """
     learners = learners_named(names)
+    data.edges([Fit({}, TRAIN)])
 
     def train(name: str) -> tuple[list, float]:
         started = time.perf_counter()
@@ -111,8 +116,7 @@ def compare_defaults(data: TrainingData, names: Sequence[str] | None = None) ->
         seconds = time.perf_counter() - started
         return confusions(data, [(model, HELD_OUT)])[0].tolist(), seconds
 
-    attempts = attempt_each(data.spark, train, list(learners))
-    rows = [(name, *(attempt.result or (None, None))) for name, attempt in attempts.items()]
+    rows = [(name, *(attempt(train, name).result or (None, None))) for name in learners]
     results = small_table(data.spark, rows, f"{_CONFUSIONS}, fit_seconds double")
     return results.join(model_scores(results), "model", "left").selectExpr(
         "model",
@@ -126,14 +130,15 @@ def compare_defaults(data: TrainingData, names: Sequence[str] | None = None) ->
     )
 
 
-def compare_by_folds(data: TrainingData, names: Sequence[str] | None = None) -> DataFrame:
+def compare_by_folds(data: TrainingData, names: Sequence[str] | None = None, scoring: str = "accuracy") -> DataFrame:
     """Cross-validate each learner's default setting on the same folds; a failure scores 0."""
     learners = learners_named(names)
-    attempts = attempt_each(data.spark, lambda name: cross_validate(data, learners[name])[0], list(learners))
+    require_scoring(scoring)
+    found = attempt_each(data.spark, lambda name: cross_validate(data, learners[name], scoring=scoring), list(learners))
     sizes = [data.size([fold]) for fold in data.parts] or [0]
     rows = []
-    for name, attempt in attempts.items():
-        scores = np.zeros(len(sizes)) if attempt.error else attempt.result
+    for name, outcome in found.items():
+        scores = np.zeros(len(sizes)) if outcome.error else outcome.result[0]
         rows.append((name, sizes, scores, scores.mean(), scores.std(), scores.min(), scores.max()))
     return small_table(
         data.spark,

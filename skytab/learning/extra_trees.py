@@ -15,12 +15,11 @@ from typing import NamedTuple
 import numpy as np
 
 from skytab.catalog import SEED
-from skytab.learning.data import Block, Fit, TrainingData, parts_of
+from skytab.learning.data import BINS, Block, Fit, TrainingData
 from skytab.learning.model import ArrayModel
 from skytab.learning.trees import Tree, best_within_budget, gain_shares, summed_values
 from skytab.operators.blocks import merge_all
 
-_QUANTILE_SAMPLE_ROWS = 4096
 _THRESHOLDS_PER_FEATURE = 2
 _MOST_COUNTS_PER_PASS = 4_000_000
 
@@ -81,7 +80,8 @@ class _Candidates(NamedTuple):
         sides = np.stack([self.counts[:, None] - right, right], axis=2)
         large_enough = (sides @ np.ones(sides.shape[-1]) >= setting["min_leaf_rows"]).all(axis=2)
         gains = np.where(large_enough, _purity(sides) @ np.ones(2) - _purity(self.counts)[:, None], 0)
-        slots = best_within_budget(gains.max(axis=1), setting["max_leaves"] - len(self.tree.leaves))
+        budget = setting["max_leaves"] - len(self.tree.leaves) if setting["max_leaves"] else len(self.nodes)
+        slots = best_within_budget(gains.max(axis=1), budget)
         chosen = slots, gains[slots].argmax(axis=1)
         return _Splits(*chosen, gains[chosen], sides[chosen])
 
@@ -93,16 +93,18 @@ class _Sapling:
         self.fit, self.quantiles, self.random = fit, quantiles, np.random.default_rng([SEED, number])
         self.tree = Tree.single_leaf(class_sizes / class_sizes.sum())
         self.nodes, self.counts = np.zeros(1, np.intp), class_sizes[None].astype(float)
-        self.ranges = np.tile([0.0, 1.0], (1, quantiles.shape[1], 1))
+        self.ranges = np.tile([0.0, 1.0], (1, len(quantiles), 1))
 
     def propose(self) -> tuple[_Candidates, np.ndarray]:
         """Random candidates, and the quantile that each one's threshold stands for."""
-        width = self.quantiles.shape[1]
+        width = len(self.quantiles)
         subsets = self.random.random((len(self.nodes), width)).argsort()[:, : math.ceil(math.sqrt(width))]
         feature = subsets.repeat(_THRESHOLDS_PER_FEATURE, axis=1)
         bounds = np.take_along_axis(self.ranges, feature[..., None], axis=1)
         cuts = self.random.uniform(bounds[..., 0], bounds[..., 1])
-        threshold = self.quantiles[(cuts * (len(self.quantiles) - 1)).astype(int), feature]
+        below = np.minimum(cuts * BINS, BINS - 1).astype(int)
+        low, high = self.quantiles[feature, below], self.quantiles[feature, below + 1]
+        threshold = low + (cuts * BINS - below) * (high - low)
         return _Candidates(self.fit, self.tree, self.nodes, self.counts, feature, threshold), cuts
 
     def grow(self, candidates: _Candidates, cuts: np.ndarray, splits: _Splits) -> None:
@@ -135,10 +137,10 @@ def _deepen(data: TrainingData, saplings: Sequence[_Sapling]) -> None:
 
 
 def fit_extra_trees(data: TrainingData, fits: Sequence[Fit]) -> list[ExtraTreesModel]:
-    """Grow `trees` trees per fit, each on all of its rows, up to `max_depth` and `max_leaves`."""
-    quantiles = np.sort(data.sample(parts_of(fits), _QUANTILE_SAMPLE_ROWS), axis=0)
+    """Grow `trees` trees per fit, each on all of its rows, up to `max_depth` and, if one is set, `max_leaves`."""
+    edges = data.edges(fits)
     forests = [
-        [_Sapling(fit, number, data.class_sizes(fit.parts), quantiles) for number in range(fit.setting["trees"])]
+        [_Sapling(fit, number, data.class_sizes(fit.parts), edges[fit.parts]) for number in range(fit.setting["trees"])]
         for fit in fits
     ]
     counts_per_node = math.ceil(math.sqrt(data.width)) * _THRESHOLDS_PER_FEATURE * len(data.classes)

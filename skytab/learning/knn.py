@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,7 +14,8 @@ from skytab.functions.expressions import array_of, place_of_largest
 from skytab.learning.data import Fit, Setting, TrainingData
 from skytab.learning.model import Model
 from skytab.operators.neighbors import NeighborIndex
-from skytab.runtime import concurrently
+from skytab.operators.sampling import lowest_draws
+from skytab.runtime import checkpointed, concurrently
 
 _IS_WEIGHTED = {"uniform": "false", "distance": "true"}
 
@@ -56,31 +58,49 @@ class NeighborsModel(Model):
         return self.explain(df).drop("neighbors")
 
 
+def _at_most(points: DataFrame, rows: int, max_points: int | None) -> DataFrame:
+    return points if max_points is None else checkpointed(lowest_draws(points, rows, max_points))
+
+
 def fit_neighbors(data: TrainingData, fits: Sequence[Fit]) -> list[NeighborsModel]:
+    """All rows vote, unless `max_points` bounds them to a random choice.
+
+    Among dozens of features a search has to visit most points. A bound keeps its cost per query fixed.
+    """
+
     def points(fit: Fit) -> DataFrame:
-        return data.source.where(F.col("part").isin(list(fit.parts))).drop("part")
+        own = data.source.where(F.col("part").isin(list(fit.parts))).drop("part")
+        return _at_most(own, data.size(fit.parts), fit.setting["max_points"])
 
     return [NeighborsModel(points(fit), dict(fit.setting), data.width, len(data.classes)) for fit in fits]
 
 
 def validate_neighbors(data: TrainingData, settings: Sequence[Setting]) -> np.ndarray:
-    """The accuracy `[setting, fold]`, from one search per metric for all folds, counts and weightings."""
-    rows = data.rows.withColumnRenamed("part", "fold")
-    index = NeighborIndex(rows, data.width, max(setting["k"] for setting in settings), across_folds=True)
+    """Counts `[setting, fold, actual, predicted]`, from one search per metric for all folds, counts and weightings.
 
-    def accuracies(metric: str) -> list:
+    `max_points` are drawn from all folds, as for the final model, and each fold is scored by those of the others.
+    """
+    rows, classes = data.rows.withColumnRenamed("part", "fold"), len(data.classes)
+    k = max(setting["k"] for setting in settings)
+    indexes = {
+        bound: NeighborIndex(_at_most(rows, data.size(data.parts), bound), data.width, k, across_folds=True)
+        for bound in {setting["max_points"] for setting in settings}
+    }
+    search_of = itemgetter("max_points", "metric")
+
+    def count(search: tuple[int | None, str]) -> list:
         variants = array_of(
             f"struct({place} AS place, {setting['k']} AS k, {_IS_WEIGHTED[setting['weights']]} AS weighted)"
             for place, setting in enumerate(settings)
-            if setting["metric"] == metric
+            if search_of(setting) == search
         )
-        asked = index.join(rows, metric).selectExpr("fold", "label", "neighbors", f"inline({variants})")
-        voted = asked.selectExpr("place", "fold", "label", _votes("k", "weighted", len(data.classes)))
-        accuracy = f"count_if({place_of_largest('votes')} = label) / count(*)"
-        return voted.groupBy("place", "fold").agg(F.expr(accuracy)).collect()
-
-    scores = np.zeros((len(settings), len(data.parts)))
-    for found in concurrently(data.spark, accuracies, {setting["metric"] for setting in settings}):
-        for place, fold, accuracy in found:
-            scores[place, data.parts.index(fold)] = accuracy
-    return scores
+        bound, metric = search
+        asked = indexes[bound].join(rows, metric).selectExpr("fold", "label", "neighbors", f"inline({variants})")
+        voted = asked.selectExpr("place", "fold", "label", _votes("k", "weighted", classes))
+        return voted.groupBy("place", "fold", "label", F.expr(place_of_largest("votes"))).count().collect()
+
+    counts = np.zeros((len(settings), len(data.parts), classes, classes), np.int64)
+    for found in concurrently(data.spark, count, set(map(search_of, settings))):
+        for place, fold, actual, predicted, n in found:
+            counts[place, data.parts.index(fold), actual, predicted] = n
+    return counts

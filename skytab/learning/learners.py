@@ -25,7 +25,8 @@ Grid = Mapping[str, Sequence]
 class Learner:
     """A way of fitting models. A routine run searches `short_grid`; `full_grid` is for a thorough one.
 
-    `validate` is set where all folds can be scored more cheaply than by fitting a model for each.
+    Both grids hold the default setting, so tuning never ends on a model that validates worse than it.
+    `validate` is set where the confusions of all folds are cheaper to count than by fitting a model for each.
     """
 
     algorithm: Callable[[TrainingData, Sequence[Fit]], Sequence[Model]]
@@ -59,7 +60,6 @@ def settings_of(grid: Grid) -> list[Setting]:
 
 _ENSEMBLE_SIZES = [100, 200, 300]
 _SHARES = [0.8, 0.9, 1.0]
-_DEEPER = {"iterations": 30, "rate": 0.3, "max_depth": 6}
 
 
 def _booster(full_grid: Grid, **defaults) -> Learner:
@@ -75,7 +75,7 @@ def _booster(full_grid: Grid, **defaults) -> Learner:
     return Learner(
         fit_boosting,
         plain | defaults,
-        short_grid={"iterations": [15, 30], "rate": [0.3]},
+        short_grid={"rate": [0.1, 0.2]},
         full_grid={"iterations": _ENSEMBLE_SIZES, "rate": [0.01, 0.1, 0.2], **full_grid},
         needs_scaling=False,
     )
@@ -91,7 +91,7 @@ LEARNERS = {
     ),
     "svm": Learner(
         fit_svm,
-        {"c": 1.0, "kernel": "rbf", "gamma": None},
+        {"c": 1.0, "kernel": "rbf", "gamma": None, "landmarks": 128},
         short_grid={"c": [1.0, 10.0]},
         full_grid={
             "c": [0.1, 1.0, 10.0, 100.0],
@@ -101,7 +101,7 @@ LEARNERS = {
     ),
     "knn": Learner(
         fit_neighbors,
-        {"metric": "euclidean", "k": 5, "weights": "uniform"},
+        {"metric": "euclidean", "k": 5, "weights": "uniform", "max_points": None},
         short_grid={"k": [5, 11], "weights": ["uniform", "distance"]},
         full_grid={"metric": ["euclidean", "manhattan"], "k": [3, 5, 7, 9, 11], "weights": ["uniform", "distance"]},
         validate=validate_neighbors,
@@ -123,7 +123,7 @@ LEARNERS = {
     "random_forest": Learner(
         fit_random_forest,
         {"trees": 100, "max_depth": 10, "min_leaf_rows": 1, "split_features": "sqrt", "impurity": "gini", "bins": 32},
-        short_grid={"trees": [30], "max_depth": [5, 8]},
+        short_grid={"min_leaf_rows": [1, 4]},
         full_grid={
             "trees": _ENSEMBLE_SIZES,
             "max_depth": [10, 20, 30],
@@ -134,8 +134,8 @@ LEARNERS = {
     ),
     "extra_trees": Learner(
         fit_extra_trees,
-        {"trees": 100, "max_depth": 10, "max_leaves": 8192, "min_split_rows": 2, "min_leaf_rows": 1},
-        short_grid={"trees": [30], "max_depth": [7, 10]},
+        {"trees": 100, "max_depth": 10, "max_leaves": None, "min_split_rows": 2, "min_leaf_rows": 1},
+        short_grid={"min_leaf_rows": [1, 4]},
         full_grid={
             "trees": _ENSEMBLE_SIZES,
             "max_depth": [10, 20, 30],
@@ -146,12 +146,12 @@ LEARNERS = {
     ),
     "gradient_boosting": _booster({"max_depth": [3, 5, 7], "row_share": _SHARES}),
     "column_sampled_boosting": _booster(
-        {"max_depth": [3, 5, 7], "row_share": _SHARES, "feature_share": _SHARES}, **_DEEPER, feature_share=0.8
+        {"max_depth": [3, 5, 7], "row_share": _SHARES, "feature_share": _SHARES}, max_depth=5, feature_share=0.8
     ),
     "leaf_limited_boosting": _booster(
-        {"max_depth": [5, 10, 15], "max_leaves": [31, 50, 100], "row_share": _SHARES}, **_DEEPER, max_leaves=31
+        {"max_depth": [6, 10, 15], "max_leaves": [31, 50, 100], "row_share": _SHARES}, max_depth=6, max_leaves=31
     ),
-    "penalized_boosting": _booster({"max_depth": [4, 6, 8], "leaf_penalty": [1, 3, 5]}, **_DEEPER, leaf_penalty=3),
+    "penalized_boosting": _booster({"max_depth": [4, 6, 8], "leaf_penalty": [1, 3, 5]}, max_depth=6, leaf_penalty=3),
 }
 
 BOOSTING_VARIANTS = ("column_sampled_boosting", "leaf_limited_boosting", "penalized_boosting")

@@ -7,12 +7,13 @@ from collections.abc import Callable, Sequence
 import numpy as np
 
 from skytab.learning.data import Block, TrainingData
+from skytab.learning.model import CannotFit
 from skytab.operators.blocks import merge_all
 
 # The summed loss of a problem at given weights, with its gradient and its Hessian.
 Expansion = tuple[float, np.ndarray, np.ndarray]
 
-_MOST_PASSES = 60
+_MOST_PASSES = 300
 _LASSO_REFINEMENTS = 40
 
 
@@ -74,7 +75,7 @@ def minimize(
 
     current = dict(enumerate(problems))
     for _ in range(_MOST_PASSES):
-        if all(problem.solved for problem in current.values()):
-            break
         current |= step({number: problem for number, problem in current.items() if not problem.solved})
-    return [problem.weights for problem in current.values()]
+        if all(problem.solved for problem in current.values()):
+            return [problem.weights for problem in current.values()]
+    raise CannotFit(f"Newton's method has not converged after {_MOST_PASSES} passes.")

@@ -1,6 +1,6 @@
 """Kernel support vector machines with calibrated probabilities.
 
-The kernel is approximated through a fixed number of landmark rows (Williams and Seeger, 2001).
+The kernel is approximated through a chosen number of landmark rows (Williams and Seeger, 2001).
 That leaves a linear problem in which every training row counts. Each class is separated from the
 rest under a hinge loss with a rounded corner (Chapelle, 2007), and a logistic model on the margins
 of the same rows turns them into probabilities.
@@ -10,16 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
-from skytab.learning.data import Block, Fit, TrainingData, parts_of
+from skytab.learning.data import Block, Fit, TrainingData
 from skytab.learning.logistic import LogisticModel, fit_on_inputs, with_intercept
 from skytab.learning.model import ArrayModel
 from skytab.learning.newton import Expansion, Problem, minimize
 
-LANDMARKS = 128
-
 _CORNER = 0.5
 _CALIBRATION = {"c": 1.0, "penalty": "l2"}
 
@@ -76,14 +75,22 @@ def _hinge_expansion(mapped: np.ndarray, sides: np.ndarray, plane: np.ndarray) -
     return slope @ (deficit - _CORNER * slope), -(slope * sides) @ mapped, curved.T @ curved / (2 * _CORNER)
 
 
+def _kernel_maps(data: TrainingData, fits: Sequence[Fit]) -> list[KernelMap]:
+    """Each fit's map, through random rows of its own parts. Fits that differ only in their cost share one."""
+
+    @cache
+    def through(parts: tuple[int, ...], landmarks: int, kernel: str, gamma: float | None) -> KernelMap:
+        return KernelMap.through(np.unique(data.sample(parts, landmarks), axis=0), kernel, gamma or 1 / data.width)
+
+    return [through(parts, setting["landmarks"], setting["kernel"], setting["gamma"]) for setting, parts in fits]
+
+
 def fit_svm(data: TrainingData, fits: Sequence[Fit]) -> list[SupportVectorModel]:
-    """Fit with cost `c` and the given `kernel`; a `gamma` of None means one over the number of features."""
-    classes = len(data.classes)
-    drawn = data.sample(parts_of(fits), 2 * LANDMARKS)
-    landmarks = drawn[np.sort(np.unique(drawn, axis=0, return_index=True)[1])[:LANDMARKS]]
-    kernels = [(fit.setting["kernel"], fit.setting["gamma"] or 1 / data.width) for fit in fits]
-    distinct_maps = {kernel: KernelMap.through(landmarks, *kernel) for kernel in set(kernels)}
-    maps = [distinct_maps[kernel] for kernel in kernels]
+    """Fit with cost `c` and the given `kernel`; a `gamma` of None means one over the number of features.
+
+    More `landmarks` approximate the kernel better, at a cost per row that grows with their square.
+    """
+    classes, maps = len(data.classes), _kernel_maps(data, fits)
 
     def map_block(block: Block, numbers: Sequence[int]) -> list[np.ndarray]:
         mapped = {kernel_map: kernel_map(block.x) for kernel_map in {maps[number] for number in numbers}}

@@ -57,6 +57,23 @@ def deal_rows(df: DataFrame, rows: int, width: int) -> DataFrame:
     return checkpointed(df.repartition(tasks, "id").sortWithinPartitions(F.xxhash64("id")))
 
 
+def map_random_groups(
+    df: DataFrame, rows: int, width: int, groups: int, convert: Callable[[pa.Table], Value]
+) -> RDD[Value]:
+    """One Python object for each of so many random `groups` of rows, each in the order of its unique `id`.
+
+    Unlike Arrow batches, the groups depend on nothing but the ids, however many tasks share them.
+    """
+    ship_library(df.sparkSession)
+
+    def pack(group: pa.Table) -> pa.Table:
+        return pa.table({"packed": [pickle.dumps(convert(group.sort_by("id")))]})
+
+    tasks = min(groups, task_count(df.sparkSession, rows, _LEAST_ROWS_PER_TASK, _MOST_VALUES_PER_TASK // width))
+    dealt = df.withColumn("_group", F.pmod(F.hash("id"), F.lit(groups))).repartitionById(tasks, "_group")
+    return dealt.groupBy("_group").applyInArrow(pack, "packed binary").rdd.map(lambda row: pickle.loads(row.packed))
+
+
 def cached(blocks: RDD[Value]) -> RDD[Value]:
     return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 

@@ -84,21 +84,21 @@ def _cluster_sums(points: _Points, runs: Sequence[np.ndarray]) -> list[np.ndarra
 def _settle(blocks: RDD[_Points], runs: list[np.ndarray]) -> list[Clustering]:
     """Lloyd's iteration; a run leaves as soon as its centers lie at the means of their points."""
     settled = []
-    for passes_left in reversed(range(_MOST_PASSES)):
-        if not runs:
-            break
+    for _ in range(_MOST_PASSES):
         totals = merge_all(blocks.map(lambda points, current=runs: _cluster_sums(points, current)))
         moving = []
         for centers, total in zip(runs, totals):
             sizes, norms, sums = total[:, :1], total[:, 1], total[:, 2:]
             means = np.where(sizes > 0, sums / np.maximum(sizes, 1), centers)
-            if passes_left and np.linalg.norm(means - centers, axis=1).max() > _SETTLED_SHIFT:
+            if np.linalg.norm(means - centers, axis=1).max() > _SETTLED_SHIFT:
                 moving.append(means)
             else:
                 inertia = norms.sum() + (centers * (sizes * centers - 2 * sums)).sum()
                 settled.append(Clustering(centers, sizes[:, 0].astype(np.int64), max(0.0, float(inertia))))
+        if not moving:
+            return settled
         runs = moving
-    return settled
+    raise RuntimeError(f"{len(runs)} clusterings have not settled after {_MOST_PASSES} passes.")
 
 
 def best_clusterings(

@@ -109,13 +109,17 @@ def score_report(matrices: DataFrame, classes: Sequence[str] = CLASSES) -> DataF
     return per_class.union(model_scores(matrices).selectExpr("model", summaries, "n"))
 
 
+def weighted_roc_areas(areas: DataFrame) -> DataFrame:
+    """Each model's `roc_auc`: the areas of its classes, weighted by their support."""
+    return areas.groupBy("model").agg(F.expr("sum(roc_auc * positives) / sum(positives) AS roc_auc"))
+
+
 def compare_models(matrices: DataFrame, areas: DataFrame) -> DataFrame:
     """One row per model with its support-weighted scores and ROC area, given the areas per class."""
-    roc_auc = areas.groupBy("model").agg(F.expr("sum(roc_auc * positives) / sum(positives) AS roc_auc"))
     scores = model_scores(matrices).selectExpr(
         "model", "n", "accuracy", "precision_weighted AS precision", "accuracy AS recall", "f1_weighted AS f1"
     )
-    return scores.join(roc_auc, "model", "left")
+    return scores.join(weighted_roc_areas(areas), "model", "left")
 
 
 def _by_metric(comparison: DataFrame, metric: str) -> list:

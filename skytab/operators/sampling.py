@@ -1,6 +1,7 @@
-"""Bounded samples from which bin edges and partition bounds are chosen.
+"""Bounded samples.
 
-A sample only ever steers how the work is cut; the work itself covers all rows.
+Most only steer how work is cut, and never show in a result. The two that shape a model are settings of their
+learners: the `landmarks` of a support vector machine and the `max_points` of a nearest-neighbor vote.
 """
 
 from __future__ import annotations
@@ -8,6 +9,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skytab.catalog import SEED
 from skytab.functions.arrays import to_matrix
@@ -19,15 +21,15 @@ def sample_rows(df: DataFrame, rows: int, size: int, seed: int = SEED) -> pd.Dat
     return df.sample(size / max(rows, size), seed).limit(2 * size).toArrow().to_pandas()
 
 
-def sample_vectors(df: DataFrame, width: int, rows: int, size: int, seed: int = SEED) -> np.ndarray:
-    """At most `size` of the `features` arrays of a table of about `rows` rows, in random order.
+def lowest_draws(df: DataFrame, rows: int, size: int, seed: int = SEED) -> DataFrame:
+    """At most `size` of a table's about `rows` rows, in a random order that depends only on the seed and `id`."""
+    draw, share = uniform(seed, text("sample"), "id"), (1.25 * size + 50) / max(rows, 1)
+    return df.where(f"{draw} < {number(share)}").orderBy(F.expr(draw)).limit(size)
 
-    The choice depends on the seed and the `id` column, not on the layout. Null elements become NaN.
-    """
-    share = (1.25 * size + 50) / max(rows, 1)
-    drawn = df.selectExpr("features", f"{uniform(seed, text('sample'), 'id')} AS draw")
-    chosen = drawn.where(f"draw < {number(share)}").orderBy("draw").limit(size)
-    return to_matrix(chosen.toArrow()["features"], width)
+
+def sample_vectors(df: DataFrame, width: int, rows: int, size: int, seed: int = SEED) -> np.ndarray:
+    """The `features` arrays of the `lowest_draws` as a matrix. Null elements become NaN."""
+    return to_matrix(lowest_draws(df.select("id", "features"), rows, size, seed).toArrow()["features"], width)
 
 
 def equal_frequency_edges(values: np.ndarray, bins: int) -> np.ndarray:

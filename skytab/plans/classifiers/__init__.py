@@ -18,7 +18,7 @@ from skytab.learning.data import TrainingData
 from skytab.learning.experiments import TRAIN, classify_held_out, fit_classifiers, folded_data
 from skytab.learning.learners import LEARNERS
 from skytab.learning.model import CannotFit, Model, NoTrainingRows
-from skytab.learning.network_training import Schedule, fit_networks, fit_stack
+from skytab.learning.network_training import fit_networks, fit_stack
 from skytab.learning.networks import ARCHITECTURES
 from skytab.learning.store import ModelStore
 from skytab.operators.neighbors import NeighborIndex
@@ -29,7 +29,6 @@ from skytab.runtime import checkpointed, concurrently, scratch_path, small_table
 from skytab.sources.tables import read_catalog, read_table
 
 _VERDICT = "p_galaxy double, p_qso double, p_star double, predicted string"
-_SHORT_SCHEDULE = Schedule(epochs=15, rate_patience=2)
 _NEIGHBOR_SLACK = 0.5
 
 
@@ -45,7 +44,7 @@ def _classical(name: str) -> Callable[[TrainingData], Model]:
 
 
 def _network(name: str) -> Callable[[TrainingData], Model]:
-    return lambda data: next(fit_networks(data, {name: ARCHITECTURES[name]}, TRAIN, schedule=_SHORT_SCHEDULE))[1]
+    return lambda data: next(fit_networks(data, {name: ARCHITECTURES[name]}, TRAIN))[1]
 
 
 def logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +94,7 @@ def autoencoder_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stacked_network_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """A final network on what three others have learned, with their own choices."""
-    return _held_out(
-        spark, data_dir, lambda data: fit_stack(data, TRAIN, schedule=_SHORT_SCHEDULE), "base_predicted array<string>"
-    )
+    return _held_out(spark, data_dir, lambda data: fit_stack(data, TRAIN), "base_predicted array<string>")
 
 
 def _complete_detections(spark: SparkSession, data_dir: str) -> DataFrame:

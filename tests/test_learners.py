@@ -4,10 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from skytab.learning import boosting
+from skytab.learning import boosting, newton
 from skytab.learning.data import Fit, TrainingData
-from skytab.learning.learners import LEARNERS, learners_named
-from skytab.learning.model import Classifier, NoTrainingRows, log_loss
+from skytab.learning.learners import LEARNERS, learners_named, settings_of
+from skytab.learning.model import CannotFit, Classifier, NoTrainingRows, log_loss
 from skytab.learning.network_training import Schedule, fit_networks, fit_stack
 from skytab.learning.networks import Architecture, Dropout, Network
 from skytab.learning.store import ModelStore
@@ -79,9 +79,46 @@ def test_stacked_networks_predict_alike_after_loading(data, table, tmp_path):
 def test_fits_that_share_passes_equal_separate_fits(data, rows, name):
     x, _ = features_and_labels(rows, TEST)
     shared = LEARNERS[name].fit_many(data, [Fit(quick(name), (0,)), Fit(quick(name), TRAIN)])
-    alone = LEARNERS[name].fit(data, TRAIN, **quick(name))
-    np.testing.assert_allclose(shared[1].probabilities(x), alone.probabilities(x), atol=1e-9)
-    assert not np.allclose(shared[0].probabilities(x), alone.probabilities(x))
+    for model, parts in zip(shared, [(0,), TRAIN]):
+        alone = LEARNERS[name].fit(data, parts, **quick(name))
+        np.testing.assert_allclose(model.probabilities(x), alone.probabilities(x), atol=1e-9)
+    assert not np.allclose(shared[0].probabilities(x), shared[1].probabilities(x))
+
+
+@pytest.mark.parametrize("name", LEARNERS)
+def test_both_grids_hold_the_default_setting_and_no_shrunken_ensemble(name):
+    learner = LEARNERS[name]
+    for grid in (learner.short_grid, learner.full_grid):
+        settings = [learner.complete(setting) for setting in settings_of(grid)]
+        assert learner.defaults in settings and len(settings) >= 2
+        assert all(setting.get(size, 100) >= 100 for setting in settings for size in ("trees", "iterations"))
+
+
+def test_a_solver_that_has_not_converged_says_so(data, monkeypatch):
+    monkeypatch.setattr(newton, "_MOST_PASSES", 2)
+    with pytest.raises(CannotFit, match="not converged"):
+        LEARNERS["logistic_regression"].fit(data, TRAIN)
+
+
+def test_landmarks_and_neighbor_points_are_bounded_by_their_settings(data):
+    assert len(LEARNERS["svm"].fit(data, TRAIN, landmarks=20).kernel_map.landmarks) == 20
+    bounded = LEARNERS["knn"].fit(data, TRAIN, max_points=100)
+    (counts,) = confusions(data, [(bounded, TEST)])
+    assert bounded.points.count() == 100 and counts.sum() == data.size(TEST) and accuracy(counts) > 0.9
+    assert LEARNERS["knn"].fit(data, TRAIN).points.count() == data.size(TRAIN)
+
+
+def test_many_replicas_learn_well_and_alike_on_any_number_of_tasks(table, rows, monkeypatch):
+    x, labels = features_and_labels(rows, TEST)
+    schedule, found = Schedule(epochs=12, batch_rows=4, replica_rows=20), []
+    for tasks in (1, 4):
+        monkeypatch.setattr(blocks, "task_count", lambda *_, tasks=tasks: tasks)
+        with TrainingData.of(table.repartition(tasks), Scaler.identity(NAMES), "part", KINDS, target="kind") as own:
+            ((_, network, _),) = fit_networks(own, {"net": Architecture((32, 16))}, TRAIN, schedule=schedule)
+            assert (own.random_blocks(30).getNumPartitions(), own.random_blocks(30).count()) == (tasks, 30)
+        found.append(network.probabilities(x))
+    np.testing.assert_allclose(*found, atol=1e-6)
+    assert (found[0].argmax(axis=1) == labels).mean() > 0.9
 
 
 @pytest.mark.parametrize(("penalty", "lasso"), [("l1", 1), ("elasticnet", 0.5), ("l2", 0)])
@@ -156,7 +193,7 @@ def test_lost_blocks_are_rebuilt_exactly(data):
         return next(fit_networks(data, {"net": Architecture((8,))}, TRAIN, schedule=Schedule(epochs=2)))[1].weights
 
     before = weights()
-    data.blocks.unpersist(blocking=True)
+    data.random_blocks(1).unpersist(blocking=True)
     assert np.array_equal(weights(), before)
 
 
