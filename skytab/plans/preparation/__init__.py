@@ -7,7 +7,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from skytab.catalog import ID_COLUMNS, KEY, MAIN_FEATURES, MEASURES, POSITION, TARGET
-from skytab.functions.columns import numeric_columns
+from skytab.functions.columns import numeric_columns, string_columns
 from skytab.functions.expressions import quoted, text_list
 from skytab.jobs.prepare import clean_and_record, prepare
 from skytab.operators.cleaning import (
@@ -27,7 +27,7 @@ from skytab.operators.resampling import Resampler, class_balance
 from skytab.operators.scaling import Scaler
 from skytab.operators.splitting import HELD_OUT_SHARE, training_objects, with_folds, with_split
 from skytab.plans import scratch_run
-from skytab.runtime import checkpointed, small_table
+from skytab.runtime import checkpointed, small_table, staged
 from skytab.sources.tables import import_csv, read_catalog, read_table
 
 
@@ -56,7 +56,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_median_and_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row, with gaps in measures filled by the exact median and in texts by the commonest value."""
     catalog = read_catalog(spark, data_dir)
-    return fill_texts(fill_with_medians(catalog, MEASURES), most_frequent(catalog, ["field", "campaign", TARGET]))
+    return fill_texts(fill_with_medians(catalog, MEASURES), most_frequent(catalog, string_columns(catalog)))
 
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +75,11 @@ def approx_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The trimmed table is the partition `kept=true` of the written `objects`.
     """
-    catalog = read_catalog(spark, data_dir)
-    fences = approximate_fences(catalog.select(KEY, *MAIN_FEATURES).distinct(), MAIN_FEATURES)
+    objects = staged(read_catalog(spark, data_dir).distinct())
+    fences = approximate_fences(objects, MAIN_FEATURES)
     with scratch_run(spark, "trimming") as run:
         run.write_json("fences.json", {name: bounds._asdict() for name, bounds in fences.items()})
-        flagged = run.write_table("objects", flag_outliers(catalog.distinct(), fences), partition_by=["kept"])
+        flagged = run.write_table("objects", flag_outliers(objects, fences), partition_by=["kept"])
     return flagged.select(KEY, "outlier_features", "kept")
 
 

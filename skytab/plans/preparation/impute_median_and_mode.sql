@@ -6,7 +6,7 @@ WITH finite AS (
 ), modes AS (
     SELECT name, first(value ORDER BY n DESC, value) AS value
     FROM (SELECT name, value, count(*) AS n
-          FROM sky_objects UNPIVOT (value FOR name IN (field, campaign, class)) GROUP BY ALL)
+          FROM sky_objects UNPIVOT (value FOR name IN (field, campaign, remarks, class)) GROUP BY ALL)
     GROUP BY name
 )
 SELECT objid,
@@ -15,6 +15,6 @@ SELECT objid,
        run,
        coalesce(field, (SELECT value FROM modes WHERE name = 'field')) AS field,
        coalesce(campaign, (SELECT value FROM modes WHERE name = 'campaign')) AS campaign,
-       remarks,
+       coalesce(remarks, (SELECT value FROM modes WHERE name = 'remarks')) AS remarks,
        coalesce(class, (SELECT value FROM modes WHERE name = 'class')) AS class
 FROM finite
