@@ -13,6 +13,7 @@ from skytab.operators.clustering import elbow_table
 from skytab.operators.components import PrincipalComponents
 from skytab.operators.correlation import pearson
 from skytab.operators.engineering import engineer
+from skytab.operators.organizing_map import OrganizingMap
 from skytab.operators.rank_correlation import kendall, spearman
 from skytab.runtime import checkpointed
 from skytab.sources.tables import read_catalog
@@ -70,10 +71,20 @@ def mutual_information_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return relevance.information_ranking(checkpointed(objects), MEASURES)
 
 
+def _complete_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    complete = read_catalog(spark, data_dir).where(all_finite(MAIN_FEATURES))
+    return checkpointed(complete.select(KEY, TARGET, *MAIN_FEATURES).distinct())
+
+
+def nonlinear_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete object on a self-organizing map, where those with similar bands and redshift lie together."""
+    objects = _complete_objects(spark, data_dir)
+    return OrganizingMap.fit(objects, MAIN_FEATURES).project(objects).drop(*MAIN_FEATURES)
+
+
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete object on the first two principal components of its bands and redshift."""
-    complete = read_catalog(spark, data_dir).where(all_finite(MAIN_FEATURES))
-    objects = checkpointed(complete.select(KEY, TARGET, *MAIN_FEATURES).distinct())
+    objects = _complete_objects(spark, data_dir)
     return PrincipalComponents.fit(objects, MAIN_FEATURES).project(objects).drop(*MAIN_FEATURES)
 
 

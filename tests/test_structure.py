@@ -1,10 +1,11 @@
-"""Principal components and clusters."""
+"""Principal components, the self-organizing map and clusters."""
 
 import numpy as np
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import Vectors
 
+from skytab.operators import clustering
 from skytab.operators.clustering import elbow
 from skytab.plans import statistics
 from tests import brute_force
@@ -57,3 +58,29 @@ def test_the_elbow_is_one_past_the_sharpest_bend(spark, flat):
     assert elbow([2, 3, 4, 5, 6], [100, 40, 30, 25, 22]) == 4
     assert elbow([2, 3], [100, 40]) is None
     assert statistics.kmeans_elbow(spark, flat).isEmpty()
+
+
+def test_a_clustering_that_has_not_settled_is_an_error(spark, small, monkeypatch):
+    monkeypatch.setattr(clustering, "_MOST_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        statistics.kmeans_elbow(spark, small)
+
+
+@pytest.mark.parametrize("data", ["small", "medium"])
+def test_neighbors_on_the_map_are_near_in_their_features(spark, request, data):
+    folder = request.getfixturevalue(data)
+    rows = brute_force.catalog(folder).drop_duplicates("objid").dropna(subset=brute_force.FEATURES).sort_values("objid")
+    found = statistics.nonlinear_projection(spark, folder).toPandas().sort_values("objid")
+    assert found.objid.tolist() == rows.objid.tolist()
+
+    x, places, n = brute_force.standardised(rows[brute_force.FEATURES]).to_numpy(), found[["x", "y"]], len(rows)
+    asked = np.arange(0, n, n // 500)
+    ranks = brute_force.distances(x[asked], x).argsort().argsort()
+    beside = brute_force.nearest(brute_force.distances(places.to_numpy()[asked], places.to_numpy()), 16)[:, 1:]
+    excess = np.maximum(np.take_along_axis(ranks, beside, axis=1) - 15, 0)
+    assert 1 - 2 * excess.mean() / (2 * n - 46) >= 0.97
+
+
+def test_equal_objects_share_a_place_and_an_empty_catalog_has_an_empty_map(spark, flat, empty):
+    assert len({row[2:] for row in statistics.nonlinear_projection(spark, flat).collect()}) == 1
+    assert statistics.nonlinear_projection(spark, empty).isEmpty()
