@@ -9,23 +9,25 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytab.catalog import KEY
-from skytab.jobs.classify import ClassificationSettings, classify_exports, classify_new_rows
+from skytab.catalog import CLASSES, KEY, TARGET
+from skytab.jobs.classify import ClassificationSettings, classify_exports
 from skytab.jobs.dashboard import build_dashboard
 from skytab.jobs.ingest import ingest
 from skytab.jobs.prepare import PreparationSettings
 from skytab.jobs.report import evaluate_and_report
+from skytab.jobs.scoring import COMBINATIONS, TrainedJob
+from skytab.jobs.training import GRIDS
 from skytab.learning.learners import LEARNERS
 from skytab.learning.network_training import Schedule
 from skytab.learning.networks import ARCHITECTURES
 from skytab.learning.store import ModelStore
+from skytab.learning.validation import SCORINGS
 from skytab.plans import all_queries
 from skytab.session import build_session
 from skytab.sources import files
-from skytab.sources.exports import read_lines
+from skytab.sources.exports import Layout, read_lines, write_exports
 from skytab.sources.results import publish
 from skytab.sources.synthetic import synthetic_catalog
-from skytab.sources.tables import export_csv
 from skytab.streaming.arrivals import Arrivals
 from skytab.streaming.jobs import ClassificationStream, FeatureStream, MetricsStream, QualityStream
 
@@ -39,10 +41,17 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _layout(options: argparse.Namespace) -> Layout:
+    """The usual catalog's columns, unless a schema is named: then nothing is assumed but what the options say."""
+    if options.schema is None:
+        return Layout(ids=options.ids or Layout.ids, key=options.key or Layout.key, target=options.target)
+    return Layout(None if options.schema == "infer" else options.schema, options.ids, options.key, options.target)
+
+
 def _sample(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write an invented catalog as CSV, to try the other jobs on."""
     catalog = synthetic_catalog(spark, options.rows)
-    export_csv(catalog, options.output)
+    write_exports(catalog, options.output)
     return catalog
 
 
@@ -50,14 +59,14 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn CSV exports into a typed table, setting unreadable lines aside."""
     lines = read_lines(spark, options.input)
     with publish(spark, options.output) as run:
-        return ingest(lines, run)
+        return ingest(lines, run, _layout(options))
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the table behind each dashboard view of CSV exports."""
     lines = read_lines(spark, options.input)
     with publish(spark, options.output) as run:
-        return build_dashboard(lines, run)
+        return build_dashboard(lines, run, _layout(options))
 
 
 def _classify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -69,20 +78,33 @@ def _classify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
             feature_count=options.features,
             test_share=options.test_share,
             fit_on_train=options.fit_on_train,
+            layout=_layout(options),
+            classes=options.classes,
         ),
         models=options.models,
         folds=options.folds,
-        full_grid=options.full_grid,
+        grid=options.grid,
+        scoring=options.scoring,
+        knn_points=options.knn_points or None,
         networks=options.networks,
-        schedule=Schedule(epochs=options.epochs, dropout=options.dropout),
+        schedule=Schedule(
+            options.epochs, dropout=options.dropout, batch_rows=options.batch_rows, replica_rows=options.replica_rows
+        ),
     )
     return classify_exports(spark, options.input, options.output, settings).orderBy("position")
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Classify a Parquet table with the models that `classify` saved."""
-    rows = _read_parquet(spark, options.input)
-    return classify_new_rows(rows, options.keep, options.trained, options.output, options.models)
+    rows, trained = _read_parquet(spark, options.input), TrainedJob.open(spark, options.trained)
+    with publish(spark, options.output) as run:
+        return trained.classify(rows, options.keep, run, options.models, options.combine)
+
+
+def _score_exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Classify CSV exports with the models that `classify` saved."""
+    trained = TrainedJob.open(spark, options.trained)
+    return trained.classify_lines(read_lines(spark, options.input), options.output, options.models, options.combine)
 
 
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -100,7 +122,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _arrivals(spark: SparkSession, options: argparse.Namespace) -> Arrivals:
-    return Arrivals(spark, options.input, options.files_per_batch, options.interval)
+    return Arrivals(spark, options.input, options.bytes_per_batch, options.interval)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -127,8 +149,13 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     job(_sample, "output").add_argument("--rows", type=int, default=1000)
-    for command in (_ingest, _dashboard, _evaluate):
-        job(command, "input", "output")
+    job(_evaluate, "input", "output")
+    classify = job(_classify, "input", "output")
+    for options in (job(_ingest, "input", "output"), job(_dashboard, "input", "output"), classify):
+        options.add_argument("--schema", help='such as "id bigint, g double", or "infer"; default: the usual catalog')
+        options.add_argument("--ids", nargs="+", default=(), help="columns that are never filled, trimmed or features")
+        options.add_argument("--key", help="reject the lines that lack this column")
+        options.add_argument("--target", default=TARGET)
 
     queries, query = all_queries(), job(_query, "input", "output")
     query.add_argument("--name", required=True, choices=queries, metavar="QUERY")
@@ -136,10 +163,14 @@ def build_parser() -> argparse.ArgumentParser:
     query.epilog = "\n".join(f"{name}: {function.__doc__.splitlines()[0]}" for name, function in queries.items())
 
     usual = ClassificationSettings()
-    classify = job(_classify, "input", "output")
+    classify.add_argument("--classes", nargs="+", default=CLASSES)
     classify.add_argument("--models", nargs="*", choices=LEARNERS, default=usual.models)
     classify.add_argument("--networks", nargs="*", choices=ARCHITECTURES, default=usual.networks)
-    classify.add_argument("--full-grid", action="store_true", help="search every setting, not just a few")
+    classify.add_argument("--grid", choices=GRIDS, default=usual.grid, help="how many settings to search")
+    classify.add_argument("--scoring", choices=SCORINGS, default=usual.scoring, help="what tuning maximises")
+    classify.add_argument("--knn-points", type=int, default=usual.knn_points, help="rows that knn keeps; 0 for all")
+    classify.add_argument("--batch-rows", type=int, default=usual.schedule.batch_rows)
+    classify.add_argument("--replica-rows", type=int, default=usual.schedule.replica_rows)
     classify.add_argument("--folds", type=int, default=usual.folds)
     classify.add_argument("--epochs", type=int, default=usual.schedule.epochs)
     classify.add_argument("--dropout", type=float, default=usual.schedule.dropout)
@@ -150,8 +181,10 @@ def build_parser() -> argparse.ArgumentParser:
     classify.add_argument("--fit-on-train", action="store_true", help="scale and select by training rows only")
 
     score = job(_score, "input", "output")
-    score.add_argument("--trained", required=True, help="the output folder of `classify`")
-    score.add_argument("--models", nargs="+", help="default: all saved models")
+    for options in (score, job(_score_exports, "input", "output")):
+        options.add_argument("--trained", required=True, help="the output folder of `classify`")
+        options.add_argument("--models", nargs="+", help="default: all saved models")
+        options.add_argument("--combine", choices=COMBINATIONS, default="vote")
     score.add_argument("--keep", nargs="+", default=[KEY], help="columns to carry into the predictions")
 
     stream, stream_classes = job(_stream, "input", "output"), job(_stream_classes, "input", "output")
@@ -159,7 +192,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream_classes.add_argument("--store", required=True, help="a folder of saved models")
     stream_classes.add_argument("--model", required=True)
     for options in (stream, stream_classes):
-        options.add_argument("--files-per-batch", type=int, default=Arrivals.files_per_batch)
+        options.add_argument("--bytes-per-batch", type=int, default=Arrivals.bytes_per_batch)
         options.add_argument("--interval", help='such as "1 minute"; default: stop when no file is left')
     return parser
 

@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytab.catalog import BANDS, ID_COLUMNS, KEY, POSITION, TARGET
+from skytab.catalog import BANDS, POSITION
 from skytab.functions.columns import available_columns, numeric_columns
+from skytab.functions.expressions import quoted
 from skytab.jobs.ingest import ingest
 from skytab.jobs.prepare import clean_and_record
 from skytab.operators import diagrams, distributions
@@ -16,38 +17,42 @@ from skytab.operators.correlation import pearson
 from skytab.operators.engineering import engineer
 from skytab.operators.profiling import preview, summarize_features
 from skytab.runtime import small_table
-from skytab.sources.exports import LINE_COLUMNS
+from skytab.sources.exports import LINE_COLUMNS, Layout
 from skytab.sources.results import Run
 
 
-def catalog_views(table: DataFrame, target: str = TARGET) -> dict[str, Callable[[], DataFrame]]:
-    """The color, redshift and position views, by name; a view whose columns are absent is left out."""
-    by_class = target if target in table.columns else None
+def catalog_views(table: DataFrame, run: Run, layout: Layout = Layout()) -> dict[str, Callable[[], DataFrame]]:
+    """The color, redshift and position views that the columns allow; the others are named in `views_left_out.json`."""
+    by_class = layout.target if layout.target in table.columns else None
+    shown = {"names": layout.naming, "target": layout.target}
     axes = available_columns(table, [*BANDS, *POSITION, "redshift"])[:3]
     views = {
-        "color_points": (["g", "r"], lambda: diagrams.color_points(table, target=target)),
+        "color_points": (["g", "r"], lambda: diagrams.color_points(table, **shown)),
         "g_r_histogram": (["g", "r"], lambda: distributions.histogram(table, "g - r", 50)),
         "r_i_histogram": (["r", "i"], lambda: distributions.histogram(table, "r - i", 50)),
         "magnitude_histogram": (["r"], lambda: distributions.histogram(table, "r", 30, by_class, own_range=True)),
         "redshift_histogram": (["redshift"], lambda: distributions.log_histogram(table, "redshift", 60, by_class)),
         "redshift_categories": (["redshift"], lambda: distributions.redshift_categories(table)),
-        "points_3d": (axes if len(axes) == 3 else BANDS, lambda: diagrams.scatter_points(table, axes, target=target)),
-        "sky_positions": (POSITION, lambda: diagrams.sky_points(table, target=target)),
+        "positive_redshifts": (["redshift"], lambda: table.selectExpr("count_if(redshift > 0) AS n")),
+        "points_3d": (axes if len(axes) == 3 else BANDS, lambda: diagrams.scatter_points(table, axes, **shown)),
+        "sky_positions": (POSITION, lambda: diagrams.sky_points(table, **shown)),
     }
-    return {name: build for name, (needed, build) in views.items() if set(needed) <= set(table.columns)}
+    possible = {name: build for name, (needed, build) in views.items() if set(needed) <= set(numeric_columns(table))}
+    run.write_json("views_left_out.json", [name for name in views if name not in possible])
+    return possible
 
 
 def _rounded(df: DataFrame, decimals: int) -> DataFrame:
     return df.withColumns({name: F.bround(name, decimals) for name, kind in df.dtypes if kind == "double"})
 
 
-def build_dashboard(lines: DataFrame, run: Run) -> DataFrame:
+def build_dashboard(lines: DataFrame, run: Run, layout: Layout = Layout()) -> DataFrame:
     """Load, clean and engineer the exports once, write every view's table, and return the feature summary."""
-    records = ingest(lines, run)
+    records = ingest(lines, run, layout)
     raw = records.drop(*LINE_COLUMNS)
-    cleaning = clean_and_record(raw, run)
-    table = run.write_table("engineered", engineer(cleaning.table).table)
-    features = numeric_columns(table, ID_COLUMNS)
+    cleaning = clean_and_record(raw, run, layout.ids)
+    table = run.write_table("engineered", engineer(cleaning.table, layout.ids, layout.target).table)
+    features = numeric_columns(table, layout.ids)
     summary = summarize_features(table, features)
 
     shapes = [
@@ -57,13 +62,11 @@ def build_dashboard(lines: DataFrame, run: Run) -> DataFrame:
     ]
     views = {
         "correlations": lambda: _rounded(pearson(table, features).table(), 3),
-        **catalog_views(table),
+        **catalog_views(table, run, layout),
         "shapes": lambda: small_table(run.spark, shapes, "stage string, rows bigint, columns int"),
         "raw_preview": lambda: preview(records, LINE_COLUMNS),
-        "engineered_preview": lambda: preview(table, [KEY]),
+        "engineered_preview": lambda: preview(table, list(map(quoted, layout.naming or cleaning.table.columns))),
         "feature_summary": lambda: _rounded(summary, 4),
     }
-    if "redshift" in table.columns:
-        views["positive_redshifts"] = lambda: table.selectExpr("count_if(redshift > 0) AS n")
     run.write_tables({f"views/{name}": build for name, build in views.items()})
     return summary

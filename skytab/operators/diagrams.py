@@ -1,6 +1,6 @@
 """The tables behind color diagrams, sky maps and scatter views.
 
-Point tables keep every object; the density tables are their counterparts of bounded size.
+Point tables keep every object, with the columns in `names`; the density tables are their counterparts of bounded size.
 """
 
 from __future__ import annotations
@@ -92,10 +92,10 @@ def _optional(df: DataFrame, column: str | None, data_type: str) -> str:
     return f"CAST({quoted(column) if column in df.columns else 'NULL'} AS {data_type})"
 
 
-def color_points(df: DataFrame, key: str = KEY, target: str = TARGET) -> DataFrame:
+def color_points(df: DataFrame, names: Sequence[str] = (KEY,), target: str = TARGET) -> DataFrame:
     """Every object's place in the color-color and color-magnitude diagrams."""
     return df.where(all_finite(["g", "r"])).selectExpr(
-        quoted(key),
+        *map(quoted, names),
         "g - r AS g_r",
         f"r - {finite(_optional(df, 'i', 'double'))} AS r_i",
         "r",
@@ -104,12 +104,12 @@ def color_points(df: DataFrame, key: str = KEY, target: str = TARGET) -> DataFra
 
 
 def scatter_points(
-    df: DataFrame, axes: Sequence[str], size: str | None = None, key: str = KEY, target: str = TARGET
+    df: DataFrame, axes: Sequence[str], size: str | None = None, names: Sequence[str] = (KEY,), target: str = TARGET
 ) -> DataFrame:
     """The objects that are finite on all axes, with class name, marker size and hover text."""
     shown = display_name(_optional(df, target, "string"))
     return df.where(all_finite(axes)).selectExpr(
-        quoted(key),
+        *map(quoted, names),
         *map(quoted, axes),
         f"{shown} AS display_name",
         f"{MARKER_SCALE} * {finite(_optional(df, size, 'double'))} AS marker_size",
@@ -121,10 +121,10 @@ def _on_the_sky(df: DataFrame) -> DataFrame:
     return df.where(f"{is_finite('ra')} AND `dec` BETWEEN -90 AND 90")
 
 
-def sky_points(df: DataFrame, magnitude: str = "r", key: str = KEY, target: str = TARGET) -> DataFrame:
+def sky_points(df: DataFrame, magnitude: str = "r", names: Sequence[str] = (KEY,), target: str = TARGET) -> DataFrame:
     """Position, brightness and class name of every object with a valid position."""
     return _on_the_sky(df).selectExpr(
-        quoted(key),
+        *map(quoted, names),
         "ra",
         "`dec`",
         f"{finite(_optional(df, magnitude, 'double'))} AS magnitude",

@@ -79,7 +79,7 @@ def class_table(df: DataFrame, target: str = TARGET) -> DataFrame:
     coded = ranked(class_shares(df, target), [target], "code", start=0)
     return ranked(coded, [F.desc("n"), "code"]).selectExpr(
         quoted(target),
-        f"{display_name(quoted(target))} AS display_name",
+        f"{display_name(f'string({quoted(target)})')} AS display_name",
         "int(code) AS code",
         "n",
         "share",

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytab.jobs.classify import classify_lines
+from skytab.jobs.classify import ClassificationSettings, classify_lines, train_on_table
 from skytab.jobs.dashboard import build_dashboard
 from skytab.jobs.ingest import ingest
+from skytab.jobs.scoring import TrainedJob
 from skytab.plans import scratch_run
 from skytab.runtime import scratch_path
 from skytab.sources.exports import infer_column_types
-from skytab.sources.tables import read_table
+from skytab.sources.tables import read_catalog, read_table
 
 
 def load_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +34,12 @@ def build_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_survey_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save and rank twelve classifiers on the exports, with the report and chart tables."""
     return classify_lines(read_table(spark, data_dir, "catalog_lines"), scratch_path(spark, "classification"))
+
+
+def classify_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the exports classified by the vote of three models that were saved from the catalog."""
+    trained_dir, models = scratch_path(spark, "trained"), ["logistic_regression", "random_forest", "naive_bayes"]
+    settings = ClassificationSettings(models=models, grid="none", networks=())
+    train_on_table(read_catalog(spark, data_dir), trained_dir, settings)
+    lines = read_table(spark, data_dir, "catalog_lines")
+    return TrainedJob.open(spark, trained_dir).classify_lines(lines, scratch_path(spark, "scoring"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytab.catalog import MAIN_FEATURES, POSITION
+from skytab.jobs.selection import Candidate, select_by_scores
 from skytab.jobs.training import record_histories, record_tuning, train_and_save_networks, tune_and_save
 from skytab.learning import experiments
 from skytab.learning.data import TrainingData
@@ -77,6 +78,19 @@ def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
         return experiments.compare_by_folds(data, names)
 
 
+def select_model_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve candidates ranked by six cross-validated scores; each score's best is refitted and saved."""
+    candidates = [
+        *(Candidate("logistic_regression", "c", c) for c in (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)),
+        *(Candidate("decision_tree", "max_depth", depth) for depth in (5, 10, 20, 30)),
+        Candidate("random_forest", "max_depth", 10),
+        Candidate("naive_bayes", "smoothing", 1e-9),
+    ]
+    scaler, data = experiments.folded_data(_objects(spark, data_dir))
+    with data, scratch_run(spark, "selection") as run:
+        return select_by_scores(data, scaler, candidates, _new_store(spark), run)
+
+
 def grid_search_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold scores of every logistic penalty and strength; the best is refitted and saved."""
     learner = LEARNERS["logistic_regression"]

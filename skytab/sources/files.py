@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Fail early, and in the user's terms, if an input is absent."""
     if not exists(spark, path):

@@ -15,7 +15,9 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from skytab.functions.expressions import quoted
 from skytab.runtime import concurrently
 from skytab.sources import files
 from skytab.sources.tables import export_csv
@@ -39,15 +41,16 @@ class Run:
         """Write a Parquet table and return it as stored, so that later steps don't recompute it."""
         (df.coalesce(1) if df.isLocal() else df).write.partitionBy(*partition_by).parquet(self.path(name))
         stored = self.spark.read.schema(df.schema).parquet(self.path(name))
-        return stored.select(df.columns) if partition_by else stored
+        return stored.select(*map(quoted, df.columns)) if partition_by else stored
 
     def write_tables(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and write independent tables side by side."""
         stored = concurrently(self.spark, lambda name: self.write_table(name, builders[name]()), builders)
         return dict(zip(builders, stored))
 
-    def read_table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read_table(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """A partitioned table without rows has no files, and can only be read with its `schema`."""
+        return self.spark.read.load(self.path(name), "parquet", schema)
 
     def write_csv(self, name: str, df: DataFrame) -> None:
         export_csv(df, self.path(name))

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
 import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skytab.runtime import SHUFFLE_PARTITIONS, scratch_path, task_count
+from skytab.runtime import SHUFFLE_PARTITIONS, task_count
 from skytab.sources import files
 
 _KEYS_PER_STATE_PARTITION = (2_000, 20_000_000)
@@ -19,7 +18,7 @@ _starting = threading.Lock()
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A watched folder, and how to take in its files.
+    """A watched folder, and how to take in its files: up to `bytes_per_batch` at a time, but at least one.
 
     Without an `interval` such as "1 minute", a job works through the files present and then stops;
     started again, it carries on with those that have arrived since. Spark fixes the number of
@@ -28,29 +27,22 @@ class Arrivals:
 
     spark: SparkSession
     folder: str
-    files_per_batch: int = 1000
+    bytes_per_batch: int = 64 << 30
     interval: str | None = None
     state_partitions: int | None = None
 
     @classmethod
-    def backfill(cls, spark: SparkSession, table_path: str, batches: int = 3) -> Arrivals:
-        """Take in a stored table in several batches: in place or, if it has too few files, cut into more."""
-        table = spark.read.parquet(table_path)
-        rows = table.count()
-        if len(table.inputFiles()) < batches:
-            table_path = scratch_path(spark, "arrivals")
-            table.write.option("maxRecordsPerFile", math.ceil(rows / batches)).parquet(table_path)
-            table = spark.read.schema(table.schema).parquet(table_path)
-        return cls(
-            spark,
-            table_path,
-            files_per_batch=math.ceil(len(table.inputFiles()) / batches),
-            state_partitions=task_count(spark, rows, *_KEYS_PER_STATE_PARTITION),
-        )
+    def backfill(cls, spark: SparkSession, table_path: str) -> Arrivals:
+        """Take in a stored table where it lies, with as many state partitions as its rows call for."""
+        rows = spark.read.parquet(table_path).count()
+        return cls(spark, table_path, state_partitions=task_count(spark, rows, *_KEYS_PER_STATE_PARTITION))
 
     def read(self, ddl: str) -> DataFrame:
         files.require(self.spark, self.folder, "Arrival folder")
-        return self.spark.readStream.schema(ddl).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+        reader = self.spark.readStream.schema(ddl).option("maxBytesPerTrigger", self.bytes_per_batch)
+        # A stream takes a table of one file only if its path is written as a pattern.
+        parent, slash, name = self.folder.rpartition("/")
+        return reader.parquet(f"{parent}{slash}{{{name}}}" if files.is_file(self.spark, self.folder) else self.folder)
 
     def start(self, writer: DataStreamWriter, progress_dir: str) -> StreamingQuery:
         """Start a query that keeps its offsets and state in `progress_dir`."""

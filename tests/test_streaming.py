@@ -92,3 +92,13 @@ def test_a_keyed_table_keeps_the_latest_rows_through_replays_and_compaction(spar
 def test_an_absent_arrival_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Arrival folder"):
         MetricsStream(Arrivals(spark, str(tmp_path / "nowhere")), str(tmp_path)).run()
+
+
+def test_batches_are_sized_by_bytes(spark, awkward, tmp_path):
+    inbox = Inbox(spark, awkward, "model_predictions", tmp_path)
+    for part in (0, 1):
+        inbox.deliver(part)
+    largest = max(path.stat().st_size for path in inbox.path.iterdir())
+    found = MetricsStream(Arrivals(spark, str(inbox.path), bytes_per_batch=largest), inbox.output).run()
+    assert sorted(path.name for path in tmp_path.glob("output/**/commits/[0-9]*")) == ["0", "1"]
+    assert_same_rows(found.toArrow(), run_sql(sql_of(streams.stream_model_metrics), awkward))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytab import cli
-from skytab.catalog import CLASSES
+from skytab.catalog import CLASSES, MEASURES
 from skytab.jobs.dashboard import build_dashboard
 from skytab.plans import exports, sql_of
 from skytab.sources.results import current_run, publish
@@ -64,3 +64,32 @@ def test_the_command_line_runs_a_named_query(spark, small, tmp_path):
 def test_the_command_line_reports_an_absent_input(spark, tmp_path, capsys):
     assert cli.main(["classify", str(tmp_path / "nowhere"), str(tmp_path / "output")]) == 1
     assert "CSV input not found" in capsys.readouterr().err and not (tmp_path / "output").exists()
+
+
+def test_saved_models_vote_on_every_record_of_new_exports(spark, small):
+    records = brute_force.finite(run_sql(sql_of(exports.load_catalog_csv), small).to_pandas())
+    records = records.sort_values(["file_id", "line_no"], ignore_index=True)
+    found = exports.classify_new_exports(spark, small).toPandas().sort_values(["file_id", "line_no"], ignore_index=True)
+    measures = records[list(MEASURES)].drop(columns="proper_motion")
+    assert found[["objid", "class"]].equals(records[["objid", "class"]])
+    assert found.imputed.tolist() == measures.isna().sum(axis=1).tolist()
+    assert all(len(features) == 50 and np.isfinite(list(features.values())).all() for features in found.features)
+    ballots = [sorted(choices.values()) for choices in found.choices]
+    assert set(map(len, ballots)) == {3} and found.predicted.tolist() == [max(own, key=own.count) for own in ballots]
+    assert (found.predicted == found["class"])[found["class"].isin(CLASSES)].mean() >= 0.85
+
+
+def test_files_with_their_own_columns_go_through_all_jobs(spark, tmp_path):
+    csv, views, output, scores = (str(tmp_path / name) for name in ("own.csv", "views", "output", "scores"))
+    lines = [f"{18 + n % 2 + n % 7 / 20},{17 + n / 400},{'ab'[n % 3 % 2]},{n % 2}" for n in range(200)]
+    (tmp_path / "own.csv").write_text("\n".join(["g,r,site name,label", *lines]))
+    layout = ["--schema", "infer", "--target", "label"]
+    assert cli.main(["dashboard", csv, views, *layout]) == 0
+    assert current_run(spark, views).read_table("views/color_points").count() == 200
+    assert "sky_positions" in current_run(spark, views).read_json("views_left_out.json")
+
+    choice = ["--classes", "0", "1", "--models", "naive_bayes", "--networks", "--grid", "none"]
+    assert cli.main(["classify", csv, output, *layout, *choice]) == 0
+    assert cli.main(["score-exports", csv, scores, "--trained", output]) == 0
+    assert current_run(spark, scores).read_table("classified").where("predicted = label").count() == 200
+    assert cli.main(["classify", csv, output, "--schema", "infer", *choice]) == 1
