@@ -8,34 +8,25 @@ too many points or too many visitors is cut into tiles, so every task has a boun
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from skytab.functions.arrays import to_lists, to_matrix
-from skytab.functions.expressions import array_of, quoted
+from skytab.functions.arrays import to_lists
+from skytab.functions.expressions import quoted
 from skytab.functions.kdtree import METRIC_POWERS, ROUNDING_MARGIN, KdTree, PointIndex
-from skytab.operators.sampling import sample_vectors
-from skytab.runtime import checkpointed, ship_library, small_table, spread, task_count
+from skytab.operators.cells import Cells, Residents, coordinates, extended, leaves_by_query, with_fields
+from skytab.runtime import checkpointed, ship_library, spread
 
 NEIGHBORS = 5
 BROADCAST_VALUES = 2_000_000
 TILE_VALUES = 2_000_000
 
 _NEIGHBORS_TYPE = "array<struct<distance: double, id: bigint, label: int>>"
-_MOST_SAMPLED_VALUES = 8_000_000
-_SAMPLED_PER_CELL = 32
-_QUERIES_AT_ONCE = 10_000
-# Beyond this, squared distances would overflow.
-_LARGEST_COORDINATE = 1e150
-
-_Answer = Callable[[PointIndex, pa.RecordBatch], pa.RecordBatch]
 
 
 class _Search(NamedTuple):
@@ -47,21 +38,22 @@ class _Search(NamedTuple):
     power: int = METRIC_POWERS["euclidean"]
     slack: float = 0.0
 
-    def coordinates(self, features: pa.Array) -> np.ndarray:
-        return to_matrix(features, self.width).clip(-_LARGEST_COORDINATE, _LARGEST_COORDINATE)
-
     def reach(self, radius: np.ndarray) -> np.ndarray:
         return radius**self.power * (1 + ROUNDING_MARGIN)
 
+    def in_reach(self, tree: KdTree, queries: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        places, reach = coordinates(queries["features"], self.width), self.reach(queries["_radius"].to_numpy())
+        return tree.leaves_in_reach(places, reach, self.power, self.slack)
+
     def index(self, points: pa.Table) -> PointIndex:
         details = (points[name].to_numpy() for name in ("id", "label", "fold"))
-        return PointIndex(self.coordinates(points["features"]), *details)
+        return PointIndex(coordinates(points["features"], self.width), *details)
 
     def neighbors(self, index: PointIndex, queries: pa.RecordBatch, radius: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         """Each query's neighbors within its radius, and the radius that is left for better ones."""
         folds = queries["fold"].to_numpy() if self.across_folds else None
         query, point, distance = index.nearest(
-            self.coordinates(queries["features"]), folds, self.reach(radius), self.k, self.power, self.slack
+            coordinates(queries["features"], self.width), folds, self.reach(radius), self.k, self.power, self.slack
         )
         fields = {"distance": distance, "id": index.ids[point], "label": index.labels[point]}
         counts = np.bincount(query, minlength=len(queries))
@@ -70,14 +62,6 @@ class _Search(NamedTuple):
         return found, np.where(counts == self.k, farthest, radius)
 
 
-def _extended(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch([*batch.columns, *columns.values()], names=[*batch.schema.names, *columns])
-
-
-def _with_fields(df: DataFrame, ddl: str) -> StructType:
-    return StructType([*df.schema, *StructType.fromDDL(ddl)])
-
-
 class _BroadcastPoints:
     def __init__(self, points: DataFrame, search: _Search):
         self._index = points.sparkSession.sparkContext.broadcast(search.index(points.toArrow()))
@@ -87,61 +71,41 @@ class _BroadcastPoints:
 
         def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield _extended(batch, neighbors=search.neighbors(index.value, batch, np.full(len(batch), np.inf))[0])
+                yield extended(batch, neighbors=search.neighbors(index.value, batch, np.full(len(batch), np.inf))[0])
 
-        return spread(checkpointed(queries)).mapInArrow(attach, _with_fields(queries, f"neighbors {_NEIGHBORS_TYPE}"))
+        return spread(checkpointed(queries)).mapInArrow(attach, with_fields(queries, f"neighbors {_NEIGHBORS_TYPE}"))
 
 
 class _PartitionedPoints:
     def __init__(self, points: DataFrame, count: int, search: _Search, tile_rows: int):
-        self._spark, self._search, self._tile_rows = points.sparkSession, search, tile_rows
-        most_cells = _MOST_SAMPLED_VALUES // (_SAMPLED_PER_CELL * search.width)
-        wanted_cells = task_count(self._spark, count, max(1, tile_rows // 64), max(1, tile_rows // 2))
-        depth = math.ceil(math.log2(min(wanted_cells, most_cells)))
-        sample = sample_vectors(points, search.width, count, max(4096, _SAMPLED_PER_CELL << depth))
-        self._tree = tree = KdTree(sample.clip(-_LARGEST_COORDINATE, _LARGEST_COORDINATE), depth)
-
-        def cell_of(features: pa.Array) -> pa.Array:
-            return pa.array(tree.leaf_of(search.coordinates(features)))
-
-        self._cell_of = F.arrow_udf(cell_of, "bigint")
-        self._points = checkpointed(points.withColumn("_cell", self._cell_of("features")))
-        extents = (
-            F.expr(f"{array_of(f'{extreme}(features[{axis}])' for axis in range(search.width))} AS {extreme}")
-            for extreme in ("min", "max")
-        )
-        cells = self._points.groupBy("_cell").agg(F.expr("count(*) AS n"), *extents).toArrow()
-        self._sizes = dict(zip(cells["_cell"].to_pylist(), cells["n"].to_pylist()))
-        tree.set_boxes(cells["_cell"].to_numpy(), search.coordinates(cells["min"]), search.coordinates(cells["max"]))
+        self._cells = Cells(points, count, search.width, tile_rows)
+        self._points = Residents(self._cells.points, self._cells.extents, tile_rows, search.index)
+        self._seen_at_once = self._cells.single_tile_regions(tile_rows)
 
     def join(self, queries: DataFrame, search: _Search) -> DataFrame:
-        tree, sharded = self._tree, {cell for cell, size in self._sizes.items() if size > self._tile_rows}
+        regions, seen_at_once = self._cells.regions, self._seen_at_once
 
         def search_home(index: PointIndex, batch: pa.RecordBatch) -> pa.RecordBatch:
-            """Also list the `_cells` that can still hold nearer points; other shards of the home cell can."""
+            """Also list the `_regions` that can still hold nearer points; the rest of the home region can."""
             found, radius = search.neighbors(index, batch, np.full(len(batch), np.inf))
-            home, places = batch["_cell"][0].as_py(), search.coordinates(batch["features"])
-            visits = [np.empty((0, 2), int)] + [
-                np.column_stack([rows, np.full(len(rows), cell)])
-                for cell, rows in tree.leaves_in_reach(places, search.reach(radius), search.power, search.slack)
-                if cell != home or cell in sharded
-            ]
-            rows, cells = np.concatenate(visits).T
-            open_cells = to_lists(cells[np.argsort(rows)], np.bincount(rows, minlength=len(batch)))
-            return _extended(batch, neighbors=found, _radius=pa.array(radius), _cells=open_cells)
+            answered = extended(batch, neighbors=found, _radius=pa.array(radius))
+            done = seen_at_once & {batch["_cell"][0].as_py()}
+            unseen = ((region, rows) for region, rows in search.in_reach(regions, answered) if region not in done)
+            return extended(answered, _regions=leaves_by_query(unseen, len(batch)))
 
         def search_abroad(index: PointIndex, batch: pa.RecordBatch) -> pa.RecordBatch:
             found, _ = search.neighbors(index, batch, batch["_radius"].to_numpy())
-            return _extended(batch, nearer=found).filter(found.value_lengths().to_numpy() > 0)
+            return extended(batch, nearer=found).filter(found.value_lengths().to_numpy() > 0)
 
-        placed = queries.withColumns({"_query": F.monotonically_increasing_id(), "_cell": self._cell_of("features")})
-        added = f"neighbors {_NEIGHBORS_TYPE}, _radius double, _cells array<bigint>"
-        at_home = checkpointed(self._visit(checkpointed(placed), "array(0)", search_home, added))
+        placed = self._cells.placed(queries.withColumn("_query", F.monotonically_increasing_id()), "_query")
+        added = f"neighbors {_NEIGHBORS_TYPE}, _radius double, _regions array<bigint>"
+        at_home = checkpointed(self._points.receive(placed, "_query", search_home, added))
 
         carried = ["_query", "features", "_radius", *(["fold"] if search.across_folds else [])]
-        visits = at_home.selectExpr(*carried, "_cell AS _home", "explode(_cells) AS _cell")
-        unseen_shards = "sequence(int(_cell = _home), _shards - 1)"
-        abroad = self._visit(visits, unseen_shards, search_abroad, f"nearer {_NEIGHBORS_TYPE}")
+        visits = at_home.selectExpr(*carried, "_cell AS _home", "explode(_regions) AS _cell")
+        visits = self._cells.narrowed(visits, "_query", search.in_reach)
+        unseen_shards = "filter(sequence(0, _shards - 1), shard -> shard > 0 OR _cell != _home)"
+        abroad = self._points.receive(visits, "_query", search_abroad, f"nearer {_NEIGHBORS_TYPE}", unseen_shards)
         nearer = abroad.groupBy("_query").agg(F.expr("flatten(collect_list(nearer)) AS _nearer"))
 
         merged = f"slice(sort_array(concat(neighbors, _nearer)), 1, {search.k})"
@@ -149,33 +113,6 @@ class _PartitionedPoints:
             *map(quoted, queries.columns), f"IF(_nearer IS NULL, neighbors, {merged}) AS neighbors"
         )
 
-    def _visit(self, visits: DataFrame, shards: str, answer: _Answer, added: str) -> DataFrame:
-        """Let `answer` add columns to each visit, once for each of the given shards of its `_cell`.
-
-        A cell's points are hashed into shards and its visitors into lanes; a tile is one of each.
-        """
-        layout, tiles, search = [], 0, self._search
-        for cell, visitors in visits.groupBy("_cell").count().collect():
-            counts = [math.ceil(rows / self._tile_rows) for rows in (self._sizes.get(cell, 1), visitors)]
-            layout.append((cell, tiles, *counts))
-            tiles += math.prod(counts)
-        layout = F.broadcast(small_table(self._spark, layout, "_cell bigint, _first int, _shards int, _lanes int"))
-
-        def tiled(rows: DataFrame, shard: str, lane: str) -> GroupedData:
-            placed = rows.join(layout, "_cell").selectExpr("*", f"{shard} AS _shard", f"{lane} AS _lane")
-            numbered = placed.selectExpr(*map(quoted, rows.columns), "_first + _shard * _lanes + _lane AS _tile")
-            return numbered.repartitionById(task_count(self._spark, tiles, 1, 4), "_tile").groupBy("_tile")
-
-        def answer_tile(points: pa.Table, visitors: pa.Table) -> pa.Table:
-            if not len(visitors):
-                return pa.table({})
-            index, batches = search.index(points), visitors.drop_columns("_tile").to_batches(_QUERIES_AT_ONCE)
-            return pa.Table.from_batches([answer(index, batch) for batch in batches])
-
-        points = tiled(self._points, "pmod(hash(id), _shards)", "explode(sequence(0, _lanes - 1))")
-        visitors = tiled(visits, f"explode({shards})", "pmod(hash(_query), _lanes)")
-        return points.cogroup(visitors).applyInArrow(answer_tile, _with_fields(visits, added))
-
 
 class NeighborIndex:
     """Points `(id, label, features)`, arranged once for any number of searches for `k` neighbors.

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from skytab.functions.concordance import concordance
 from skytab.functions.expressions import array_of, finite, quoted
 from skytab.operators.correlation import Correlations
-from skytab.operators.joins import join_lookup
+from skytab.operators.joins import balanced_join, join_lookup
+from skytab.operators.ordering import running_totals
 from skytab.operators.sampling import equal_frequency_edges, sample_rows
 from skytab.runtime import checkpointed, ship_library, spread, task_count
 
@@ -31,19 +32,14 @@ SPEARMAN_STRIPE_ROWS = 100_000
 KENDALL_STRIPE_ROWS = 500_000
 
 _LEAST_STRIPE_ROWS = 5_000
-_MOST_RANGES = 100_000
+_MOST_SAMPLED_RANGES = 100_000
 _SAMPLED_PER_RANGE = 20
 _PAIR_COUNTS = "a int, b int, balance double, untied double"
 
 
-def _striped(df: DataFrame, columns: Sequence[str], stripe_rows: int) -> tuple[DataFrame, int]:
-    """Rows with `value<i>` and `stripe<i>` for each column, and the number of ranges per column."""
-    places = range(len(columns))
-    # Adding zero turns -0.0 into 0.0.
-    values = df.selectExpr(*(f"{finite(quoted(columns[a]))} + 0D AS value{a}" for a in places))
-    rows = df.count()
-    ranges = min(_MOST_RANGES, max(2, task_count(df.sparkSession, rows, _LEAST_STRIPE_ROWS, stripe_rows)))
+def _stripes_by_sample(values: DataFrame, rows: int, ranges: int) -> DataFrame:
     sample = sample_rows(values, rows, max(1_000, _SAMPLED_PER_RANGE * ranges))
+    places = range(len(values.columns))
 
     def splits(column: str) -> list[float]:
         edges = [-math.inf]
@@ -58,7 +54,34 @@ def _striped(df: DataFrame, columns: Sequence[str], stripe_rows: int) -> tuple[D
         outputCols=[f"stripe{a}" for a in places],
     )
     striped = striper.transform(spread(values))
-    return striped.selectExpr(*values.columns, *(f"int(stripe{a}) AS stripe{a}" for a in places)), ranges
+    return striped.selectExpr(*values.columns, *(f"int(stripe{a}) AS stripe{a}" for a in places))
+
+
+def _stripes_by_rank(values: DataFrame, stripe_rows: int) -> DataFrame:
+    """Stripes from the values' ranks, for more cut points than a task can hold. A value that fills a stripe cuts it."""
+    rows = checkpointed(values.withColumn("row_id", F.monotonically_increasing_id()))
+    cells = rows.selectExpr("row_id", f"posexplode({array_of(values.columns)}) AS (a, value)").dropna()
+    counted = running_totals(cells.groupBy("a", "value").agg(F.count("*").alias("n")), ["a"], ["value"], ["n"])
+    first, after = f"(running_n - n) DIV {stripe_rows}", f"running_n DIV {stripe_rows}"
+    stripes = counted.selectExpr("a", "value", f"int(2 * ({first})) + int({after} > {first}) AS stripe")
+    spread_out = (
+        F.expr(f"max(IF(a = {a}, {name}, NULL)) AS {name}{a}")
+        for name in ("value", "stripe")
+        for a in range(len(values.columns))
+    )
+    placed = balanced_join(cells, stripes, ["a", "value"], spread_by=["row_id"])
+    return placed.groupBy("row_id").agg(*spread_out).drop("row_id")
+
+
+def _striped(df: DataFrame, columns: Sequence[str], stripe_rows: int) -> tuple[DataFrame, int]:
+    """Rows with `value<i>` and `stripe<i>` for each column, and the number of ranges per column."""
+    # Adding zero turns -0.0 into 0.0.
+    values = df.selectExpr(*(f"{finite(quoted(name))} + 0D AS value{a}" for a, name in enumerate(columns)))
+    rows = df.count()
+    ranges = max(2, task_count(df.sparkSession, rows, _LEAST_STRIPE_ROWS, stripe_rows))
+    if ranges <= _MOST_SAMPLED_RANGES:
+        return _stripes_by_sample(values, rows, ranges), ranges
+    return _stripes_by_rank(values, stripe_rows), ranges
 
 
 def _matrices(pairs: DataFrame, size: int) -> np.ndarray:

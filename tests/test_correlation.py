@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from skytab.functions.concordance import concordance
+from skytab.operators import rank_correlation
 from skytab.operators.correlation import Correlations, pearson
 from skytab.operators.rank_correlation import kendall, spearman
 from skytab.plans import statistics
@@ -16,6 +17,12 @@ from tests import brute_force
 COLUMNS = ["u", "redshift", "camcol", "run", "proper_motion"]
 
 
+@pytest.fixture(params=["cut at samples", "cut at ranks"])
+def striping(request, monkeypatch):
+    if request.param == "cut at ranks":
+        monkeypatch.setattr(rank_correlation, "_MOST_SAMPLED_RANGES", 1)
+
+
 def signs(values):
     return np.sign(np.subtract.outer(values, values))
 
@@ -40,13 +47,13 @@ def test_kendall_matrix_compares_all_pairs_of_rows(spark, small):
         assert (n, correlation) == pytest.approx(tau_b(rows, a, b), abs=1e-12)
 
 
-def test_kendall_is_exact_with_hot_values_and_several_levels_of_stripes(spark, awkward):
+def test_kendall_is_exact_with_hot_values_and_several_levels_of_stripes(spark, awkward, striping):
     rows, found = brute_force.catalog(awkward), kendall(read_catalog(spark, awkward), COLUMNS, stripe_rows=60)
     for (i, a), (j, b) in product(enumerate(COLUMNS), repeat=2):
         assert (found.n[i, j], found.values[i, j]) == pytest.approx(tau_b(rows, a, b), abs=1e-12)
 
 
-def test_spearman_is_exact_with_hot_values_and_many_stripes(spark, awkward):
+def test_spearman_is_exact_with_hot_values_and_many_stripes(spark, awkward, striping):
     found = spearman(read_catalog(spark, awkward), COLUMNS, stripe_rows=40)
     np.testing.assert_allclose(found.values, brute_force.catalog(awkward)[COLUMNS].corr("spearman"), atol=1e-12)
 

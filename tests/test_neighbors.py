@@ -3,20 +3,23 @@ import pandas as pd
 import pytest
 
 from skytab.catalog import CLASSES
-from skytab.operators import neighbors
+from skytab.operators import cells, neighbors
 from skytab.operators.neighbors import NeighborIndex
 from skytab.plans import classifiers, model_selection
 from tests import brute_force
 from tests.brute_force import FEATURES
 
 
-@pytest.fixture(params=["broadcast", "partitioned"])
+@pytest.fixture(params=["broadcast", "partitioned", "two levels"])
 def layout(request, monkeypatch):
-    if request.param == "partitioned":
+    if request.param != "broadcast":
         monkeypatch.setattr(neighbors, "BROADCAST_VALUES", 0)
         monkeypatch.setattr(neighbors, "TILE_VALUES", 450)
+    if request.param == "partitioned":
         # Too few cells for the points, so that cells have to be sharded.
-        monkeypatch.setattr(neighbors, "_MOST_SAMPLED_VALUES", 768)
+        monkeypatch.setattr(cells, "task_count", lambda *_: 8)
+    if request.param == "two levels":
+        monkeypatch.setattr(cells, "_MOST_SAMPLED_VALUES", 768)
 
 
 def vectors(spark, x, folds):
