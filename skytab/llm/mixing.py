@@ -1,8 +1,8 @@
 """Mixing the sources of a corpus to target weights, into evenly filled and shuffled shards.
 
 The documents of a source are laid end to end in a random order, again and again, up to its target in words.
-A copy is taken if its middle lies before the target, so the source misses its target by half a document at
-most. This stream is cut into blocks of equal length, which a `SplittingTree` deals to the shards.
+The last gap is closed by the document that fits it best, so the source misses its target by half a document at
+most, and usually by far less. This stream is cut into equal blocks, which a `SplittingTree` deals to the shards.
 """
 
 from __future__ import annotations
@@ -100,22 +100,36 @@ class Mix:
         )
 
 
+def _taken_copies(sizes: DataFrame, settings: MixSettings) -> DataFrame:
+    """The copies that make up each source's target, with the `start` of each in its source's stream."""
+    drawable = sizes.where("size > 0").drop("source").withColumn("draw", F.xxhash64(F.lit(settings.seed), "key"))
+    copies = (
+        staged(running_totals(drawable, ["source_no"], ["draw", "key", "serial"], ["size"]))
+        .selectExpr("*", f"explode(sequence(0, {settings.max_epochs - 1})) AS epoch")
+        .selectExpr("*", "epoch * source_size + running_size - size AS start")
+    )
+    beyond = copies.where("start + size > target")
+    gap_of_source = beyond.where("start < target").selectExpr("source_no", "epoch", "start AS gap_start")
+    closing = (
+        beyond.join(F.broadcast(gap_of_source), ["source_no", "epoch"])
+        .where("gap_start + size / 2 < target")
+        .groupBy("source_no", "gap_start")
+        .agg(F.expr("min(struct(abs(gap_start + size - target), start, serial, key)) AS best"))
+        .select("best.serial", "best.key", "source_no", "gap_start")
+    )
+    return copies.where("start + size <= target").select("serial", "key", "source_no", "start").union(closing)
+
+
 def _placements(sizes: DataFrame, targets: Sequence[float], settings: MixSettings) -> DataFrame:
     block_words = max(settings.block_words, math.ceil(sum(targets) / MOST_BLOCKS))
     quotas = tuple(math.ceil(target / block_words) for target in targets)
     shards = max(settings.min_shards, math.ceil(sum(quotas) / settings.shard_blocks))
-
-    drawable = sizes.where("size > 0").drop("source").withColumn("draw", F.xxhash64(F.lit(settings.seed), "key"))
-    copies = (
-        running_totals(drawable, ["source_no"], ["draw", "key", "serial"], ["size"])
-        .selectExpr("*", f"explode(sequence(0, {settings.max_epochs - 1})) AS epoch")
-        .selectExpr("*", "epoch * source_size + running_size - size / 2 AS middle")
-        .where("middle < target")
-        .withColumns({"block": F.floor(F.col("middle") / block_words), "order": F.xxhash64("draw", "middle")})
-        .select("serial", "key", "source_no", "block", "order")
+    copies = _taken_copies(sizes, settings).selectExpr(
+        "*", f"start DIV {block_words} AS block", f"xxhash64({settings.seed}, key, start) AS order"
     )
     dealt = _shards_of_blocks(sizes.sparkSession, SplittingTree(quotas, shards, settings.seed))
-    return staged(copies.join(dealt, ["source_no", "block"]))
+    # Spark takes this table for as small as the range of shards it comes from, and would broadcast it.
+    return staged(copies.join(dealt.hint("merge"), ["source_no", "block"]))
 
 
 def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSettings()) -> Mix:

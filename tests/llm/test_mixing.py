@@ -85,6 +85,13 @@ def test_shards_are_shuffled_and_hold_the_weighted_mix(spark):
         assert len(shard) == 500 and 200 < is_rare.sum() < 300 and (is_rare[1:] != is_rare[:-1]).sum() > 200
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_the_last_gap_is_closed_by_the_document_that_fits_best(spark, seed):
+    docs = documents(spark, [(size, prose(size, size)) for size in (105, 180, 300, 415)])
+    usage = mix_sources(docs, {"web": 1}, MixSettings(share=0.1, seed=seed)).usage()
+    assert unordered(usage.where("taken > 0").select("doc_id", "taken").collect()) == [(105, 105)]
+
+
 def test_odd_rows(odd_docs, no_docs):
     mix = mix_sources(odd_docs, queries.rotating_weights)
     usage, copies = mix.usage().collect(), mix.documents()
