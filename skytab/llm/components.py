@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytab.operators.joins import balanced_join
-from skytab.runtime import checkpointed
+from skytab.runtime import staged
 
 
 def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,8 +55,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     step adds links, and the links of a hub are spread over tasks.
     """
     links = pairs.where("left != right").selectExpr("greatest(left, right) AS high", "least(left, right) AS low")
-    links = checkpointed(links.distinct())
+    # A checkpoint would pass on its estimated size, which every join squares until planning alone takes hours.
+    links = staged(links.distinct())
     while not _are_stars(links):
         for step in (_small_star, _large_star):
-            links = checkpointed(step(links).distinct())
+            links = staged(step(links).distinct())
     return links.selectExpr("high AS node", "low AS root")

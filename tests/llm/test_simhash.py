@@ -65,7 +65,7 @@ def test_a_dense_cluster_gives_few_links(spark):
 
 
 def test_components_follow_long_chains_and_hubs(spark):
-    chain = random.Random(1).sample(range(-100, 100), 60)
+    chain = random.Random(1).sample(range(-900, 900), 1500)
     links = [*itertools.pairwise(chain), *((1500, leaf) for leaf in range(1000, 2000)), (5000, 5001), (5001, 5000)]
     found = connected_components(small_table(spark, links, "left bigint, right bigint")).collect()
     group = groups_of(itertools.chain(*links), links)
