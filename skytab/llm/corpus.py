@@ -12,6 +12,9 @@ from skytab.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Stored keys come back with nullable fields. Joining them to keys of a stricter type would shuffle the texts again.
+_KEY = "struct<unnamed: boolean, doc_id: bigint, content: bigint>"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -38,7 +41,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def row_key(docs: DataFrame) -> Column:
     """A short key that only wholly equal rows share. Keys sort by `doc_id`, with null last."""
     content = F.xxhash64(*(F.xxhash64(F.col(quoted(name)).cast("string")) for name in docs.columns))
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", content.alias("content")).alias("key")
+    return F.struct(F.isnull("doc_id"), "doc_id", content).cast(_KEY).alias("key")
 
 
 def distinct_rows(docs: DataFrame) -> DataFrame:
