@@ -10,7 +10,7 @@ from tests import brute_force
 from tests.brute_force import FEATURES
 
 
-@pytest.fixture(params=["broadcast", "partitioned", "two levels"])
+@pytest.fixture(params=["broadcast", "partitioned"])
 def layout(request, monkeypatch):
     if request.param != "broadcast":
         monkeypatch.setattr(neighbors, "BROADCAST_VALUES", 0)
@@ -35,6 +35,7 @@ def cloud():
     return random.permutation(np.vstack(parts))
 
 
+@pytest.mark.parametrize("layout", ["broadcast", "partitioned", "two levels"], indirect=True)
 @pytest.mark.parametrize(("metric", "power", "across_folds"), [("euclidean", 2, False), ("manhattan", 1, True)])
 def test_the_search_finds_what_comparing_all_pairs_finds(spark, cloud, layout, metric, power, across_folds):
     queries = np.vstack([cloud, cloud[:200] + 0.5, [[1e12, 0, 0]]])
