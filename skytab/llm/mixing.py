@@ -21,7 +21,7 @@ from skytab.llm.corpus import distinct_rows, row_key, whole_text, words_of
 from skytab.llm.splitting_tree import MOST_BLOCKS, SplittingTree
 from skytab.operators.joins import balanced_join
 from skytab.operators.ordering import running_totals
-from skytab.runtime import collect_small, ship_library, small_table, staged
+from skytab.runtime import collect_small, ship_library, shuffle_partitions, small_table, staged
 
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
@@ -94,7 +94,7 @@ class Mix:
         kept = (F.col("row")[name].alias(name) for name in self.docs.columns if name.lower() != "shard")
         return (
             balanced_join(copies, distinct_rows(self.docs), ["key"], spread_by=["order"])
-            .repartition("shard")
+            .repartitionById(shuffle_partitions(self.docs.sparkSession), F.col("shard").cast("int"))
             .sortWithinPartitions("shard", "order")
             .select(*kept, "shard")
         )
