@@ -7,10 +7,11 @@ cached, and a pass returns only fixed-size summaries, which are merged in a tree
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import itemgetter
 from typing import Any, TypeVar
 
@@ -85,6 +86,12 @@ def add(left, right):
     return left + right
 
 
+@cache
+def _spare_loaded_modules() -> None:
+    """Workers collect garbage after every task, and walking their imported modules takes longer than a short pass."""
+    gc.freeze()
+
+
 def merge_all(
     summaries: RDD[Value],
     merge: Callable[[Value, Value], Value] = add,
@@ -105,8 +112,12 @@ def merge_all(
     def merged_in_order(numbered: Iterable[tuple[int, Value]]) -> list[Value]:
         return merged(value for _, value in sorted(numbered, key=itemgetter(0)))
 
+    def merged_in_task(values: Iterable[Value]) -> list[Value]:
+        _spare_loaded_modules()
+        return merged(values)
+
     large = numbers > _MOST_COLLECTED_NUMBERS
-    partials = summaries.mapPartitions(merged)
+    partials = summaries.mapPartitions(merged_in_task)
     while partials.getNumPartitions() > (1 if large else _MERGE_FAN_IN):
         numbered = partials.mapPartitionsWithIndex(lambda place, own: ((place, value) for value in own))
         groups = math.ceil(partials.getNumPartitions() / _MERGE_FAN_IN)

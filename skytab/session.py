@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -22,9 +23,12 @@ _SETTINGS = {
     # Recording the Python call site of every column operation dominates planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# This halves the fixed cost of a Python task. On a cluster, the temporary folder's path may be too long for it.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; under `spark-submit`, leave `master` to the command line."""
-    builder = SparkSession.builder.appName("skytab").config(map={**_SETTINGS, **(settings or {})})
+    local = _LOCAL_SETTINGS if os.name == "posix" and (master or "").split("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("skytab").config(map={**_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
