@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skytab.functions.expressions import quoted
 from skytab.sources.tables import table_path
 
+SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Stored keys come back with nullable fields. Joining them to keys of a stricter type would shuffle the texts again.

@@ -3,6 +3,8 @@
 A hash rolls over the hashes of neighboring lines, and a chunk starts wherever it has a local minimum.
 Whether a line starts a chunk depends only on the lines around it, so the inside of a passage is cut alike
 wherever it stands. Chunks whose hashes repeat are only suspects: their bytes decide.
+
+Prose that isn't wrapped has a whole passage in one line, so a line of that size is also a chunk by itself.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytab.llm.corpus import WORD, distinct_rows, let, row_key, whole_text
+from skytab.llm.corpus import SPACE, WORD, distinct_rows, let, row_key, whole_text
 from skytab.operators.joins import balanced_join
 from skytab.runtime import staged
 
@@ -22,6 +24,10 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def _chunk(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
 def _line_numbers(chunk: Column) -> Column:
     return F.sequence(chunk["start"], chunk["end"] - 1)
 
@@ -31,6 +37,18 @@ def _part_of(values: Column, chunk: Column) -> Column:
     return F.transform(_line_numbers(chunk), lambda number: values[number])
 
 
+def _merged(chunks: Column) -> Column:
+    """The longest runs of lines that these chunks cover, in order."""
+
+    def runs(numbers: Column) -> Column:
+        def without_neighbor(step: int) -> Column:
+            return F.filter(numbers, lambda number, place: ~F.get(numbers, place + step).eqNullSafe(number + step))
+
+        return F.zip_with(without_neighbor(-1), without_neighbor(1), lambda first, last: _chunk(first, last + 1))
+
+    return let(F.sort_array(F.array_distinct(F.flatten(F.transform(chunks, _line_numbers)))), runs)
+
+
 def _rotated(bits: Column, places: int) -> Column:
     return F.shiftleft(bits, places).bitwiseOR(F.shiftrightunsigned(bits, 64 - places))
 
@@ -44,15 +62,19 @@ class Chunking:
     """How texts are cut.
 
     The hash rolls over `window` lines. Chunks have `min_lines` or more, and about twice as many less one on
-    average. Those with fewer than `min_lines` lines that hold a word are never removed.
+    average. Those with fewer than `min_lines` lines that hold a word are never removed. A line of over
+    `paragraph_words` words is a chunk too, beside the one it lies in; with None, no single line is.
     """
 
     window: int = 2
     min_lines: int = 2
+    paragraph_words: int | None = 50
 
     def __post_init__(self) -> None:
         if self.window < 1 or self.min_lines < 2:
             raise ValueError("The window needs one line or more, and a chunk two or more.")
+        if self.paragraph_words is not None and self.paragraph_words < 0:
+            raise ValueError("A paragraph's number of words can't be negative.")
 
     def _rolling_hashes(self, hashes: Column) -> Column:
         def window_hash(_: Column, number: Column) -> Column:
@@ -71,11 +93,11 @@ class Chunking:
         return F.filter(F.sequence(F.lit(0), F.size(rolling) - 1), starts_chunk)
 
     def chunks(self, lines: Column) -> Column:
-        """The chunks that may be removed, each with its `start` line and the `end` before which it stops."""
+        """The chunks of several lines, each with its `start` line and the `end` before which it stops."""
 
         def from_starts(starts: Column) -> Column:
             def chunk(start: Column, number: Column) -> Column:
-                return F.struct(start.alias("start"), F.coalesce(F.get(starts, number + 1), F.size(lines)).alias("end"))
+                return _chunk(start, F.coalesce(F.get(starts, number + 1), F.size(lines)))
 
             return F.transform(starts, chunk)
 
@@ -85,13 +107,21 @@ class Chunking:
         rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), self._rolling_hashes)
         return F.filter(let(let(rolling, self._starts), from_starts), has_enough_lines)
 
+    def paragraphs(self, lines: Column) -> Column:
+        """The chunks of one long line."""
+        if self.paragraph_words is None:
+            return F.array()
+        enough_words = rf"\A(?>{SPACE}*{WORD}){{{self.paragraph_words + 1}}}"
+        marked = F.transform(lines, lambda line, number: F.when(line.rlike(enough_words), _chunk(number, number + 1)))
+        return F.filter(marked, lambda chunk: chunk.isNotNull())
+
 
 def _suspects(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """By row `key`, the `chunks` whose digest occurs more than once in the corpus. No text is shuffled for this."""
 
     def digested(lines: Column) -> Column:
         return F.transform(
-            chunking.chunks(lines),
+            F.concat(chunking.chunks(lines), chunking.paragraphs(lines)),
             lambda chunk: F.struct(chunk.alias("chunk"), _digest(_part_of(lines, chunk)).alias("digest")),
         )
 
@@ -121,7 +151,7 @@ def _first_occurrences(suspected: DataFrame) -> DataFrame:
 
 
 def _rewritten(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """Each distinct `row`, with the chunks that were `removed` from it and the `text` that is left."""
+    """Each distinct `row`, with the runs of lines that were `removed` from it and the `text` that is left."""
     rows, suspects = distinct_rows(docs), staged(_suspects(docs, chunking))
     originals = _first_occurrences(rows.join(suspects, "key"))
     repeats = F.array_except(F.coalesce("chunks", F.array()), F.coalesce("originals", F.array()))
@@ -134,7 +164,7 @@ def _rewritten(docs: DataFrame, chunking: Chunking) -> DataFrame:
     shortened = let(_lines(whole_text("row.text")), without_removed)
     return (
         rows.join(suspects.join(originals, "key", "left"), "key", "left")
-        .select("row", F.sort_array(repeats).alias("removed"))
+        .select("row", _merged(repeats).alias("removed"))
         .withColumn("text", F.when(F.size("removed") > 0, shortened).otherwise(F.col("row.text")))
     )
 
@@ -142,9 +172,10 @@ def _rewritten(docs: DataFrame, chunking: Chunking) -> DataFrame:
 def repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Each document's `doc_id`, remaining `text`, `n_lines`, `n_removed_lines` and the `removed` line ranges.
 
-    Of equal chunks the first stays, by id and then by line; that goes for repeats within one text too.
-    Lines end at line feeds and count from 0. Null, empty and one-line texts stay as they are. Wholly
-    equal rows are one document and give one row; other rows that share an id are ordered by a hash.
+    Of equal chunks the first stays, by id and then by line; that goes for repeats within one text too. So the
+    first occurrence of any line stays. Lines end at line feeds and count from 0. Null and empty texts, and those
+    of one short line, stay as they are. Wholly equal rows are one document and give one row; other rows that
+    share an id are ordered by a hash.
     """
     return _rewritten(docs, chunking).select(
         "row.doc_id",

@@ -1,12 +1,15 @@
 """Removing repeated chunks of lines."""
 
+from itertools import pairwise
+
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from skytab.llm import line_dedup, queries
 from skytab.llm.corpus import read_corpus_table
 from skytab.llm.line_dedup import Chunking, drop_repeated_chunks, repeated_chunks
-from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose, unordered
+from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose, unordered, words
 
 PASSAGE = prose("passage", 600)
 
@@ -15,12 +18,23 @@ def chunks_of(docs, chunking=Chunking()) -> list:
     return sorted(docs.select("doc_id", "text", chunking.chunks(F.split("text", "\n")).alias("chunks")).collect())
 
 
+def plain_chunks(lines: list[str]) -> list[tuple[int, int]]:
+    """The chunks of the default settings, worked out without Spark."""
+    hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
+    unsigned = [(own << 1 | own >> 63) % 2**64 ^ before for own, before in zip(hashes, [0, *hashes])]
+    rolling = [value - (value >> 63 << 64) for value in unsigned]
+    cuts = [at for at in range(2, len(lines) - 1) if rolling[at] < min(rolling[at - 1], rolling[at + 1])]
+    sizes = [len(words(line)) for line in lines]
+    chunks = [(start, end) for start, end in pairwise([0, *cuts, len(lines)]) if sum(map(bool, sizes[start:end])) > 1]
+    return chunks + [(at, at + 1) for at, size in enumerate(sizes) if size > 50]
+
+
 def plain_dedup(docs) -> list[tuple]:
     """One pass in the order of ids, with a set of all chunks seen."""
     seen, results = set(), []
-    for doc_id, text, chunks in chunks_of(docs):
+    for doc_id, text in sorted(docs.select("doc_id", "text").collect()):
         lines, gone = text.split("\n"), set()
-        for start, end in chunks:
+        for start, end in plain_chunks(lines):
             if tuple(lines[start:end]) in seen:
                 gone.update(range(start, end))
             seen.add(tuple(lines[start:end]))
@@ -68,6 +82,22 @@ def test_single_and_blank_lines_stay_but_repeats_within_a_text_go(spark):
     assert removed[:4] == [0] * 4 and 48 <= removed[4] <= 60
 
 
+def test_a_repeated_line_goes_alone_only_with_over_fifty_words(spark):
+    long_line, short_line = prose("long line", 51, 51), prose("short line", 50, 50)
+    docs = documents(spark, [(n, f"top {n}\n{long_line}\nmiddle {n}\n {short_line} \nend {n}") for n in range(3)])
+    first, *later = sorted(repeated_chunks(docs).collect())
+    assert long_line in first.text and first.removed == []
+    for n, text, _, n_removed_lines, removed in later:
+        assert (text, n_removed_lines, removed) == (f"top {n}\nmiddle {n}\n {short_line} \nend {n}", 1, [(1, 2)])
+    assert repeated_chunks(docs, Chunking(paragraph_words=None)).where("n_removed_lines > 0").isEmpty()
+
+
+def test_long_lines_inside_removed_chunks_count_once(spark):
+    copied = prose("copied", 600, 60)
+    found = sorted(repeated_chunks(documents(spark, [(1, copied), (2, copied)])).collect())
+    assert found == [(1, copied, 10, 0, []), (2, "", 10, 10, [(0, 10)])]
+
+
 def test_odd_rows(odd_docs, no_docs):
     untouched = {row[:2] for row in ODD_ROWS if row[0] != 2}
     assert (-8, LONG_TEXT) in untouched
