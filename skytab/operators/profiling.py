@@ -18,7 +18,8 @@ from skytab.functions.expressions import array_of, finite, quoted
 from skytab.functions.labels import display_name
 from skytab.operators.moments import column_moments, labelled, long_values
 from skytab.operators.ordering import ranked
-from skytab.operators.quantiles import FENCE_SHARES, QUARTILES, Fences, approximate_quantiles, exact_quantiles
+from skytab.operators.quantiles import FENCE_SHARES, QUARTILES, Fences, exact_quantiles
+from skytab.operators.sketches import sketched, sketched_quantiles
 from skytab.runtime import small_table, together
 
 HIGH_SEVERITY_PERCENT = 5
@@ -108,15 +109,20 @@ def summarize_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def sketch_features(df: DataFrame, columns: Sequence[str], rank_error: float = 5e-4) -> DataFrame:
     """A one-pass profile: exact count, mean and range; approximate quartiles and distinct counts (±1%)."""
-    sketches = (
-        long_values(df, columns)
-        .where("value IS NOT NULL")
-        .groupBy("feature_no")
-        .agg(
-            F.expr("struct(count(*), avg(value), min(value)) AS head"),
-            F.expr(f"{approximate_quantiles('value', QUARTILES, rank_error)} AS quartiles"),
-            F.expr("struct(max(value), hll_sketch_estimate(hll_sketch_agg(xxhash64(value), 14))) AS tail"),
-        )
+    lanes = sketched(
+        long_values(df, columns).where("value IS NOT NULL"),
+        ["feature_no"],
+        rank_error,
+        n=F.count("*"),
+        total=F.sum("value"),
+        low=F.min("value"),
+        high=F.max("value"),
+        seen=F.hll_sketch_agg(F.xxhash64("value"), 14),
+    )
+    sketches = lanes.groupBy("feature_no").agg(
+        F.expr("struct(sum(n), sum(total) / sum(n), min(low)) AS head"),
+        sketched_quantiles(QUARTILES).alias("quartiles"),
+        F.expr("struct(max(high), hll_sketch_estimate(hll_union_agg(seen))) AS tail"),
     )
     found = {row.feature_no: (*row.head, *row.quartiles, *row.tail) for row in sketches.collect()}
     without_values = (0, None, None, None, None, None, None, 0)

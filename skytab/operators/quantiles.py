@@ -17,10 +17,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytab.functions.expressions import array_of, finite_columns, number, number_array, quoted
+from skytab.functions.expressions import array_of, finite_columns, number, quoted
 from skytab.operators.moments import long_values
 from skytab.operators.ordering import running_totals
 from skytab.operators.sampling import sample_rows
+from skytab.operators.sketches import sketched, sketched_quantiles
 from skytab.runtime import checkpointed, if_small, small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -134,13 +135,8 @@ def exact_fences(df: DataFrame, columns: Sequence[str]) -> dict[str, Fences]:
     return {name: Fences.around(*found.values) for name, found in exact_quantiles(df, columns, FENCE_SHARES).items()}
 
 
-def approximate_quantiles(value: str, shares: Sequence[float], rank_error: float) -> str:
-    """An aggregate giving values whose ranks are within `rank_error` of the shares."""
-    return f"percentile_approx({value}, {number_array(shares)}, {math.ceil(1 / rank_error)})"
-
-
 def approximate_fences(df: DataFrame, columns: Sequence[str], rank_error: float = 5e-4) -> dict[str, Fences]:
     """Like `exact_fences`, from a single pass."""
-    sketches = array_of(approximate_quantiles(quoted(name), FENCE_SHARES, rank_error) for name in columns)
-    (found,) = df.selectExpr(*finite_columns(columns)).selectExpr(f"{sketches} AS quartiles").first()
-    return {name: Fences.around(*(quartiles or (None, None))) for name, quartiles in zip(columns, found)}
+    values = sketched(long_values(df, columns).where("value IS NOT NULL"), ["feature_no"], rank_error)
+    quartiles = dict(values.groupBy("feature_no").agg(sketched_quantiles(FENCE_SHARES)).collect())
+    return {name: Fences.around(*quartiles.get(place, (None, None))) for place, name in enumerate(columns)}

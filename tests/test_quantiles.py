@@ -2,7 +2,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from skytab.operators import ordering, quantiles
+from skytab.operators import ordering, quantiles, sketches
+from skytab.operators.profiling import sketch_features
 
 SHARES = (0.0, 0.25, 0.5, 0.75, 0.999, 1.0)
 
@@ -41,3 +42,25 @@ def test_exact_quantiles_equal_those_of_a_full_sort(spark, monkeypatch, columns,
 def test_the_median_interpolates_and_needs_a_value(spark, rows):
     table = spark.createDataFrame([(1, None), (2, None), (3, None), (10, None)], "a int, b double")
     assert quantiles.exact_medians(table, ["a", "b"], rows) == {"a": 2.5, "b": None}
+
+
+@pytest.fixture
+def five_lanes(monkeypatch):
+    monkeypatch.setattr(sketches, "_LANES", 5)
+    monkeypatch.setattr(sketches, "_NEIGHBORS_IN_A_LANE", 2)
+
+
+def test_sketches_keep_their_error_when_lanes_differ_in_size_and_values(spark, columns, five_lanes):
+    table = spark.createDataFrame(columns).repartitionByRange(13, "smooth")
+    for row in sketch_features(table, list(columns), rank_error=5e-4).collect():
+        values = columns[row.feature][np.isfinite(columns[row.feature])]
+        assert row[1:4] + row[7:8] == pytest.approx((len(values), values.mean(), values.min(), values.max()))
+        assert row.distinct_estimate == pytest.approx(values.nunique(), rel=0.03)
+        for share, estimate in zip(quantiles.QUARTILES, (row.q25, row.q50, row.q75)):
+            assert (values < estimate).mean() - 5e-4 <= share <= (values <= estimate).mean() + 5e-4
+
+
+@pytest.mark.parametrize("tasks", [10, 60])
+def test_what_the_lanes_hand_on_does_not_grow_with_the_tasks(spark, five_lanes, tasks):
+    values = spark.range(6000, numPartitions=tasks).selectExpr("double(id) AS value")
+    assert sketches.sketched(values, [], rank_error=0.01).count() == 5 * 100
