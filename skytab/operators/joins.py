@@ -16,6 +16,8 @@ from skytab.runtime import checkpointed, if_small, shuffle_partitions
 _HOT_SHARES_PER_PARTITION = 8
 _PARTS_PER_HOT_SHARE = 4
 _LEAST_HOT_ROWS = 50
+# 64 million bits, in a table of 16 MB at most.
+_SIEVE_WORDS = 1 << 20
 _MARK, _PARTS, _PART = "_key_mark", "_key_parts", "_key_part"
 
 
@@ -55,6 +57,19 @@ def balanced_join(
     return dealt.join(repeated, [*keys, _PART], how).drop(_PART)
 
 
+def sieved(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Thin out wide `rows` before they are shuffled to a `table` that holds few of their keys.
+
+    Every row whose key is in the table stays. The table's keys are hashed into a bit set of fixed size, which is
+    broadcast. Of the other rows it lets about 1.5% through for each million keys, and all once it is full.
+    """
+    mark = f"xxhash64({', '.join(map(quoted, keys))})"
+    word, bit = F.expr(f"shiftright({mark}, 6) & {_SIEVE_WORDS - 1}"), F.expr(f"shiftleft(1L, int({mark} & 63))")
+    sieve = table.groupBy(word.alias("_sieve_word")).agg(F.bit_or(bit).alias("_sieve_bits"))
+    passes = (word == F.col("_sieve_word")) & (bit.bitwiseAND(F.col("_sieve_bits")) != 0)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def join_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[Column | str] = ()
 ) -> DataFrame:

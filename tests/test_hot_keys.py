@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytab import runtime
+from skytab.operators import joins
 from skytab.operators.encoding import code_table, with_codes
-from skytab.operators.joins import balanced_join
+from skytab.operators.joins import balanced_join, sieved
 from skytab.operators.resampling import Resampler
 from skytab.sources.exports import parse_lines
 
@@ -35,6 +36,14 @@ def test_a_balanced_join_equals_a_plain_one(unaided, how):
     assert_even(joined)
 
 
+@pytest.mark.parametrize(("words", "most_passing"), [(1 << 20, 1010), (2, 100_000)], ids=["roomy", "full"])
+def test_a_sieve_keeps_every_match_and_shuffles_no_row(unaided, monkeypatch, words, most_passing):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", words)
+    passing = sieved(unaided.range(100_000, numPartitions=3), unaided.range(0, 100_000, 100), ["id"])
+    assert passing.where("id % 100 = 0").count() == 1000 and passing.count() <= most_passing
+    assert passing.rdd.getNumPartitions() == 3
+
+
 def test_many_codes_are_joined_evenly_when_most_texts_are_null_or_alike(unaided, monkeypatch):
     field = "CASE WHEN id % 10 < 5 THEN 'deep' WHEN id % 10 = 5 THEN string(id) END AS field"
     rows = unaided.range(10_000).selectExpr("id", field)
