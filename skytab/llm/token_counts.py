@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skytab.llm.corpus import whole_text
 from skytab.llm.kernels import for_each_value
 from skytab.llm.tokenizer import Tokenizer
-from skytab.operators.joins import balanced_join
+from skytab.operators.joins import balanced_join, sieved
 from skytab.runtime import small_table, staged
 from skytab.sources import files
 
@@ -36,6 +36,8 @@ def count_tokens(
     What is digested and counted is the normalised text: valid UTF-8 with null as empty, and then whatever
     `normalise` makes of it. By default that is all, since case and white space change the tokens. Only texts
     that the cache lacks are encoded, each once however many rows have it, and their counts are added to it.
+    Once there is a cache, texts that it holds are sieved out before the others are shuffled. An empty table
+    leaves the cache as it is.
     """
     spark, folder = docs.sparkSession, f"{cache_dir}/tokenizer={tokenizer.version}"
     content = docs.select("doc_id", F.coalesce(normalise(whole_text()), F.lit("")).alias("text"))
@@ -45,7 +47,8 @@ def count_tokens(
 
     if not misses.isEmpty():
         count = for_each_value(spark, lambda text: len(tokenizer.encode(text)), "bigint")
-        new_texts = content.select("digest", "text").dropDuplicates(["digest"]).join(misses, "digest", "left_semi")
+        unknown = sieved(content, misses, ["digest"]) if files.exists(spark, folder) else content
+        new_texts = unknown.select("digest", "text").dropDuplicates(["digest"]).join(misses, "digest", "left_semi")
         new_texts.select("digest", count("text").alias("n_tokens")).write.mode("append").parquet(folder)
 
     counts = _stored_counts(spark, folder).join(misses.withColumn("missed", F.lit(True)), "digest", "left")
