@@ -10,6 +10,7 @@ text's own vote is left out of its host's, so that a text doesn't confirm itself
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -62,9 +63,15 @@ def _gram_buckets(content: bytes) -> Iterator[np.ndarray]:
         yield grams * np.uint32(0x9E3779B1) >> 32 - _BUCKET_BITS
 
 
+def _of_fold(tables: np.ndarray, content: bytes) -> np.ndarray:
+    """The table of a text's fold. The fold follows from the text, so its copies share it."""
+    return tables[zlib.crc32(content) % len(tables)]
+
+
 def _add_grams(counts: np.ndarray, language: int, content: bytes) -> None:
+    own_counts = _of_fold(counts, content)[language]
     for buckets in _gram_buckets(content):
-        np.add.at(counts[language], buckets, 1)
+        np.add.at(own_counts, buckets, 1)
 
 
 def _place_among(languages: Sequence[str], language: Column) -> Column:
@@ -73,31 +80,41 @@ def _place_among(languages: Sequence[str], language: Column) -> Column:
 
 @dataclass(frozen=True)
 class TextModel:
-    """The log probability of each trigram bucket (rows) in each language (columns)."""
+    """For each fold, the log probability of each trigram bucket (rows) in each language (columns)."""
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
 
     def likelihoods(self, content: bytes) -> np.ndarray:
         """P(text | language), scaled to sum to 1. Trigrams overlap, so each counts a third."""
-        logs = np.zeros(len(self.languages))
+        logs, table = np.zeros(len(self.languages)), _of_fold(self.log_probabilities, content)
         for buckets in _gram_buckets(content):
-            logs += np.ones(len(buckets)) @ self.log_probabilities.take(buckets, axis=0)
+            logs += np.ones(len(buckets)) @ table.take(buckets, axis=0)
         shares = np.exp((logs - logs.max()) / _GRAM_BYTES)
         return shares / shares.sum()
 
 
-def fit_text_model(docs: DataFrame) -> TextModel:
-    """Count the trigrams of all texts by their `lang`, skipping null ones. Without any, all is `UNDETERMINED`."""
+def _log_probabilities(counts: np.ndarray) -> np.ndarray:
+    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    # Every language borrows from the others, and a trigram that none has seen favors none.
+    return np.log((1 - _SHARED_GRAMS) * shares + _SHARED_GRAMS * (shares.mean(axis=0) + 1 / counts.shape[1]) / 2).T
+
+
+def fit_text_model(docs: DataFrame, folds: int = 1) -> TextModel:
+    """Count the trigrams of all texts by their `lang`, skipping null ones. Without any, all is `UNDETERMINED`.
+
+    With several `folds`, a text is judged by the counts of the folds that it is not in. The model can then
+    be applied to the very texts it was counted from: neither a text's own label nor a copy's has a say.
+    """
+    if folds < 1:
+        raise ValueError("At least one fold is needed.")
     labelled = docs.select(F.lower("lang").alias("lang"), "text").where("lang IS NOT NULL")
     found = collect_small(labelled.select("lang").distinct(), "languages", MOST_LANGUAGES)
     languages = tuple(sorted(entry["lang"] for entry in found)) or (UNDETERMINED,)
     texts = labelled.select(_place_among(languages, F.col("lang")), _content())
-    counts = corpus_counts(texts, (len(languages), 1 << _BUCKET_BITS), _add_grams)
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    # Every language borrows from the others, and a trigram that none has seen favors none.
-    smoothed = (1 - _SHARED_GRAMS) * shares + _SHARED_GRAMS * (shares.mean(axis=0) + 1 / counts.shape[1]) / 2
-    return TextModel(languages, np.ascontiguousarray(np.log(smoothed).T))
+    counts = corpus_counts(texts, (folds, len(languages), 1 << _BUCKET_BITS), _add_grams)
+    known = counts.sum(axis=0) - counts if folds > 1 else counts
+    return TextModel(languages, np.array([_log_probabilities(fold) for fold in known], order="C"))
 
 
 def _normalised(weights: Column) -> Column:

@@ -88,11 +88,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every page and every document; a row has either a `page_id` or a `doc_id`.
 
-    The text model is counted from the documents. They declare no language, and their source stands for a host.
+    The text model is counted from all documents in two folds, so that each is judged without its own label.
+    Documents declare no language, and their source stands for a host.
     """
     docs, pages = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "pages")
     items = docs.selectExpr("doc_id", "text", "source AS url").unionByName(page_items(pages), allowMissingColumns=True)
-    return identify_languages(items, fit_text_model(docs), ids=["doc_id", "page_id"])
+    return identify_languages(items, fit_text_model(docs, folds=2), ids=["doc_id", "page_id"])
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,12 +94,25 @@ def test_held_out_documents_are_identified(spark, medium):
     assert found.selectExpr("avg(int(lang = language))").first()[0] >= 0.98
 
 
+def test_with_folds_a_wrong_label_does_not_confirm_itself(spark):
+    mislabelled = "over the lazy dog runs the quick brown fox"
+    rows = [(n, f"{text} {n}", lang) for lang, text in TEXTS.items() for n in range(20)]
+    docs = documents(spark, rows + [(99, mislabelled, "fr")] * 200)
+
+    def verdict(model) -> str:
+        return model.languages[model.likelihoods(mislabelled.encode()).argmax()]
+
+    assert (verdict(fit_text_model(docs)), verdict(fit_text_model(docs, folds=2))) == ("fr", "en")
+
+
 def test_the_query_covers_every_page_and_document(spark, medium):
     found = queries.languages(spark, medium).toPandas()
     pages = found.dropna(subset="page_id")
     assert sorted(pages.page_id) == sorted(load(medium, "pages").page_id)
     assert sorted(found.doc_id.dropna()) == sorted(load(medium, "documents").doc_id)
     assert (pages.language == pages.declared).mean() >= 0.98
+    labelled = found.merge(load(medium, "documents"), on="doc_id")
+    assert (labelled.language == labelled.lang).mean() >= 0.98
 
 
 def test_odd_rows(odd_docs, no_docs):
