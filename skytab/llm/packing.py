@@ -116,3 +116,18 @@ def token_budget_batches(
     }
     kept = (F.col("row")[name].alias(name) for name in sequences.columns if name.lower() not in placement)
     return placed.select(*kept, *(value.alias(name) for name, value in placement.items()))
+
+
+def padded_batches(placed: DataFrame, tokenizer: Tokenizer, pad_id: int = 0) -> DataFrame:
+    """One row per batch, as a trainer reads it, from `token_sequences` that `token_budget_batches` has placed.
+
+    `input_ids` holds a matrix with a row of `padded_length` ids for each slot, in the encoding of `tokens`.
+    `sequences` gives each row's `doc_id`, `token_start` and `n_tokens`, after which it is filled with `pad_id`.
+    The token budget bounds what a task gathers for a batch. Other columns are ignored, and no rows give no batch.
+    """
+    filler = pad_id.to_bytes(tokenizer.id_bytes, "little").hex()
+    padded = f"rpad(tokens, int(padded_length) * {tokenizer.id_bytes}, X'{filler}')"
+    return placed.repartition("batch_id").groupBy("batch_id", "bucket", "padded_length").agg(
+        F.sort_array(F.collect_list(F.struct("slot", "doc_id", "token_start", "n_tokens"))).alias("sequences"),
+        F.expr(f"listagg({padded}) WITHIN GROUP (ORDER BY slot) AS input_ids"),
+    )

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skytab.llm import queries
-from skytab.llm.packing import optimal_boundaries, token_budget_batches, token_sequences
+from skytab.llm.packing import optimal_boundaries, padded_batches, token_budget_batches, token_sequences
 from skytab.llm.tokenizer import Tokenizer
 from skytab.runtime import small_table
 from tests.llm.support import ODD_ROWS, documents, unordered, with_clashing_columns
@@ -69,6 +69,23 @@ def test_odd_rows(odd_docs, no_docs):
     assert token_budget_batches(token_sequences(no_docs, tokenizer)).isEmpty()
 
 
+def test_padded_batches_are_matrices_that_give_back_every_piece(odd_docs, no_docs):
+    tokenizer, pad_id, pieces = Tokenizer.from_file(queries.TRAINING_TOKENIZER), 50_256, []
+
+    def batches_of(docs):
+        return padded_batches(token_budget_batches(token_sequences(docs, tokenizer, 256), 4, 1024), tokenizer, pad_id)
+
+    for batch in batches_of(odd_docs).collect():
+        matrix = np.frombuffer(batch.input_ids, "<u2").reshape(len(batch.sequences), batch.padded_length)
+        assert matrix.size <= 1024
+        for ids, (_, doc_id, start, length) in zip(matrix, batch.sequences):
+            assert (ids[length:] == pad_id).all()
+            pieces.append((doc_id, start, ids[:length].tolist()))
+    encoded = [(row[0], tokenizer.encode(row[1] or "").tolist()) for row in ODD_ROWS]
+    expected = [(doc_id, at, ids[at : at + 256]) for doc_id, ids in encoded for at in range(0, len(ids), 256)]
+    assert unordered(pieces) == unordered(expected) and batches_of(no_docs).isEmpty()
+
+
 def test_a_million_equal_characters_are_encoded(spark):
     texts = ["a" + " " * 1_200_000 + "b", "z" * 1_200_000]
     sequences = token_sequences(documents(spark, enumerate(texts)), Tokenizer.from_file(queries.TRAINING_TOKENIZER))
