@@ -88,15 +88,19 @@ class Mix:
             .select("key.doc_id", "size", "source_size", "target", "taken", "source", "shards")
         )
 
-    def documents(self) -> DataFrame:
-        """The copies, with the input's columns and their `shard`, each shard shuffled within one partition."""
+    def documents(self, with_shard: bool = True) -> DataFrame:
+        """The copies with the input's columns, each shard shuffled within one partition.
+
+        `with_shard` adds their `shard`, in place of any input column of that name.
+        """
         copies = self.placements.select("key", "shard", "order")
-        kept = (F.col("row")[name].alias(name) for name in self.docs.columns if name.lower() != "shard")
+        added = ["shard"] if with_shard else []
+        kept = (F.col("row")[name].alias(name) for name in self.docs.columns if name.lower() not in added)
         return (
             balanced_join(copies, distinct_rows(self.docs), ["key"], spread_by=["order"])
             .repartitionById(shuffle_partitions(self.docs.sparkSession), F.col("shard").cast("int"))
             .sortWithinPartitions("shard", "order")
-            .select(*kept, "shard")
+            .select(*kept, *added)
         )
 
 
