@@ -3,7 +3,10 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data folder> <new output folder>
 
 A stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder and `docs` is all that the stage
-before it kept. Every stage but the last returns the columns of `documents`.
+before it kept. Every stage but the last returns the columns of `documents`, with any extra ones
+whatever their names. Texts are read whole however long they are, and an empty table gives an empty one.
+
+The command writes one row per batch, with its token ids as a padded matrix.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from skytab.llm.corpus import read_corpus_table
 from skytab.llm.line_dedup import drop_repeated_chunks
 from skytab.llm.mixing import mix_sources
-from skytab.llm.packing import token_budget_batches, token_sequences
+from skytab.llm.packing import padded_batches, token_budget_batches, token_sequences
 from skytab.llm.quality_classifier import fit_quality_classifier
 from skytab.llm.queries import CONTEXT_TOKENS, TRAINING_TOKENIZER, rotating_weights, training_labels
 from skytab.llm.simhash import drop_near_duplicates
@@ -26,27 +29,45 @@ from skytab.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that has learned from the folder's labels."""
+    """Drop what a classifier rejects that has learned from the folder's labels.
+
+    Null and wordless texts go. A verdict depends on the text alone, so copies and repeated rows share it,
+    and a score of exactly one half stays.
+    """
     return fit_quality_classifier(docs, training_labels(spark, sf_dir)).keep_good(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated chunks of lines, drop the documents that held nothing else, and measure the texts anew."""
+    """Cut repeated chunks of lines, drop the documents that held nothing else, and measure the texts anew.
+
+    A chunk stays in the document with the smallest id, null last. Wholly equal rows become one. Null and empty
+    texts pass unchanged, and a null text has a null `n_chars`.
+    """
     return drop_repeated_chunks(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose SimHash fingerprints link."""
+    """Keep one document of each group whose SimHash fingerprints link.
+
+    The smallest id stays, null last, and a hash of the row breaks ties. Null and wordless texts are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source's documents until it has its share of the words."""
-    return mix_sources(docs, rotating_weights).documents().drop("shard")
+    """Thin out or repeat each source's documents until it has its share of the words.
+
+    A null source counts as the last one, repeated rows each count, and null and wordless texts are never drawn.
+    """
+    return mix_sources(docs, rotating_weights).documents(with_shard=False)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and deal their pieces to batches."""
+    """Tokenize the documents and deal their pieces to batches.
+
+    A long text gives several pieces, and a null or empty one none. Every copy in the mix is packed, and of its
+    columns only `doc_id` is passed on.
+    """
     return token_budget_batches(token_sequences(docs, Tokenizer.from_file(TRAINING_TOKENIZER), CONTEXT_TOKENS))
 
 
@@ -73,4 +94,5 @@ if __name__ == "__main__":
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the batches")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.parquet(arguments.output)
+    placed = run(build_session(), arguments.data)
+    padded_batches(placed, Tokenizer.from_file(TRAINING_TOKENIZER)).write.parquet(arguments.output)
