@@ -9,7 +9,7 @@ from skytab.llm.corpus import read_corpus_table
 from skytab.llm.queries import TRAINING_TOKENIZER
 from skytab.llm.tokenizer import Tokenizer
 from skytab.runtime import small_table, staged
-from tests.llm.support import words
+from tests.llm.support import ODD_ROWS, unordered, words
 from tests.support import load
 
 
@@ -47,6 +47,20 @@ def test_the_mix_keeps_the_corpus_size_and_all_of_it_is_packed(tables):
     assert packed.groupby("doc_id").n_tokens.sum().to_dict() == expected
 
 
+def test_each_stage_gives_odd_rows_their_stated_result_and_keeps_extra_columns(spark, odd_docs, tmp_path):
+    small_table(spark, [(None, None)], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    results = [stage(spark, odd_docs, str(tmp_path)) for _, stage in corpus_pipeline.STAGES[:-1]]
+    assert all(result.dtypes == odd_docs.dtypes for result in results)
+    good, shortened, distinct, mixed = (result.collect() for result in results)
+
+    assert unordered(row[:2] for row in good) == unordered(row[:2] for row in ODD_ROWS if words(row[1]))
+    assert unordered(row[:2] for row in shortened) == unordered({row[:2] for row in ODD_ROWS if row[0] != 2})
+    assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in shortened)
+    assert [row.doc_id for row in distinct if not words(row.text)] == [3]
+    assert [row.doc_id for row in distinct if row.text == ODD_ROWS[0][1]] == [1]
+    assert mixed and all(words(row.text) and row.shard == "extra" for row in mixed)
+
+
 @pytest.mark.parametrize("corpus", ["odd_docs", "no_docs"])
 def test_the_whole_run_takes_odd_and_empty_tables(spark, request, tmp_path, corpus):
     request.getfixturevalue(corpus).write.parquet(f"{tmp_path}/documents.parquet")
