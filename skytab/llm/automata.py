@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import string
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 END = ""
@@ -18,6 +18,7 @@ END = ""
 _CLASSES = (string.digits, "abcdef", string.ascii_lowercase[6:], "ABCDEF", string.ascii_uppercase[6:], *"+/_.=-", [END])
 _CLASS_OF = {symbol: place for place, symbols in enumerate(_CLASSES) for symbol in symbols}
 _UNSEEN_CLASS_COUNT = 0.01
+_FOREIGN = math.inf, 0
 
 
 @dataclass(eq=False)
@@ -51,13 +52,19 @@ class Automaton:
 
     steps: tuple[dict[str, tuple[float, int]], ...]
 
-    def bits(self, value: str) -> float:
-        """The negative binary logarithm of a string's probability; infinite if it has a foreign character."""
+    def bits(self, value: str, limit: float = math.inf) -> float:
+        """The negative binary logarithm of a string's probability; infinite if it has a foreign character.
+
+        It is also infinite above `limit`, which a string of another format exceeds after a character or two.
+        """
         total, state = 0.0, 0
-        for symbol in (*value, END):
-            cost, state = self.steps[state].get(symbol, (math.inf, state))
+        for symbol in value:
+            cost, state = self.steps[state].get(symbol, _FOREIGN)
             total += cost
-        return total
+            if total > limit:
+                return math.inf
+        total += self.steps[state][END][0]
+        return total if total <= limit else math.inf
 
 
 def _prefix_tree(examples: Iterable[str]) -> _State:
@@ -97,13 +104,21 @@ def _fold(settled: _State, candidate: _State) -> None:
                 pending.append((target.children[symbol], child))
 
 
+def _stem(state: _State) -> Iterator[_State]:
+    """The states of the prefix that all examples share. A loop back to one would let random tails blur it."""
+    while len(state.counts) == len(state.children) == 1:
+        yield state
+        (state,) = state.children.values()
+
+
 def _merged_states(root: _State, significance: float) -> list[_State]:
-    tolerance, settled = math.sqrt(math.log(2 / significance) / 2), {root: None}
+    tolerance, settled, stem = math.sqrt(math.log(2 / significance) / 2), {root: None}, set(_stem(root))
     while fringe := [(state, key) for state in settled for key in state.children if state.children[key] not in settled]:
         parent, symbol = max(fringe, key=lambda edge: edge[0].counts[edge[1]])
         candidate = parent.children[symbol]
         # A rare state is compatible with anything, so the states nearest to it are asked first.
-        twin = next((state for state in (parent, *reversed(settled)) if _compatible(state, candidate, tolerance)), None)
+        others = (state for state in reversed(settled) if state not in stem)
+        twin = next((state for state in (parent, *others) if _compatible(state, candidate, tolerance)), None)
         if twin is None:
             settled[candidate] = None
         else:

@@ -21,6 +21,7 @@ from skytab.llm.quality_classifier import THRESHOLD, fit_quality_classifier
 from skytab.llm.quality_rules import apply_quality_rules, learn_quality_rules, text_statistics
 from skytab.llm.secret_scan import FIXED_PATTERNS, announced_credentials, fit_secret_scanner
 from skytab.llm.simhash import near_duplicate_groups
+from skytab.llm.specimens import specimen_credentials
 from skytab.llm.token_counts import count_tokens
 from skytab.llm.tokenizer import Tokenizer
 from skytab.runtime import scratch_path, staged
@@ -65,8 +66,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document as `kind:start:end`, with formats learned from those the corpus announces."""
+    """The secrets in each document as `kind:start:end`.
+
+    Formats are learned from the credentials that the corpus announces and from specimens of widespread kinds.
+    """
     docs = read_corpus_table(spark, data_dir)
+    scanner = fit_secret_scanner(docs, announced_credentials(docs), specimens=specimen_credentials())
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -76,7 +81,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(written, ",")
 
     fixed = of_kind(*FIXED_PATTERNS)
-    return fit_secret_scanner(docs, announced_credentials(docs)).scan(docs).select(
+    return scanner.scan(docs).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in FIXED_PATTERNS),
         F.sha2(listed(fixed), 256).alias("base_sha256"),

@@ -11,6 +11,7 @@ import pytest
 from skytab.llm import queries
 from skytab.llm.automata import infer_automaton
 from skytab.llm.secret_scan import announced_credentials, fit_secret_scanner
+from skytab.llm.specimens import specimen_credentials
 from skytab.runtime import small_table
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose, unordered
 from tests.support import load
@@ -107,3 +108,27 @@ def test_odd_rows_without_any_credential(odd_docs, no_docs):
     assert unordered(scanner.scan(odd_docs).collect()) == unordered((row[0], []) for row in ODD_ROWS)
     assert unordered(scanner.redact(odd_docs).collect()) == unordered(odd_docs.collect())
     assert fit_secret_scanner(no_docs, announced_credentials(no_docs)).scan(no_docs).isEmpty()
+
+
+def test_specimens_teach_formats_that_the_corpus_never_announces(spark):
+    docs = documents(spark, [(1, prose("background", 5000))])
+    scanner = fit_secret_scanner(docs, announced_credentials(docs), specimens=specimen_credentials())
+    # Credentials made up for the test, by another seed than the ones learned from.
+    for kind, values in specimen_credentials(100, seed=7).items():
+        found = [[span[:3] for span in scanner.spans(f"use {value}. Then") if span.bits] for value in values]
+        assert found == [[(f"format_{kind}", 4, 4 + len(value))] for value in values]
+    harmless = "getElementByClassName example.org/docs/Index2024.html +1-555-010-0199 2024-01-31T12-00-00 978316148410"
+    assert scanner.spans(f"{harmless} {prose('unseen', 5000)}") == []
+
+
+def test_a_limit_changes_only_the_costs_above_it():
+    automaton = infer_automaton(["ab1", "ab2", "ab3"])
+    cost = automaton.bits("ab4")
+    assert automaton.bits("ab4", cost) == cost and automaton.bits("ab4", cost - 0.01) == float("inf")
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_long_random_tails_leave_the_prefix_intact(seed):
+    for values in specimen_credentials(seed=seed).values():
+        automaton = infer_automaton(values)
+        assert automaton.bits(values[0][::-1]) > automaton.bits(values[0]) + 100
