@@ -4,18 +4,20 @@ A hash rolls over the hashes of neighboring lines, and a chunk starts wherever i
 Whether a line starts a chunk depends only on the lines around it, so the inside of a passage is cut alike
 wherever it stands. Chunks whose hashes repeat are only suspects: their bytes decide.
 
-Prose that isn't wrapped has a whole passage in one line, so a line of that size is also a chunk by itself.
+The cuts in a short passage, and at the edges of a long one, depend on its surroundings. So the shortest runs of
+lines with enough words for a passage are chunks too. They overlap, and cover a passage wherever it stands.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytab.llm.corpus import SPACE, WORD, distinct_rows, let, row_key, whole_text
+from skytab.llm.corpus import WORD, distinct_rows, let, row_key, whole_text, words_of
 from skytab.operators.joins import balanced_join
 from skytab.runtime import staged
 
@@ -37,6 +39,27 @@ def _part_of(values: Column, chunk: Column) -> Column:
     return F.transform(_line_numbers(chunk), lambda number: values[number])
 
 
+def _unlike_neighbors(chunks: Column, *steps: int) -> Column:
+    """The chunks in order, without those that equal the chunk any of these steps away."""
+
+    # On structs, `array_distinct` and `array_except` compare all pairs.
+    def thinned(ordered: Column) -> Column:
+        def differs(chunk: Column, place: Column) -> Column:
+            return reduce(and_, (~F.get(ordered, place + step).eqNullSafe(chunk) for step in steps))
+
+        return F.filter(ordered, differs)
+
+    return let(F.sort_array(chunks), thinned)
+
+
+def _distinct(chunks: Column) -> Column:
+    return _unlike_neighbors(chunks, -1)
+
+
+def _without(chunks: Column, subset: Column) -> Column:
+    return _unlike_neighbors(F.concat(chunks, subset), -1, 1)
+
+
 def _merged(chunks: Column) -> Column:
     """The longest runs of lines that these chunks cover, in order."""
 
@@ -62,8 +85,8 @@ class Chunking:
     """How texts are cut.
 
     The hash rolls over `window` lines. Chunks have `min_lines` or more, and about twice as many less one on
-    average. Those with fewer than `min_lines` lines that hold a word are never removed. A line of over
-    `paragraph_words` words is a chunk too, beside the one it lies in; with None, no single line is.
+    average. Those with fewer than `min_lines` lines that hold a word are never removed. A repeated run of
+    one or more lines with over `paragraph_words` words goes wherever the cuts fall; with None, only they count.
     """
 
     window: int = 2
@@ -107,13 +130,26 @@ class Chunking:
         rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), self._rolling_hashes)
         return F.filter(let(let(rolling, self._starts), from_starts), has_enough_lines)
 
-    def paragraphs(self, lines: Column) -> Column:
-        """The chunks of one long line."""
+    def passages(self, lines: Column) -> Column:
+        """The shortest runs of over `paragraph_words` words that start, and that end, at each line with a word.
+
+        It takes both kinds to cover every longer run up to its last line. A run of both kinds may come twice.
+        """
         if self.paragraph_words is None:
             return F.array()
-        enough_words = rf"\A(?>{SPACE}*{WORD}){{{self.paragraph_words + 1}}}"
-        marked = F.transform(lines, lambda line, number: F.when(line.rlike(enough_words), _chunk(number, number + 1)))
-        return F.filter(marked, lambda chunk: chunk.isNotNull())
+        reach = self.paragraph_words
+
+        def runs(line_of_word: Column) -> Column:
+            def run_from(first: Column, word: Column) -> Column:
+                last = F.get(line_of_word, word + reach)
+                starts_line = ~F.get(line_of_word, word - 1).eqNullSafe(first)
+                ends_line = ~F.get(line_of_word, word + (reach + 1)).eqNullSafe(last)
+                return F.when((starts_line | ends_line) & last.isNotNull(), _chunk(first, last + 1))
+
+            return F.filter(F.transform(line_of_word, run_from), lambda chunk: chunk.isNotNull())
+
+        numbered = F.transform(lines, lambda line, number: F.array_repeat(number, F.size(words_of(line))))
+        return let(F.flatten(numbered), runs)
 
 
 def _suspects(docs: DataFrame, chunking: Chunking) -> DataFrame:
@@ -121,7 +157,7 @@ def _suspects(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
     def digested(lines: Column) -> Column:
         return F.transform(
-            F.concat(chunking.chunks(lines), chunking.paragraphs(lines)),
+            _distinct(F.concat(chunking.chunks(lines), chunking.passages(lines))),
             lambda chunk: F.struct(chunk.alias("chunk"), _digest(_part_of(lines, chunk)).alias("digest")),
         )
 
@@ -154,7 +190,7 @@ def _rewritten(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """Each distinct `row`, with the runs of lines that were `removed` from it and the `text` that is left."""
     rows, suspects = distinct_rows(docs), staged(_suspects(docs, chunking))
     originals = _first_occurrences(rows.join(suspects, "key"))
-    repeats = F.array_except(F.coalesce("chunks", F.array()), F.coalesce("originals", F.array()))
+    repeats = _without(F.coalesce("chunks", F.array()), F.coalesce("originals", F.array()))
 
     def without_removed(lines: Column) -> Column:
         gone = F.flatten(F.transform("removed", _line_numbers))
@@ -172,7 +208,7 @@ def _rewritten(docs: DataFrame, chunking: Chunking) -> DataFrame:
 def repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Each document's `doc_id`, remaining `text`, `n_lines`, `n_removed_lines` and the `removed` line ranges.
 
-    Of equal chunks the first stays, by id and then by line; that goes for repeats within one text too. So the
+    Of equal chunks all but the first go, by id and then by line, within one text too, where they may overlap. So the
     first occurrence of any line stays. Lines end at line feeds and count from 0. Null and empty texts, and those
     of one short line, stay as they are. Wholly equal rows are one document and give one row; other rows that
     share an id are ordered by a hash.

@@ -1,6 +1,6 @@
 """Removing repeated chunks of lines."""
 
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pytest
 import xxhash
@@ -18,6 +18,18 @@ def chunks_of(docs, chunking=Chunking()) -> list:
     return sorted(docs.select("doc_id", "text", chunking.chunks(F.split("text", "\n")).alias("chunks")).collect())
 
 
+def plain_passages(sizes: list[int]) -> set[tuple[int, int]]:
+    """From each line with a word, the shortest runs of over 50 words downward and upward."""
+    found = set()
+    for at in (at for at, size in enumerate(sizes) if size):
+        for onward in (range(at, len(sizes)), range(at, -1, -1)):
+            totals = accumulate(sizes[other] for other in onward)
+            reach = next((other for other, total in zip(onward, totals) if total > 50), None)
+            if reach is not None:
+                found.add((min(at, reach), max(at, reach) + 1))
+    return found
+
+
 def plain_chunks(lines: list[str]) -> list[tuple[int, int]]:
     """The chunks of the default settings, worked out without Spark."""
     hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
@@ -26,7 +38,7 @@ def plain_chunks(lines: list[str]) -> list[tuple[int, int]]:
     cuts = [at for at in range(2, len(lines) - 1) if rolling[at] < min(rolling[at - 1], rolling[at + 1])]
     sizes = [len(words(line)) for line in lines]
     chunks = [(start, end) for start, end in pairwise([0, *cuts, len(lines)]) if sum(map(bool, sizes[start:end])) > 1]
-    return chunks + [(at, at + 1) for at, size in enumerate(sizes) if size > 50]
+    return sorted({*chunks, *plain_passages(sizes)})
 
 
 def plain_dedup(docs) -> list[tuple]:
@@ -92,6 +104,24 @@ def test_a_repeated_line_goes_alone_only_with_over_fifty_words(spark):
     assert repeated_chunks(docs, Chunking(paragraph_words=None)).where("n_removed_lines > 0").isEmpty()
 
 
+def test_a_passage_of_few_lines_goes_whole_in_any_surroundings(spark):
+    shapes = [(26, 25), (50, 1), (30, 30, 5), (2, 60, 3), (1, 40, 40, 1), (20, 20, 20, 2, 2), (9,) * 6, (20,) * 6]
+    texts, expected = [], []
+    for shape in shapes:
+        passage = [prose(f"{shape} {at}", size, size) for at, size in enumerate(shape)]
+        for n in range(12):
+            above = [f"above {len(texts)} {at}" for at in range(n % 4)]
+            below = [f"below {len(texts)} {at}" for at in range(n % 3)]
+            texts.append("\n".join(above + passage + below))
+            expected.append("\n".join(above + below) if n else texts[-1])
+    assert [row.text for row in sorted(repeated_chunks(documents(spark, enumerate(texts))).collect())] == expected
+
+
+def test_a_passage_that_overlaps_its_own_repeat_keeps_each_line_once(spark):
+    refrain = prose("refrain", 40, 20)
+    assert repeated_chunks(documents(spark, [(1, "\n".join([refrain] * 5))])).first().text == refrain
+
+
 def test_long_lines_inside_removed_chunks_count_once(spark):
     copied = prose("copied", 600, 60)
     found = sorted(repeated_chunks(documents(spark, [(1, copied), (2, copied)])).collect())
