@@ -84,9 +84,10 @@ def _digest(lines: Column) -> Column:
 class Chunking:
     """How texts are cut.
 
-    The hash rolls over `window` lines. Chunks have `min_lines` or more, and about twice as many less one on
-    average. Those with fewer than `min_lines` lines that hold a word are never removed. A repeated run of
-    one or more lines with over `paragraph_words` words goes wherever the cuts fall; with None, only they count.
+    Only lines with a word count: a blank one goes with the line before, or at the top with the first chunk. The
+    hash rolls over `window` lines. Chunks have `min_lines` or more, and about twice as many less one on average;
+    they tile every text that has that many. A repeated run of one or more lines with over `paragraph_words` words
+    goes wherever the cuts fall; with None, only the cuts decide.
     """
 
     window: int = 2
@@ -124,11 +125,14 @@ class Chunking:
 
             return F.transform(starts, chunk)
 
-        def has_enough_lines(chunk: Column) -> Column:
-            return F.size(F.filter(_part_of(lines, chunk), lambda line: line.rlike(WORD))) >= self.min_lines
+        def cut(worded: Column) -> Column:
+            rolling = let(F.transform(worded, lambda number: F.xxhash64(lines[number])), self._rolling_hashes)
+            places = let(rolling, self._starts)
+            starts = F.transform(places, lambda place: F.when(place > 0, worded[place]).otherwise(0))
+            return F.when(F.size(worded) >= self.min_lines, let(starts, from_starts)).otherwise(F.array())
 
-        rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), self._rolling_hashes)
-        return F.filter(let(let(rolling, self._starts), from_starts), has_enough_lines)
+        marked = F.transform(lines, lambda line, number: F.when(line.rlike(WORD), number))
+        return let(F.filter(marked, lambda number: number.isNotNull()), cut)
 
     def passages(self, lines: Column) -> Column:
         """The shortest runs of over `paragraph_words` words that start, and that end, at each line with a word.

@@ -1,6 +1,6 @@
 """Removing repeated chunks of lines."""
 
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
 
 import pytest
 import xxhash
@@ -32,12 +32,13 @@ def plain_passages(sizes: list[int]) -> set[tuple[int, int]]:
 
 def plain_chunks(lines: list[str]) -> list[tuple[int, int]]:
     """The chunks of the default settings, worked out without Spark."""
-    hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
+    sizes = [len(words(line)) for line in lines]
+    worded = [at for at, size in enumerate(sizes) if size]
+    hashes = [xxhash.xxh64_intdigest(lines[at].encode(), 42) for at in worded]
     unsigned = [(own << 1 | own >> 63) % 2**64 ^ before for own, before in zip(hashes, [0, *hashes])]
     rolling = [value - (value >> 63 << 64) for value in unsigned]
-    cuts = [at for at in range(2, len(lines) - 1) if rolling[at] < min(rolling[at - 1], rolling[at + 1])]
-    sizes = [len(words(line)) for line in lines]
-    chunks = [(start, end) for start, end in pairwise([0, *cuts, len(lines)]) if sum(map(bool, sizes[start:end])) > 1]
+    cuts = [worded[at] for at in range(2, len(worded) - 1) if rolling[at] < min(rolling[at - 1], rolling[at + 1])]
+    chunks = pairwise([0, *cuts, len(lines)]) if len(worded) > 1 else []
     return sorted({*chunks, *plain_passages(sizes)})
 
 
@@ -122,6 +123,23 @@ def test_a_passage_that_overlaps_its_own_repeat_keeps_each_line_once(spark):
     assert repeated_chunks(documents(spark, [(1, "\n".join([refrain] * 5))])).first().text == refrain
 
 
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(paragraph_words=None), Chunking(window=3, min_lines=4)])
+def test_a_copy_with_blank_lines_between_paragraphs_goes_whole(spark, chunking):
+    layouts = product([(20, 30), (8, 5)], ["\n\n", "\r\n\r\n", "\n \n\t\n"], ["", "\n\n"])
+    texts = [
+        margin + gap.join(prose(f"{n} {at}", size, size) for at in range(count)) + margin
+        for n, ((count, size), gap, margin) in enumerate(layouts)
+    ]
+    docs = documents(spark, enumerate(texts * 2))
+    assert [row.text for row in sorted(repeated_chunks(docs, chunking).collect())] == texts + [""] * len(texts)
+    assert [row.text for row in sorted(drop_repeated_chunks(docs, chunking).collect())] == texts
+
+
+def test_blank_lines_move_no_cut_and_go_with_the_line_before(spark):
+    plain, spaced = chunks_of(documents(spark, [(1, PASSAGE), (2, PASSAGE.replace("\n", "\n\n") + "\n")]))
+    assert spaced.chunks == [(2 * start, 2 * end) for start, end in plain.chunks]
+
+
 def test_long_lines_inside_removed_chunks_count_once(spark):
     copied = prose("copied", 600, 60)
     found = sorted(repeated_chunks(documents(spark, [(1, copied), (2, copied)])).collect())
