@@ -29,7 +29,7 @@ def made_up(kind: str, seed: int) -> str:
 
 def plain_fixed_spans(text: str) -> list[str]:
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [(m.start(2), 0, m.end(2)) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 12]
+    spans = [(m.start(), 0, m.end()) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 12]
     spans += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     spans += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
     return [f"{('assign', 'access', 'hex')[kind]}:{start}:{end}" for start, kind, end in sorted(spans)]
@@ -83,6 +83,13 @@ def test_redaction_merges_overlaps_and_reaches_the_end_of_long_texts(spark, scan
     assert [row.text for row in found] == ["token: <SECRET>, ok", f"{LONG_TEXT} <SECRET>", None, "clean"]
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_is_redacted(spark, scanner):
+    text = f"😀 token = '{'0' * 16}' {'1' * 15}apikey=abcdefghijkl"
+    fixed = [span[:3] for span in scanner.spans(text) if span.bits is None]
+    assert fixed == [("assign", 2, 27), ("hex", 11, 27), ("hex", 29, 45), ("assign", 44, 63)]
+    assert scanner.redact(documents(spark, [(1, text)]), "#").first().text == "😀 token = '#' #pikey=#"
+
+
 def test_the_fixed_patterns_hold_at_their_edges(spark, tmp_path):
     texts = [
         "😀 PassWord' : \"abcdefghijkl\" apikey=abcdefghijk API_KEY=0123456789abcdef",
