@@ -4,13 +4,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from skytab.learning import boosting, newton
-from skytab.learning.data import Fit, TrainingData
+from skytab.learning import boosting, forests, network_training, newton
+from skytab.learning.data import BINS, Block, Fit, TrainingData
 from skytab.learning.learners import LEARNERS, learners_named, settings_of
 from skytab.learning.model import CannotFit, Classifier, NoTrainingRows, log_loss
 from skytab.learning.network_training import Schedule, fit_networks, fit_stack
 from skytab.learning.networks import Architecture, Dropout, Network
 from skytab.learning.store import ModelStore
+from skytab.learning.trees import Tree
 from skytab.learning.validation import accuracy, confusions
 from skytab.operators import blocks
 from skytab.operators.scaling import Scaler
@@ -204,3 +205,18 @@ def test_mistakes_are_named(data):
         LEARNERS["knn"].fit(data, depth=3)
     with pytest.raises(NoTrainingRows):
         LEARNERS["svm"].fit(data, [9])
+
+
+def random_block(size):
+    random = np.random.default_rng(6)
+    return Block(random.normal(size=(size, 3)).astype(np.float32), random.integers(0, 3, size), np.zeros(size), 1)
+
+
+def test_the_momentum_of_idle_weights_never_becomes_subnormal():
+    network, block = Network.untrained(Architecture((8,)), 3, 3, 0), random_block(200)
+    block.x[:, 0] = 0
+    moments = np.full((2, len(network.weights)), 1e-30, np.float32)
+    epoch = network_training._Epoch(network, moments, 0, 0.01, 1, Schedule(batch_rows=1))
+    _, trained, summed, _ = epoch.run(block, block)
+    momentum = summed[1] / trained[0]
+    assert np.abs(momentum[momentum != 0]).min() >= np.finfo(np.float32).tiny
