@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from skytab.learning import boosting, forests, network_training, newton
+from skytab.learning import bagging, boosting, forests, network_training, newton
 from skytab.learning.data import BINS, Block, Fit, TrainingData
 from skytab.learning.learners import LEARNERS, learners_named, settings_of
 from skytab.learning.model import CannotFit, Classifier, NoTrainingRows, log_loss
@@ -220,3 +220,20 @@ def test_the_momentum_of_idle_weights_never_becomes_subnormal():
     _, trained, summed, _ = epoch.run(block, block)
     momentum = summed[1] / trained[0]
     assert np.abs(momentum[momentum != 0]).min() >= np.finfo(np.float32).tiny
+
+
+@pytest.fixture
+def large_forest(monkeypatch):
+    monkeypatch.setattr(forests, "_CACHED_BYTES_PER_FOREST", 0)
+    monkeypatch.setattr(forests, "RandomForestClassifier", None)
+    return LEARNERS["random_forest"]
+
+
+def test_large_forests_use_only_their_parts_and_need_no_cache(data, rows, large_forest, monkeypatch):
+    x, labels = features_and_labels(rows, TEST)
+    setting = {"trees": 8, "max_depth": 3}
+    good, misled = large_forest.fit_many(data, [Fit(setting, TRAIN), Fit(setting, POISONED)])
+    assert (good.probabilities(x).argmax(axis=1) == labels).mean() > 0.9
+    assert (misled.probabilities(x).argmax(axis=1) == labels).mean() < 0.1
+    monkeypatch.setattr(bagging, "cached", lambda binned: binned)
+    assert np.array_equal(large_forest.fit(data, TRAIN, **setting).probabilities(x), good.probabilities(x))
