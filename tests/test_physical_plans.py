@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from skytab.jobs import classify, prepare
+from skytab.operators import engineering
 from skytab.plans import charts, evaluation, preparation, profiling, studies
+from skytab.sources.tables import read_catalog
 
 
 @pytest.fixture
@@ -40,3 +43,7 @@ def test_no_window_holds_all_rows_of_a_class_model_or_study(plan_of, query):
     over_rows = re.findall(r"windowspecdefinition\(([^()]*)specifiedwindowframe\([^\n]*?AS _within", plan)
     assert over_rows and all("_slice" in window for window in over_rows)
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan)
+
+
+def test_the_sorted_scores_of_curves_are_kept_as_parquet(plan_of):
+    assert "ExistingRDD" not in plan_of(evaluation.roc_curves)
