@@ -237,3 +237,10 @@ def test_large_forests_use_only_their_parts_and_need_no_cache(data, rows, large_
     assert (misled.probabilities(x).argmax(axis=1) == labels).mean() < 0.1
     monkeypatch.setattr(bagging, "cached", lambda binned: binned)
     assert np.array_equal(large_forest.fit(data, TRAIN, **setting).probabilities(x), good.probabilities(x))
+
+
+def test_stacking_deals_out_only_the_features(data, monkeypatch):
+    widths, deal = set(), TrainingData.random_blocks
+    monkeypatch.setattr(TrainingData, "random_blocks", lambda own, count: widths.add(own.width) or deal(own, count))
+    fit_stack(data, TRAIN, ["dense_nn"], Schedule(epochs=1))
+    assert widths == {len(NAMES)}
