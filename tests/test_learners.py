@@ -244,3 +244,8 @@ def test_stacking_deals_out_only_the_features(data, monkeypatch):
     monkeypatch.setattr(TrainingData, "random_blocks", lambda own, count: widths.add(own.width) or deal(own, count))
     fit_stack(data, TRAIN, ["dense_nn"], Schedule(epochs=1))
     assert widths == {len(NAMES)}
+
+
+def test_a_large_forest_finds_the_useless_feature(data, large_forest):
+    shares = large_forest.fit(data, TRAIN, trees=12, max_depth=3).importances()
+    assert shares.sum() == pytest.approx(1) and shares[NAMES.index("noise")] < 0.05
