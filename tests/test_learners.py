@@ -249,3 +249,7 @@ def test_stacking_deals_out_only_the_features(data, monkeypatch):
 def test_a_large_forest_finds_the_useless_feature(data, large_forest):
     shares = large_forest.fit(data, TRAIN, trees=12, max_depth=3).importances()
     assert shares.sum() == pytest.approx(1) and shares[NAMES.index("noise")] < 0.05
+
+
+def test_a_large_forest_predicts_alike_after_loading(data, table, tmp_path, large_forest):
+    assert_learns_and_survives_saving(large_forest.fit(data, TRAIN, trees=8, max_depth=3, bins=20), table, tmp_path)
