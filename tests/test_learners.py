@@ -253,3 +253,24 @@ def test_a_large_forest_finds_the_useless_feature(data, large_forest):
 
 def test_a_large_forest_predicts_alike_after_loading(data, table, tmp_path, large_forest):
     assert_learns_and_survives_saving(large_forest.fit(data, TRAIN, trees=8, max_depth=3, bins=20), table, tmp_path)
+
+
+@pytest.mark.parametrize("impurity", ["gini", "entropy"])
+def test_a_large_forests_node_takes_the_best_cut_of_its_resample(impurity):
+    random = np.random.default_rng(7)
+    x = random.integers(0, 8, (3000, 3)).astype(np.uint8)
+    labels = (x[:, 2] + x[:, 0] // 2 + random.integers(0, 4, 3000)) // 5
+    level = bagging._Level(5, Tree.single_leaf(np.ones(3)), np.zeros(1, int), np.array([[0], [2]]))
+    counts = level.count([Block(x, labels, None, 9)], 3, 8, np.dtype(np.uint32))
+    splits = level.best(counts, {"impurity": impurity, "min_leaf_rows": 1})
+    copies = bagging._COPIES[np.random.default_rng([42, 9, 5]).integers(0, 1 << 16, 3000, np.uint16)]
+    assert (bagging._COPIES.mean(), bagging._COPIES.var()) == pytest.approx((1, 1), abs=1e-3)
+
+    def mixing(chosen):
+        sizes = np.bincount(labels[chosen], copies[chosen])
+        shares = sizes[sizes > 0] / sizes.sum()
+        return sizes.sum() * (1 - shares @ shares if impurity == "gini" else -shares @ np.log2(shares))
+
+    left = {(f, cut): mixing(x[:, f] <= cut) + mixing(x[:, f] > cut) for f in (0, 2) for cut in range(7)}
+    assert (splits.feature[0], splits.cut[0]) == min(left, key=left.get) and splits.counts.sum() == copies.sum()
+    assert splits.gain[0] == pytest.approx(mixing(labels >= 0) - min(left.values()))
