@@ -274,3 +274,12 @@ def test_a_large_forests_node_takes_the_best_cut_of_its_resample(impurity):
     left = {(f, cut): mixing(x[:, f] <= cut) + mixing(x[:, f] > cut) for f in (0, 2) for cut in range(7)}
     assert (splits.feature[0], splits.cut[0]) == min(left, key=left.get) and splits.counts.sum() == copies.sum()
     assert splits.gain[0] == pytest.approx(mixing(labels >= 0) - min(left.values()))
+
+
+def test_small_passes_grow_the_same_large_forest(data, rows, large_forest, monkeypatch):
+    x, _ = features_and_labels(rows, TEST)
+    whole = large_forest.fit(data, TRAIN, trees=2, max_depth=3)
+    monkeypatch.setattr(bagging, "_MOST_COUNTS_PER_PASS", 600)
+    piecemeal = large_forest.fit(data, TRAIN, trees=2, max_depth=3)
+    assert np.array_equal(piecemeal.probabilities(x), whole.probabilities(x))
+    assert [tree.depth for tree in piecemeal.trees] == [3, 3]
