@@ -283,3 +283,21 @@ def test_small_passes_grow_the_same_large_forest(data, rows, large_forest, monke
     piecemeal = large_forest.fit(data, TRAIN, trees=2, max_depth=3)
     assert np.array_equal(piecemeal.probabilities(x), whole.probabilities(x))
     assert [tree.depth for tree in piecemeal.trees] == [3, 3]
+
+
+def assert_plain_adam(shape):
+    network, block = Network.untrained(shape, 3, 3, 0), random_block(150)
+    moments = np.zeros((2, len(network.weights)), np.float32)
+    _, trained, summed, steps = network_training._Epoch(network, moments, 0, 0.01, 1, Schedule()).run(block, block)
+
+    weights, gradient, (momentum, energy), expected = network.weights, np.zeros_like(network.weights), moments, 0
+    for step, batch in enumerate(np.array_split(np.random.default_rng([42, 1, 1]).permutation(150), 3), 1):
+        expected += replace(network, weights=weights).assess(block.x[batch], block.label[batch], gradient)
+        momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.999 * energy + 0.001 * gradient**2
+        weights = weights - 0.01 * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step) * momentum / (energy**0.5 + 1e-7)
+    np.testing.assert_allclose(summed / 150, [weights, momentum, energy], atol=1e-6)
+    assert trained == pytest.approx(expected) and steps == 3 * 150
+
+
+def test_steps_in_place_equal_plain_adam_with_a_wide_path():
+    assert_plain_adam(Architecture((8, 4), wide=True))
