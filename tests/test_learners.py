@@ -301,3 +301,26 @@ def assert_plain_adam(shape):
 
 def test_steps_in_place_equal_plain_adam_with_a_wide_path():
     assert_plain_adam(Architecture((8, 4), wide=True))
+
+
+def random_tree(random, depth):
+    tree = Tree.single_leaf(np.zeros(2))
+    for _ in range(depth):
+        n = len(tree.leaves)
+        cuts = random.integers(0, BINS - 1, n)
+        tree = tree.split(tree.leaves, random.integers(0, 3, n), cuts, np.ones(n), np.zeros((n, 2, 2)))
+    return tree
+
+
+@pytest.mark.parametrize("size", [0, 50, 20_000])
+def test_trees_laid_over_each_other_get_their_own_histograms(size):
+    random = np.random.default_rng(8)
+    bins, values = random.integers(0, BINS, (3, size)).astype(np.uint8), random.normal(size=(4, size))
+    trees = [random_tree(random, depth) for depth in (9, 3, 2, 1, 0)]
+    overlays = boosting._overlays(trees, bins)
+    assert len(overlays) == (2 if size > 50 else len(trees))
+    found = [sums for overlay in overlays for sums in overlay.histograms(bins, values[:2] + 1j * values[2:])]
+    for tree, sums in zip(trees, found, strict=True):
+        cells = tree.slot_of(bins.T.copy(), tree.leaves) * BINS + bins
+        expected = [[np.bincount(cell, own, len(tree.leaves) * BINS) for own in values] for cell in cells]
+        np.testing.assert_allclose(sums.reshape(3, 4, -1), expected, atol=1e-5)
