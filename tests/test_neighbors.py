@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from skytab.catalog import CLASSES
@@ -105,3 +106,16 @@ def test_the_grid_search_scores_each_fold_by_the_other_folds(spark, awkward, lay
         weights = np.take_along_axis(apart, nearest, axis=1) ** -float(row.weights == "distance")
         chosen = np.argmax([(weights * (labels[nearest] == code)).sum(axis=1) for code in range(3)], axis=0)
         assert row.cv_scores == pytest.approx([(chosen == labels)[folds == fold].mean() for fold in range(5)])
+
+
+def test_a_tile_answers_its_visitors_leaf_by_leaf(spark, cloud):
+    rows, visits = (vectors(spark, cloud, 0).selectExpr("*", "0L AS _cell") for _ in range(2))
+    search = neighbors._Search(3, 5, False)
+    residents = cells.Residents(rows, spark.sql("SELECT 0L AS _cell, 1 AS n"), 10_000, search.index, search.by_leaf)
+
+    def leaves(index, batch):
+        return cells.extended(batch, leaf=pa.array(index.tree.leaf_of(cells.coordinates(batch["features"], 3))))
+
+    neighbors.ship_library(spark)
+    found = [row.leaf for row in residents.receive(visits, "id", leaves, "leaf bigint").collect()]
+    assert len(found) == len(cloud) and len(set(found)) > 4 and found == sorted(found)
