@@ -47,3 +47,16 @@ def test_no_window_holds_all_rows_of_a_class_model_or_study(plan_of, query):
 
 def test_the_sorted_scores_of_curves_are_kept_as_parquet(plan_of):
     assert "ExistingRDD" not in plan_of(evaluation.roc_curves)
+
+
+def columns_given_to(monkeypatch, module, name: str) -> set[str]:
+    seen, step = set(), getattr(module, name)
+    monkeypatch.setattr(module, name, lambda df, *rest: seen.update(df.columns) or step(df, *rest))
+    return seen
+
+
+def test_folds_are_numbered_without_the_feature_vectors(spark, small, tmp_path, monkeypatch):
+    numbered = columns_given_to(monkeypatch, classify, "with_folds")
+    settings = classify.ClassificationSettings(models=["naive_bayes"], grid="none", networks=())
+    classify.train_on_table(read_catalog(spark, small).select("objid", "u", "class"), str(tmp_path), settings)
+    assert numbered == {"id", "label", "turn"}
