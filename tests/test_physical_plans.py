@@ -60,3 +60,11 @@ def test_folds_are_numbered_without_the_feature_vectors(spark, small, tmp_path,
     settings = classify.ClassificationSettings(models=["naive_bayes"], grid="none", networks=())
     classify.train_on_table(read_catalog(spark, small).select("objid", "u", "class"), str(tmp_path), settings)
     assert numbered == {"id", "label", "turn"}
+
+
+def test_derived_features_are_neither_staged_nor_shuffled_for_the_split(spark, small, monkeypatch):
+    stored = columns_given_to(monkeypatch, engineering, "staged")
+    shuffled = columns_given_to(monkeypatch, prepare, "numbered_at_random")
+    preparation.prepare_training_set(spark, small)
+    added = {name.removesuffix("_encoded") for name in stored | shuffled} - set(read_catalog(spark, small).columns)
+    assert stored and added == {"_label", "_content"}
