@@ -324,3 +324,7 @@ def test_trees_laid_over_each_other_get_their_own_histograms(size):
         cells = tree.slot_of(bins.T.copy(), tree.leaves) * BINS + bins
         expected = [[np.bincount(cell, own, len(tree.leaves) * BINS) for own in values] for cell in cells]
         np.testing.assert_allclose(sums.reshape(3, 4, -1), expected, atol=1e-5)
+
+
+def test_steps_in_place_equal_plain_adam_with_a_decoder():
+    assert_plain_adam(Architecture((8, 4), head=(5,), decoder=(6,)))
