@@ -328,3 +328,14 @@ def test_trees_laid_over_each_other_get_their_own_histograms(size):
 
 def test_steps_in_place_equal_plain_adam_with_a_decoder():
     assert_plain_adam(Architecture((8, 4), head=(5,), decoder=(6,)))
+
+
+def test_boosting_blocks_together_gives_the_losses_of_single_blocks(table, monkeypatch):
+    monkeypatch.setattr(blocks, "task_count", lambda *_: 3)
+    setting, losses = {"iterations": 3, "max_depth": 2, "row_share": 0.8}, []
+    with TrainingData.of(table, Scaler.identity(NAMES), "part", KINDS, target="kind") as own:
+        monkeypatch.setattr(TrainingData, "blocks", own.blocks.coalesce(1))
+        for together in (1, 3):
+            monkeypatch.setattr(boosting, "_BLOCKS_PER_HISTOGRAM", together)
+            losses.append(LEARNERS["gradient_boosting"].fit(own, TRAIN, **setting).losses)
+    np.testing.assert_allclose(*losses, rtol=1e-6)
