@@ -9,3 +9,18 @@ def test_summaries_are_merged_in_order_over_several_levels(spark, numbers):
     spread_thinly = spark.sparkContext.parallelize(letters, 70)
     assert merge_all(spread_thinly, conclude=str.lower, numbers=numbers) == "".join(letters).lower()
     assert merge_all(spark.sparkContext.parallelize([], 2), conclude=str.lower, numbers=numbers) is None
+
+
+@pytest.mark.parametrize("numbers", [0, 10**9], ids=["small summaries", "large summaries"])
+def test_a_pass_over_a_cache_releases_its_own_shuffles_and_no_others(spark, numbers):
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+
+    def shuffles():
+        return {int(number) for number in tracker.shuffleStatuses().keys().mkString(" ").split()}
+
+    earlier, values = shuffles(), spark.sparkContext.parallelize(range(100), 2).repartition(10).cache()
+    assert values.count() == 100
+    upstream = shuffles() - earlier
+    assert merge_all(values.map(abs), numbers=numbers, from_cache=True) == 4950
+    assert len(upstream) == 1 and shuffles() - earlier == upstream
+    values.unpersist()

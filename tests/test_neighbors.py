@@ -119,3 +119,10 @@ def test_a_tile_answers_its_visitors_leaf_by_leaf(spark, cloud):
     neighbors.ship_library(spark)
     found = [row.leaf for row in residents.receive(visits, "id", leaves, "leaf bigint").collect()]
     assert len(found) == len(cloud) and len(set(found)) > 4 and found == sorted(found)
+
+
+def test_a_search_can_return_only_what_is_made_of_the_neighbors(spark, cloud, layout):
+    table = vectors(spark, cloud, 0)
+    found = NeighborIndex(table, 3).join(table, kept=["id", "array_max(neighbors.id) AS last"]).orderBy("id")
+    expected = brute_force.nearest(brute_force.distances(cloud, cloud), 5).max(axis=1)
+    assert found.columns == ["id", "last"] and found.collect() == list(enumerate(expected))
