@@ -339,3 +339,17 @@ def test_boosting_blocks_together_gives_the_losses_of_single_blocks(table, monke
             monkeypatch.setattr(boosting, "_BLOCKS_PER_HISTOGRAM", together)
             losses.append(LEARNERS["gradient_boosting"].fit(own, TRAIN, **setting).losses)
     np.testing.assert_allclose(*losses, rtol=1e-6)
+
+
+@pytest.mark.parametrize("size", [0, 7, 5_000, 40_000])
+def test_chosen_rows_reach_the_leaves_that_their_paths_end_in(size):
+    random, tree = np.random.default_rng(9), Tree.single_leaf(np.zeros(2))
+    for _ in range(9):
+        nodes = random.permutation(tree.leaves)[: len(tree.leaves) * 2 // 3 + 1]
+        n = len(nodes)
+        tree = tree.split(nodes, random.integers(0, 3, n), random.normal(size=n), np.ones(n), np.zeros((n, 2, 2)))
+    x, expected, chosen = random.normal(size=(size, 3)), np.zeros(size, int), np.arange(0, size, 3)
+    x[::5, 1], x[::7, 2] = np.nan, np.inf
+    for _ in range(tree.depth):
+        expected = tree.child[expected] + (x[np.arange(size), tree.feature[expected]] > tree.threshold[expected])
+    assert np.array_equal(tree.leaf_of(x), expected) and np.array_equal(tree.leaf_of(x, chosen), expected[chosen])
