@@ -353,3 +353,17 @@ def test_chosen_rows_reach_the_leaves_that_their_paths_end_in(size):
     for _ in range(tree.depth):
         expected = tree.child[expected] + (x[np.arange(size), tree.feature[expected]] > tree.threshold[expected])
     assert np.array_equal(tree.leaf_of(x), expected) and np.array_equal(tree.leaf_of(x, chosen), expected[chosen])
+
+
+def test_a_large_forest_follows_only_the_rows_of_a_resample(monkeypatch):
+    random, followed, leaf_of = np.random.default_rng(10), [], Tree.leaf_of
+    x, labels = random.integers(0, BINS, (9001, 3)).astype(np.uint8), random.integers(0, 3, 9001)
+    tree = random_tree(random, 5)
+    nodes, features = tree.leaves[::2], random.integers(0, 3, (2, 16))
+    copies = bagging._COPIES[np.random.default_rng([42, 9, 5]).integers(0, 1 << 16, len(x), np.uint16)]
+    weights = copies * (labels == np.arange(3)[:, None, None]) * (tree.leaf_of(x) == nodes[:, None])
+    expected = [[[np.bincount(x[:, f], w, BINS) for f, w in zip(own, some)] for some in weights] for own in features]
+
+    monkeypatch.setattr(Tree, "leaf_of", lambda *given: followed.append(leaf_of(*given)) or followed[-1])
+    counts = bagging._Level(5, tree, nodes, features).count([Block(x, labels, None, 9)], 3, BINS, np.dtype(np.uint32))
+    assert np.array_equal(counts, expected) and list(map(len, followed)) == [np.count_nonzero(copies)]
