@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from skytab.learning import bagging, boosting, forests, network_training, newton
+from skytab.learning import bagging, boosting, extra_trees, forests, network_training, newton
 from skytab.learning.data import BINS, Block, Fit, TrainingData
 from skytab.learning.learners import LEARNERS, learners_named, settings_of
 from skytab.learning.model import CannotFit, Classifier, NoTrainingRows, log_loss
@@ -367,3 +367,15 @@ def test_a_large_forest_follows_only_the_rows_of_a_resample(monkeypatch):
     monkeypatch.setattr(Tree, "leaf_of", lambda *given: followed.append(leaf_of(*given)) or followed[-1])
     counts = bagging._Level(5, tree, nodes, features).count([Block(x, labels, None, 9)], 3, BINS, np.dtype(np.uint32))
     assert np.array_equal(counts, expected) and list(map(len, followed)) == [np.count_nonzero(copies)]
+
+
+@pytest.mark.parametrize("subset", [1, 3, 8])
+def test_extra_trees_count_all_candidates_of_several_blocks_together(subset):
+    random = np.random.default_rng(11)
+    x, labels, tree = random.uniform(0, BINS, (6000, 9)), random.integers(0, 3, 6000), random_tree(random, 3)
+    nodes, feature = tree.leaves[1:], random.integers(0, 9, (7, subset)).repeat(2, axis=1)
+    threshold, leaf = random.uniform(0, BINS, feature.shape), tree.leaf_of(x)
+    candidates = extra_trees._Candidates(Fit({}, TRAIN), tree, nodes, np.zeros((7, 3)), feature, threshold)
+    found = candidates.count_right([Block(x[run], labels[run], None, 0) for run in np.s_[:50, :0, 50:]])
+    right = (x[:, feature] > threshold) & (leaf[:, None] == nodes)[..., None]
+    assert np.array_equal(found, np.stack([right[labels == code].sum(axis=0) for code in range(3)], axis=2))
