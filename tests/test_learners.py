@@ -379,3 +379,21 @@ def test_extra_trees_count_all_candidates_of_several_blocks_together(subset):
     found = candidates.count_right([Block(x[run], labels[run], None, 0) for run in np.s_[:50, :0, 50:]])
     right = (x[:, feature] > threshold) & (leaf[:, None] == nodes)[..., None]
     assert np.array_equal(found, np.stack([right[labels == code].sum(axis=0) for code in range(3)], axis=2))
+
+
+@pytest.mark.parametrize(("name", "module"), [("random_forest", bagging), ("extra_trees", extra_trees)])
+def test_settings_share_their_counts_until_their_trees_part(data, rows, large_forest, monkeypatch, name, module):
+    x, counted = features_and_labels(rows, TEST)[0], []
+    fits = [Fit({"trees": 3, "max_depth": depth, "min_leaf_rows": least}, TRAIN) for depth, least in [(3, 1), (2, 90)]]
+
+    def merge_all(summaries, **options):
+        counted.append(options["numbers"])
+        return blocks.merge_all(summaries, **options)
+
+    monkeypatch.setattr(module, "merge_all", merge_all)
+    alone = [LEARNERS[name].fit_many(data, [fit])[0] for fit in fits]
+    at_the_roots = counted[0]
+    counted.clear()
+    for shared, single in zip(LEARNERS[name].fit_many(data, fits), alone, strict=True):
+        assert np.array_equal(shared.probabilities(x), single.probabilities(x))
+    assert len(counted) == 3 and counted[0] == at_the_roots
