@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from skytab.learning import bagging, boosting, extra_trees, forests, network_training, newton
+from skytab.learning import bagging, boosting, extra_trees, forests, network_training, newton, svm
 from skytab.learning.data import BINS, Block, Fit, TrainingData
 from skytab.learning.learners import LEARNERS, learners_named, settings_of
 from skytab.learning.model import CannotFit, Classifier, NoTrainingRows, log_loss
@@ -397,3 +397,22 @@ def test_settings_share_their_counts_until_their_trees_part(data, rows, large_fo
     for shared, single in zip(LEARNERS[name].fit_many(data, fits), alone, strict=True):
         assert np.array_equal(shared.probabilities(x), single.probabilities(x))
     assert len(counted) == 3 and counted[0] == at_the_roots
+
+
+@pytest.mark.parametrize("size", [0, 2000])
+def test_whitening_the_sums_equals_whitening_every_row(size):
+    random = np.random.default_rng(12)
+    x, labels, landmarks = random.normal(size=(size, 3)), random.integers(0, 2, size), random.normal(size=(20, 3))
+    kernel_map = svm.KernelMap.through(landmarks, "rbf", 0.3)
+    likeness = np.exp(-0.3 * ((x[:, None] - landmarks) ** 2).sum(axis=2))
+    mapped = np.column_stack([likeness @ kernel_map.whitening, np.ones(size)])
+    planes = random.normal(size=(2, mapped.shape[1])) * [[0], [1]]
+    found = svm._hinge_expansions(kernel_map, Block(x, labels, None, 0), np.arange(2), planes)
+    for code, (loss, gradient, hessian) in enumerate(found):
+        sides = np.where(labels == code, 1, -1)
+        deficit = 1.5 - sides * (mapped @ planes[code])
+        slope = deficit.clip(0, 1)
+        curved = mapped[(slope > 0) & (slope < 1)] if planes[code].any() else mapped
+        assert loss == pytest.approx(slope @ (deficit - slope / 2))
+        np.testing.assert_allclose(gradient, -(slope * sides) @ mapped, atol=1e-8)
+        np.testing.assert_allclose(hessian, curved.T @ curved, atol=1e-8)
