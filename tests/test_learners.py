@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from skytab.learning import bagging, boosting, extra_trees, forests, network_training, newton, svm
+from skytab.learning import bagging, boosting, extra_trees, forests, network_training, networks, newton, svm
 from skytab.learning.data import BINS, Block, Fit, TrainingData
 from skytab.learning.learners import LEARNERS, learners_named, settings_of
 from skytab.learning.model import CannotFit, Classifier, NoTrainingRows, log_loss
@@ -416,3 +416,18 @@ def test_whitening_the_sums_equals_whitening_every_row(size):
         assert loss == pytest.approx(slope @ (deficit - slope / 2))
         np.testing.assert_allclose(gradient, -(slope * sides) @ mapped, atol=1e-8)
         np.testing.assert_allclose(hessian, curved.T @ curved, atol=1e-8)
+
+
+def assert_batches_leave_no_trace(shape):
+    network, block = Network.untrained(shape, 3, 3, 0), random_block(60)
+    reused, fresh = np.zeros((2, len(network.weights)), np.float32)
+    propagate = networks.Backpropagation(network.layers(network.weights), network.layers(reused), 20)
+    for x, labels in zip(np.split(block.x, 3), np.split(block.label, 3)):
+        found = networks.totals(labels, *propagate(x, network.targets(labels), Dropout()))
+        network.assess(x, labels, fresh)
+        np.testing.assert_allclose(reused, fresh, atol=1e-7)
+        assert fresh.any() and found == pytest.approx(network.assess(x, labels))
+
+
+def test_batches_with_a_wide_path_can_share_their_memory():
+    assert_batches_leave_no_trace(Architecture((16, 5), wide=True))
