@@ -431,3 +431,7 @@ def assert_batches_leave_no_trace(shape):
 
 def test_batches_with_a_wide_path_can_share_their_memory():
     assert_batches_leave_no_trace(Architecture((16, 5), wide=True))
+
+
+def test_batches_with_a_decoder_can_share_their_memory():
+    assert_batches_leave_no_trace(Architecture((16, 5), head=(7,), decoder=(6, 16)))
