@@ -24,3 +24,9 @@ def test_a_pass_over_a_cache_releases_its_own_shuffles_and_no_others(spark, numb
     assert merge_all(values.map(abs), numbers=numbers, from_cache=True) == 4950
     assert len(upstream) == 1 and shuffles() - earlier == upstream
     values.unpersist()
+
+
+@pytest.mark.parametrize(("numbers", "merged"), [(300_000, "(" * 11), (10**9, "(" * 8)])
+def test_summaries_of_modest_size_are_merged_in_fewer_stages(spark, numbers, merged):
+    letters = spark.sparkContext.parallelize("ABCDEFGHIJKL", 12)
+    assert merge_all(letters, "({}{})".format, numbers=numbers).startswith(f"{merged}AB)")
