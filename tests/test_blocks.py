@@ -1,5 +1,6 @@
 import pytest
 
+from skytab.operators import blocks
 from skytab.operators.blocks import merge_all
 
 
@@ -30,3 +31,12 @@ def test_a_pass_over_a_cache_releases_its_own_shuffles_and_no_others(spark, numb
 def test_summaries_of_modest_size_are_merged_in_fewer_stages(spark, numbers, merged):
     letters = spark.sparkContext.parallelize("ABCDEFGHIJKL", 12)
     assert merge_all(letters, "({}{})".format, numbers=numbers).startswith(f"{merged}AB)")
+
+
+@pytest.mark.parametrize(("rows", "groups", "tasks"), [(300, 40, 3), (900, 40, 16), (1600, 40, 16), (900, 10, 10)])
+def test_random_groups_leave_none_of_the_eight_cores_idle_in_a_later_wave(spark, monkeypatch, rows, groups, tasks):
+    monkeypatch.setattr(blocks, "_MOST_VALUES_PER_TASK", 100)
+    dealt = blocks.map_random_groups(spark.range(rows), rows, 1, groups, lambda group: group["id"].to_pylist())
+    found = dealt.collect()
+    assert (dealt.getNumPartitions(), len(found)) == (tasks, groups)
+    assert sorted(key for group in found for key in group) == list(range(rows))

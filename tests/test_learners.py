@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -435,3 +436,31 @@ def test_batches_with_a_wide_path_can_share_their_memory():
 
 def test_batches_with_a_decoder_can_share_their_memory():
     assert_batches_leave_no_trace(Architecture((16, 5), head=(7,), decoder=(6, 16)))
+
+
+def test_the_replicas_of_a_task_share_their_memory_and_nothing_they_learn(monkeypatch):
+    network = Network.untrained(Architecture((16, 9, 5), head=(7,), decoder=(6, 16), wide=True), 3, 3, 0)
+    start = network, np.full((2, len(network.weights)), 0.01, np.float32), 5, 0.01, 1, Schedule(dropout=0.2)
+    replicas = [random_block(size)._replace(seed=seed) for seed, size in enumerate([127, 0, 191, 128, 127])]
+    alone, built = [network_training._Epoch(*start).run(block, block) for block in replicas], []
+
+    def backpropagation(layers, gradients, rows):
+        built.append(rows)
+        return networks.Backpropagation(layers, gradients, rows)
+
+    monkeypatch.setattr(network_training, "Backpropagation", backpropagation)
+    epoch = network_training._Epoch(*start)
+    np.testing.assert_equal([epoch.run(block, block) for block in replicas], alone)
+    assert sorted(built) == [63, 64]
+
+
+def test_a_batch_of_the_autoencoder_takes_little_memory():
+    network = Network.untrained(networks.ARCHITECTURES["autoencoder"], 6, 3, 0)
+    views = network.layers(network.weights), network.layers(np.zeros_like(network.weights))
+    tracemalloc.start()
+    try:
+        networks.Backpropagation(*views, Schedule().batch_rows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 400_000
